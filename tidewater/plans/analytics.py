@@ -358,3 +358,17 @@ def sample_lines_by_region(spark: SparkSession, data_dir: str, fraction: float =
     ident = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in WHO_DAILY.lines_schema]
     return sketches.sample_lines(raw, fraction, seed, ident).select(*cols)
+
+
+# --- alias graphs -----------------------------------------------------------
+
+def alias_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alias key resolved through its chain to a final name, cycles flagged."""
+    from tidewater.operators.aliases import alias_edges, resolve_chains
+    return resolve_chains(alias_edges(read_table(spark, data_dir, "name_aliases")))
+
+
+def name_equivalence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling linked by alias entries, grouped into connected classes."""
+    from tidewater.operators.aliases import alias_components
+    return alias_components(read_table(spark, data_dir, "name_aliases"))

@@ -128,3 +128,54 @@ def drop_environment(spark: SparkSession, env: Environment) -> None:
     """Unregister every schema and table of one environment, golden first."""
     for layer in reversed(LAYERS):
         spark.sql(f"DROP SCHEMA IF EXISTS {env.schema(layer)} CASCADE")
+
+
+def _fs_list(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(path)]
+
+
+def latest_version(spark: SparkSession, env: Environment, layer: str, table: str) -> str | None:
+    """Folder of the newest version of a versioned table, if any."""
+    base = env.location(layer, table)
+    versions = sorted(n for n in _fs_list(spark, base) if n.startswith("v") and n[1:].isdigit())
+    return f"{base}/{versions[-1]}" if versions else None
+
+
+def publish_version(df: DataFrame, env: Environment, layer: str, table: str, version: int) -> str:
+    """Write ``df`` as a new version folder of a table, then point the table at it.
+
+    Readers keep reading the previous version until the pointer moves, so
+    the table stays readable while the next state is written.  Versions are
+    numbered by the caller (such as a batch number) so a replayed batch
+    rewrites the same folder."""
+    spark = df.sparkSession
+    ensure_layers(spark, env)
+    loc = f"{env.location(layer, table)}/v{version:012d}"
+    df.write.format("parquet").mode("overwrite").save(loc)
+    name = env.name(layer, table)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{loc}'")
+    return name
+
+
+def read_versioned(spark: SparkSession, env: Environment, layer: str, table: str) -> DataFrame | None:
+    """The current version of a versioned table (re-attached after a new
+    session), or None when it has none yet."""
+    name = env.name(layer, table)
+    if not spark.catalog.tableExists(name):
+        loc = latest_version(spark, env, layer, table)
+        if loc is None:
+            return None
+        ensure_layers(spark, env)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{loc}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
