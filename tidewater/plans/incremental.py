@@ -56,9 +56,9 @@ def land_new_files(spark: SparkSession, lines: DataFrame, spec: FeedSpec, env: E
         done = done.checkpoint(eager=True)
         new = lines.join(done, "source_file", "left_anti")
     writer = (bronze_frame(new, spec).write.format("parquet").mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FILE))
+              .option("partitionOverwriteMode", "dynamic"))
     if done is None:
-        writer.option("path", env.location("bronze", spec.bronze_table)).saveAsTable(name)
+        writer.partitionBy(SOURCE_FILE).option("path", env.location("bronze", spec.bronze_table)).saveAsTable(name)
     else:
         writer.insertInto(name, overwrite=True)
         spark.catalog.refreshTable(name)

@@ -461,3 +461,38 @@ SELECT country_norm, COUNT(*) AS est_lines FROM who_keyed WHERE country_norm IS
 GROUP BY country_norm HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM who_daily)"""
 
 HEADER_ORDER_CHECK_SQL = header_order_sql({spec.name: spec.column_names for spec in COVID.feeds})
+
+# --- validation, dedupe, alerts ----------------------------------------------
+
+VALIDATE_WHO_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN {day_sql('Date_reported')} IS NULL THEN 'bad_date'
+                 WHEN Country IS NULL OR trim(Country, ' ') = '' THEN 'no_place'
+                 WHEN {day_sql('Date_reported')} > CAST(received_at AS DATE) THEN 'future_date'
+                 WHEN Cumulative_cases < 0 OR Cumulative_deaths < 0 THEN 'negative_cumulative' END AS reason
+  FROM who_daily) WHERE reason IS NOT NULL"""
+
+VALIDATE_HIST_ROWS_SQL = """
+SELECT source_file, location, date, reason FROM (
+  SELECT *, CASE WHEN location IS NULL OR trim(location, ' ') = '' THEN 'no_place'
+                 WHEN date > CAST(received_at AS DATE) THEN 'future_date'
+                 WHEN total_cases < 0 OR total_deaths < 0 THEN 'negative_total'
+                 WHEN population = 0 THEN 'zero_population'
+                 WHEN positive_rate < 0 OR positive_rate > 1 OR stringency_index < 0
+                      OR stringency_index > 100 THEN 'out_of_range' END AS reason
+  FROM hist_series) WHERE reason IS NOT NULL"""
+
+DEDUPE_WHO_LINES_SQL = "SELECT *, COUNT(*) AS copies FROM who_daily GROUP BY ALL"
+
+STREAM_SURGE_ALERTS_SQL = _with(WHO_KEYED, """d AS (
+  SELECT country_norm, day, CAST(SUM(New_cases) AS BIGINT) AS daily_new_cases FROM who_keyed
+  WHERE country_norm IS NOT NULL AND day IS NOT NULL GROUP BY ALL)""") + """
+SELECT country_norm, day, daily_new_cases, baseline FROM (
+  SELECT *, COUNT(daily_new_cases) OVER w AS n, AVG(daily_new_cases) OVER w AS baseline FROM d
+  WINDOW w AS (PARTITION BY country_norm ORDER BY day
+               RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING))
+WHERE n >= 3 AND daily_new_cases >= 100 AND daily_new_cases > 3 * baseline"""
+
+STREAM_WHO_MONTHLY_ROLLUP_SQL = WHO_MONTHLY_ROLLUP_SQL
+STREAM_GOLDEN_REFRESH_SQL = BUILD_COVID_SUMMARY_SQL
+STREAM_QUARANTINE_WHO_SQL = VALIDATE_WHO_ROWS_SQL
