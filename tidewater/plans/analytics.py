@@ -17,6 +17,7 @@ from tidewater.operators.periods import to_periods, with_keys
 from tidewater.plans import layers
 from tidewater.plans.jobs import feed_lines, golden, silver
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY
+from tidewater.session import checkpoint_dir
 from tidewater.sources.feeds import read_lines, read_table, table_path
 
 A = COVID.aliases
@@ -372,3 +373,66 @@ def name_equivalence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling linked by alias entries, grouped into connected classes."""
     from tidewater.operators.aliases import alias_components
     return alias_components(read_table(spark, data_dir, "name_aliases"))
+
+
+# --- models -----------------------------------------------------------------
+
+def forecast_next_month_cases(spark: SparkSession, data_dir: str, window: int = 6) -> DataFrame:
+    """Next month's new cases per place from a trend over its recent months."""
+    from tidewater.operators.models import forecast_next
+    return forecast_next(golden(spark, data_dir), "final_new_cases", window)
+
+
+def daily_anomaly_model(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Primary-feed place-days scored against each place's weekday pattern."""
+    from tidewater.operators.models import daily_anomalies
+    d = timeseries.daily(_who(spark, data_dir), WHO_DAILY, A, daily_new_cases=F.sum("New_cases"))
+    return daily_anomalies(d, "daily_new_cases", threshold)
+
+
+def _folded_names(df: DataFrame, col: str) -> DataFrame:
+    from tidewater.functions.names import fold_name
+    return df.select(fold_name(col).alias("name")).where(F.col("name").isNotNull()).distinct()
+
+
+def place_match_model(spark: SparkSession, data_dir: str, max_distance: float = 0.7,
+                      holdout: float = 0.25) -> DataFrame:
+    """Candidate spelling pairs across the feeds, labelled by the alias
+    table, scored by a logistic-regression matcher trained on the pairs
+    outside a deterministic hold-out share."""
+    from tidewater.operators.aliases import alias_edges
+    from tidewater.operators.models import pair_features, score_pairs, similar_pairs, train_matcher
+    who = _folded_names(_who(spark, data_dir), "Country")
+    hist = _folded_names(_hist(spark, data_dir), "location")
+    edges = alias_edges(read_table(spark, data_dir, "name_aliases"))
+    pairs = pair_features(similar_pairs(who, hist, "name", max_distance))
+
+    def canon(c):
+        e = edges.select(F.col("key").alias(f"_k{c}"), F.col("target").alias(f"_t{c}"))
+        return e, F.coalesce(F.col(f"_t{c}"), F.col(c))
+
+    ea, ca = canon("a")
+    eb, cb = canon("b")
+    labelled = (pairs.join(ea, pairs["a"] == ea["_ka"], "left").join(eb, pairs["b"] == eb["_kb"], "left")
+                .select(*pairs.columns, (ca == cb).cast("double").alias("label")))
+    split = F.when(F.pmod(F.xxhash64("a", "b"), F.lit(1000)) < int(holdout * 1000), "holdout").otherwise("train")
+    # Materialise the (small) labelled pairs once: the solver's iterations
+    # would otherwise recompute the hashing join each pass.
+    checkpoint_dir(spark)
+    labelled = labelled.withColumn("split", split).checkpoint(eager=True)
+    model = train_matcher(labelled.where(F.col("split") == "train"))
+    return score_pairs(model, labelled).withColumnRenamed("a", "who_name").withColumnRenamed("b", "hist_name")
+
+
+def fuzzy_name_clusters(spark: SparkSession, data_dir: str, max_distance: float = 0.5) -> DataFrame:
+    """Clusters of similar spellings among places found in only one feed,
+    each with a proposed canonical name (the member with most lines)."""
+    from tidewater.operators.models import spelling_clusters
+    single = single_feed_places(spark, data_dir).select(
+        F.col("country_norm").alias("name"), "only_in", "lines")
+    clusters = spelling_clusters(single.select("name"), "name", max_distance).where(F.col("group_size") >= 2)
+    j = clusters.join(single, "name")
+    best = j.groupBy("group_name").agg(F.max(F.struct("lines", F.col("name"))).alias("_b"))
+    return (j.join(best, "group_name")
+            .select("name", F.col("group_name").alias("cluster"), F.col("group_size").alias("cluster_size"),
+                    "only_in", "lines", F.col("_b.name").alias("proposed_canonical")))

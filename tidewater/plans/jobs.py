@@ -10,11 +10,12 @@ folder) and the environment name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.plans import layers, reports
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, Preset
 from tidewater.sources.feeds import read_lines, read_table
-from tidewater.sources.tables import Environment, read_layer, warehouse_root
+from tidewater.sources.tables import Environment, read_layer, replace_table, warehouse_root
 
 
 def environment(spark: SparkSession, root: str | None = None, env: str = "dev") -> Environment:
@@ -121,3 +122,26 @@ def deaths_by_country_2024(spark: SparkSession, data_dir: str, year: str = "2024
 
 def unmatched_map_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_entities(golden(spark, data_dir), read_table(spark, data_dir, "map_names"))
+
+
+def dashboard_datasets(spark: SparkSession, data_dir: str, root: str | None = None, env: str = "dev",
+                       year: str = "2024", k: int = 10) -> DataFrame:
+    """Refresh the seven dashboard datasets of one environment from its
+    golden table (rebuilt from the delivered lines if absent); each lands as
+    a golden-layer table ``dashboard_<name>``.  Returns one row per dataset
+    with its table name and row count."""
+    e = environment(spark, root, env)
+    try:
+        g = read_layer(spark, e, "golden", COVID.golden_table)
+    except LookupError:
+        layers.refresh(spark, feed_lines(spark, data_dir), e)
+        g = read_layer(spark, e, "golden", COVID.golden_table)
+    written = []
+    for name, df in reports.dashboard_datasets(g, year, k).items():
+        written.append((name, replace_table(df, e, "golden", f"dashboard_{name}")))
+    parts = [read_layer(spark, e, "golden", t.split(".")[1]).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(n).alias("dataset"), F.lit(t).alias("table_name"), "rows") for n, t in written]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
