@@ -51,10 +51,11 @@ def reconcile_frames(frames: Sequence[tuple[FeedSpec, DataFrame]],
     for spec, _ in frames:
         for m in spec.measures:
             aggs.append(measure_agg(m, F.col(f"{spec.label}__{m.source}")))
-    present = [F.max(F.when(F.col(_FEED) == spec.label, F.lit(spec.label))).alias(f"_has_{i}")
+    present = [F.max(F.col(_FEED) == spec.label).alias(f"_has_{i}")
                for i, (spec, _) in enumerate(frames)]
     grouped = union.groupBy(*keys, split.alias(_SPLIT)).agg(*aggs, *present)
-    labels = F.concat_ws("+", *[F.col(f"_has_{i}") for i in range(len(frames))])
+    labels = F.concat_ws("+", *[F.when(F.col(f"_has_{i}"), F.lit(spec.label))
+                                for i, (spec, _) in enumerate(frames)])
     out = [*keys] + [m.out for spec, _ in frames for m in spec.measures]
     return grouped.select(*out, labels.alias(provenance))
 

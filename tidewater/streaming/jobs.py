@@ -229,11 +229,12 @@ def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset:
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     aggs = [measure_agg(m, F.col(f"{spec.label}__{m.source}")) for spec in preset.feeds for m in spec.measures]
-    present = [F.max(F.when(F.col("_feed") == spec.label, F.lit(spec.label))).alias(f"_has_{i}")
+    present = [F.max(F.col("_feed") == spec.label).alias(f"_has_{i}")
                for i, spec in enumerate(preset.feeds)]
     agg = union.groupBy(*keys, F.when(any_null, F.col("_feed")).alias(SPLIT)).agg(*aggs, *present)
     out_cols = keys + [m.out for spec in preset.feeds for m in spec.measures]
-    labels = F.concat_ws("+", *[F.col(f"_has_{i}") for i in range(len(preset.feeds))])
+    labels = F.concat_ws("+", *[F.when(F.col(f"_has_{i}"), F.lit(spec.label))
+                                for i, spec in enumerate(preset.feeds)])
     merge_keys = keys + [SPLIT]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
