@@ -15,7 +15,7 @@ from tidewater.functions.names import normalize_entity
 from tidewater.operators import entities, quality, sketches, timeseries
 from tidewater.operators.periods import to_periods, with_keys
 from tidewater.plans import layers
-from tidewater.plans.jobs import feed_lines, golden, silver
+from tidewater.plans.jobs import feed_lines, golden, golden_once, silver
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY
 from tidewater.session import checkpoint_dir
 from tidewater.sources.feeds import read_lines, read_table, table_path
@@ -232,7 +232,7 @@ def first_reported_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.month_over_month(golden(spark, data_dir))
+    return timeseries.month_over_month(golden_once(spark, data_dir))
 
 
 def monthly_rank_cases_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +244,7 @@ def peak_month_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.month_gaps(golden(spark, data_dir))
+    return timeseries.month_gaps(golden_once(spark, data_dir))
 
 
 def kpi_places_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import layers, reports
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, Preset
+from tidewater.session import checkpoint_dir
 from tidewater.sources.feeds import read_lines, read_table
 from tidewater.sources.tables import Environment, read_layer, replace_table, warehouse_root
 
@@ -31,6 +32,17 @@ def golden(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.golden(feed_lines(spark, data_dir))
 
 
+def golden_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden rows materialised once in the shared checkpoint folder.
+
+    Reports that read golden twice (a latest-month subquery and the rows
+    themselves, or a self-join) would otherwise scan and roll up every
+    delivered line twice; golden has one row per place-month, so storing it
+    is cheap next to a second pass over the lines."""
+    checkpoint_dir(spark)
+    return golden(spark, data_dir).checkpoint(eager=True)
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.unified(feed_lines(spark, data_dir))
 
@@ -101,15 +113,15 @@ def kpi_avg_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top10_cases_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_cases(golden(spark, data_dir), 10)
+    return reports.top_cases(golden_once(spark, data_dir), 10)
 
 
 def deaths_map_2024(spark: SparkSession, data_dir: str, year: str = "2024") -> DataFrame:
-    return reports.deaths_snapshot(golden(spark, data_dir), year)
+    return reports.deaths_snapshot(golden_once(spark, data_dir), year)
 
 
 def top10_deaths_per_million_2024(spark: SparkSession, data_dir: str, year: str = "2024") -> DataFrame:
-    return reports.top_deaths(golden(spark, data_dir), year, 10)
+    return reports.top_deaths(golden_once(spark, data_dir), year, 10)
 
 
 def yearly_peak_cumulative_cases(spark: SparkSession, data_dir: str, through: str = "2024") -> DataFrame:
@@ -117,7 +129,7 @@ def yearly_peak_cumulative_cases(spark: SparkSession, data_dir: str, through: st
 
 
 def deaths_by_country_2024(spark: SparkSession, data_dir: str, year: str = "2024") -> DataFrame:
-    return reports.deaths_by_country(golden(spark, data_dir), year)
+    return reports.deaths_by_country(golden_once(spark, data_dir), year)
 
 
 def unmatched_map_names(spark: SparkSession, data_dir: str) -> DataFrame:
