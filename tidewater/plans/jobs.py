@@ -38,8 +38,12 @@ def golden_once(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports that read golden twice (a latest-month subquery and the rows
     themselves, or a self-join) would otherwise scan and roll up every
     delivered line twice; golden has one row per place-month, so storing it
-    is cheap next to a second pass over the lines."""
-    checkpoint_dir(spark)
+    is cheap next to a second pass over the lines.  Without a configured
+    checkpoint folder the rows stay lazy (same result, two passes)."""
+    try:
+        checkpoint_dir(spark)
+    except RuntimeError:
+        return golden(spark, data_dir)
     return golden(spark, data_dir).checkpoint(eager=True)
 
 
