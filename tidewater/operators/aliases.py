@@ -98,25 +98,31 @@ def _small_star(e: DataFrame) -> DataFrame:
                                  .select("u", "v")))
 
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``name, group_name, group_size`` for every node, ``group_name`` being
-    the smallest node of its connected component.
+def _edge_signature(e: DataFrame) -> tuple:
+    """Count and order-free digest of the edge set; equal sets agree."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v"))).first())
 
-    ``nodes``: column ``name``; ``links``: columns ``u, v`` (undirected)."""
+
+def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``name, group_name`` for every node, ``group_name`` being the smallest
+    node of its connected component.
+
+    ``nodes``: column ``name``; ``links``: columns ``u, v`` (undirected).
+    Rounds run until the edge set stops changing."""
     e = _materialize(_sym(links.select("u", "v")))
-    for _ in range(max_rounds):
-        nxt = _materialize(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, now = None, _edge_signature(e)
+    while now != before and now[0]:
+        e = _materialize(_small_star(_large_star(e)))
+        before, now = now, _edge_signature(e)
     label = e.groupBy("u").agg(F.min("v").alias("mn")).select(
         F.col("u").alias("name"), F.least(F.col("u"), F.col("mn")).alias("group_name"))
     all_nodes = nodes.select("name").where(F.col("name").isNotNull()).distinct()
-    labelled = all_nodes.join(label, "name", "left").select(
-        "name", F.coalesce("group_name", "name").alias("group_name"))
+    return all_nodes.join(label, "name", "left").select("name", F.coalesce("group_name", "name").alias("group_name"))
+
+
+def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``component_labels`` with each component's ``group_size``."""
+    labelled = component_labels(nodes, links)
     sizes = labelled.groupBy("group_name").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return labelled.join(sizes, "group_name").select("name", "group_name", "group_size")
 
