@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -11,9 +13,12 @@ import numpy as np
 
 #: Texts of about so many bytes are looked up together, and so many words stay known.
 _GROUP_BYTES = 1 << 21
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 600_000
 
-_LETTERS_THEN_MARKS = re.compile(rb"([A-Za-z]+)([!-/:-@\[-`{-~]+)").fullmatch
+#: Lower-case Latin letters that Unicode normalisation leaves as they are.
+_PLAIN = "a-z\xdf-\xf6\xf8-\xff"
+_is_plain = re.compile(f"[{_PLAIN}]+").fullmatch
+_MARKS = string.punctuation.encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,40 +27,53 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes whole texts, asking the tokenizer once for each distinct word.
+    """Encodes whole texts, asking the tokenizer's model once for each distinct word.
 
-    That is exact for tokenizers that drop white space and never join letters with
-    punctuation into one token; ``__init__`` refuses others.  Word ids are kept
-    between calls, up to a fixed number of words."""
+    That is exact for byte-level tokenizers that ignore case and white space and never
+    join letters with punctuation into one token; ``__init__`` refuses others.  Ids of words are
+    kept between calls, up to a fixed number of words."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._model = self._tokenizer.model
+        self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(f"<{self._code}")
         self._known: dict[bytes, bytes] = {}
-        whole, parts = self._ids(["One  two,\nthree."]), self._ids(["One", "two", ",", "three", "."])
-        if whole[0] != b"".join(parts):
-            raise ValueError(f"{path}: its tokens depend on white space or join letters and punctuation")
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        found: list[bytes] = []
-        for at in range(0, len(words), 1024):
-            some = words[at:at + 1024]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, dtype=self.dtype).tobytes()
-            ends = np.searchsorted(np.array(encoding.word_ids, dtype=np.int64), np.arange(len(some)), side="right")
-            ends = (ends * self.dtype.itemsize).tolist()
-            found += [ids[a:b] for a, b in zip([0, *ends], ends)]
-        return found
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of new words; letters followed by marks are looked up apart."""
-        known = self._known
-        split = {word: match.groups() for word in words if (match := _LETTERS_THEN_MARKS(word))}
-        single = [word for word in {*(words - split.keys()), *(part for pair in split.values() for part in pair)} if word not in known]
-        known.update(zip(single, self._ids([word.decode() for word in single])))
-        known.update({word: known[a] + known[b] for word, (a, b) in split.items()})
+        self._parts: dict[bytes, bytes] = {}
+        split = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        letters = [chr(code) for code in range(256) if re.match(f"[{_PLAIN}]", chr(code))]
+        self._as_bytes = str.maketrans({letter: split(letter)[0][0] for letter in letters if ord(letter) > 127})
+        for sample in ("One  two,\nthree.Four", "".join(letters) + "!", "It's \u00c9t\u00e9-5 (No)"):
+            if b"".join(map(self._ids, sample.encode().split())) != self._whole(sample):
+                raise ValueError(f"{path}: its tokens depend on case or white space, or join letters and punctuation")
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _ids(self, word: bytes) -> bytes:
+        """Ids of text without white space; plain letters go straight to the model."""
+        letters = word.rstrip(_MARKS).lower()
+        ids = self._parts.get(letters)
+        if ids is None:
+            text = letters.decode()
+            if not letters.isalpha():  # not ASCII letters alone
+                text = text.lower()
+                if not _is_plain(text):
+                    return self._whole(word.decode())
+                text = text.translate(self._as_bytes)
+            ids = self._parts[letters] = self._packed([token.id for token in self._model.tokenize(text)])
+        if len(letters) < len(word):
+            marks = word[len(letters):]
+            if marks not in self._parts:
+                self._parts[marks] = self._whole(marks.decode())
+            ids += self._parts[marks]
+        return ids
 
     def encode(self, texts: Iterable[bytes], end_id: int | None = None) -> Iterator[np.ndarray]:
         """Ids of each UTF-8 text in turn, with ``end_id`` appended."""
@@ -70,13 +88,15 @@ class TextEncoder:
         yield from self._encode_group(group, end)
 
     def _encode_group(self, group: list[list[bytes]], end: bytes) -> Iterator[np.ndarray]:
-        new = set().union(*group) - self._known.keys()
-        if len(self._known) + len(new) > _KNOWN_WORDS:
-            self._known.clear()
-            new = set().union(*group)
-        self._learn(new)
+        known = self._known
+        if len(known) > _KNOWN_WORDS:
+            known.clear()
+            self._parts.clear()
+        for word in set().union(*group):
+            if word not in known:
+                known[word] = self._ids(word)
         for words in group:
-            yield np.frombuffer(b"".join(map(self._known.__getitem__, words)) + end, dtype=self.dtype)
+            yield np.frombuffer(b"".join(map(known.__getitem__, words)) + end, dtype=self.dtype)
 
 
 @lru_cache(maxsize=1)
