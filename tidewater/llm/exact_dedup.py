@@ -1,10 +1,10 @@
 """Exact deduplication by content hash, with bytes compared inside groups.
 
-Texts are equal when they agree after deleting ASCII white space.  Rows are
-grouped by a 128-bit hash *and* the normalised text itself, so two texts that
-merely share a hash never meet: the aggregation compares the bytes.  Copies
-collapse in the map-side partial aggregation, so a text that makes up a third of
-the table shuffles one row per task.  Only built-in functions run.
+Texts are equal when they agree after deleting ASCII white space.  Every row gets a 128-bit
+hash of its normalised text.  Where rows share a hash, the texts themselves are grouped, so two
+that merely collide never meet: the aggregation compares their bytes.  Copies collapse in its
+map-side part, so a text that makes up a third of the table shuffles one row per task, and texts
+whose hash is unique are not shuffled at all.  Only built-in functions run.
 
 Defined results for odd input: a null text counts as empty; rows that repeat an
 id are all reported, with the same decision; a null id sorts after all others;
@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.shared import staged, with_ids
+
 #: Space and the control characters 9 to 13.
 ASCII_SPACE = " \t\n\x0b\f\r"
 
@@ -38,27 +40,37 @@ def _rank() -> Column:
     return F.col("length").cast("decimal(10,0)") * _ID_SPAN - F.col("id").cast("decimal(20,0)")
 
 
+def _normalised(text: Column) -> Column:
+    for character in ASCII_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(""))
+    return text
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      content_hash: Callable[[Column], Column] = md5_hash) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of equal texts the row with the most code points before normalisation stays,
     then the one with the smallest id (an integer column)."""
-    rows = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("raw"))
-            .select("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)).alias("id"), F.char_length("raw").alias("length"),
-                    F.translate("raw", ASCII_SPACE, "").alias("body"))
-            .withColumn("hash", content_hash(F.col("body"))))
-    groups = (rows.groupBy("hash", "body")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("raw"))
+    rows = rows.select("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)).alias("id"), F.char_length("raw").alias("length"), "raw")
+    digests = staged(rows.withColumn("body", _normalised(F.col("raw"))).select(
+        "doc_id", "id", content_hash(F.col("body")).alias("hash"), F.sha2("body", 256).alias("text_sha256")), "digests")
+    shared = digests.groupBy("hash").count().where("count > 1").select("hash")
+    single = digests.join(shared, "hash", "left_anti").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
+    members = staged(digests.join(shared, "hash"), "hash-groups")
+    texts = with_ids(rows, "id", members.select("id"), keep=True).withColumn("body", _normalised(F.col("raw")))
+    groups = (texts.groupBy(content_hash(F.col("body")).alias("hash"), "body")
               .agg(F.count(F.lit(1)).alias("group_size"), F.max("length").alias("longest"), F.max(_rank()).alias("best"))
               .select("hash", F.sha2("body", 256).alias("text_sha256"), "group_size",
                       (F.col("longest").cast("decimal(10,0)") * _ID_SPAN - F.col("best")).cast("long").alias("keep")))
-    members = rows.select("doc_id", "id", "hash", F.sha2("body", 256).alias("text_sha256"))
-    return members.join(groups, ["hash", "text_sha256"]).select(
+    return single.unionByName(members.join(groups, ["hash", "text_sha256"]).select(
         "doc_id", F.when(F.col("keep") != _NULL_ID, F.col("keep")).alias("keep_id"), "group_size",
-        (F.col("id") == F.col("keep")).alias("kept"), "text_sha256")
+        (F.col("id") == F.col("keep")).alias("kept"), "text_sha256"))
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another, kept row already has."""
-    dropped = duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped_id")), "left_anti")
+    dropped = duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select("doc_id")
+    return with_ids(docs, id_col, dropped, keep=False)

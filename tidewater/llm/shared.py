@@ -19,6 +19,21 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids that a broadcast may hold: about 64 MB in an executor.
+_BROADCAST_IDS = 2_000_000
+
+
+def with_ids(df: DataFrame, id_col: str, ids: DataFrame, keep: bool) -> DataFrame:
+    """Rows of ``df`` whose id is (``keep``) or isn't among ``ids`` (one column); null equals null.
+
+    The ids are written and counted first.  A small number is broadcast, so the wide rows of
+    ``df`` stay where they are; more are joined by a shuffle."""
+    ids = staged(ids.toDF("_listed_id"), "ids")
+    if ids.count() <= _BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return df.join(ids, F.col(id_col).eqNullSafe(F.col("_listed_id")), "left_semi" if keep else "left_anti")
+
+
 def held_out(id_col: str | Column) -> Column:
     """Fixed test fold: true for the third of ids whose crc32 modulo 3 is 1.
 

@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import staged
+from tidewater.llm.shared import staged, with_ids
 from tidewater.operators.aliases import component_labels
 
 BITS = 64
@@ -180,6 +180,5 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id."""
-    dropped = (near_duplicate_groups(docs, id_col, text_col, shingle_words, distance)
-               .where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, distance)
+    return with_ids(docs, id_col, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), keep=False)
