@@ -14,6 +14,7 @@ an empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tidewater.llm.shared import staged, with_ids
 ASCII_SPACE = " \t\n\x0b\f\r"
 
 #: Spans of ids and of text lengths never overlap in ``_rank`` below.
-_ID_SPAN = F.lit("18446744073709551616").cast("decimal(20,0)")
+_ID_SPAN = Decimal(1 << 64)
 _NULL_ID = 2**63 - 1
 
 

@@ -36,10 +36,10 @@ SCALE = 20
 _LOW = np.uint64(1 << 31)
 _WORD, _MASK = np.uint64(32), np.uint64((1 << SCALE) - 1)
 
-LANES = 512
+LANES = 1024
 BLOCK_TOKENS = 1 << 18
-SEGMENT_TOKENS = 1 << 22
-CHECKPOINT_STEPS = 128
+SEGMENT_TOKENS = 1 << 21
+CHECKPOINT_STEPS = 64
 
 SEGMENT_SCHEMA = ("part long, before long, tokens long, symbols binary, counts binary, "
                   "blocks array<struct<doc_ids: array<long>, doc_tokens: array<long>, words: binary, states: binary, crc32: long>>")

@@ -122,7 +122,8 @@ def plan_probes(rows: int, both: np.ndarray, distance: int) -> list[tuple[list[i
     """The bit groups and thresholds with the lowest estimated cost.
 
     Cost counts the probe rows sent and the candidate pairs compared."""
-    set_share = np.diag(both) / max(rows, 1)
+    rows = max(rows, 2)  # so that an empty table gets a short plan too
+    set_share = np.diag(both) / rows
     differ = 2 * set_share * (1 - set_share)
     best = None
     for groups in range(1, distance + 2):
