@@ -91,11 +91,8 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     low = e.where(F.col("v") < F.col("u"))
     m = low.groupBy("u").agg(F.min("v").alias("mn"))
-    j = low.join(m, "u")
-    star = j.select(F.col("v").alias("u"), F.col("mn").alias("v")).unionByName(
-        m.select("u", F.col("mn").alias("v")))
-    return _sym(star.unionByName(e.where(F.col("v") > F.col("u")).join(m, "u", "left_anti")
-                                 .select("u", "v")))
+    return _sym(low.join(m, "u").select(F.col("v").alias("u"), F.col("mn").alias("v")).unionByName(
+        m.select("u", F.col("mn").alias("v"))))
 
 
 def _edge_signature(e: DataFrame) -> tuple:
