@@ -39,6 +39,18 @@ def test_stream_rollup_and_layers_survive_restart(spark):
     g = sj.current_rows(spark, env, "golden", COVID.golden_table)
     want_g = layers.golden({"who_daily": all_who, "hist_series": all_hist})
     assert approx_rows(g.select(*want_g.columns).collect()) == approx_rows(want_g.collect())
+    # stopped after writing the last batch but before Spark noted it: the batch is replayed
+    for folder, _, names in os.walk(os.path.join(root, "tables")):
+        if os.path.basename(folder) == "commits":
+            last = max(int(n) for n in names if n.isdigit())
+            for name in (str(last), f".{last}.crc"):
+                os.remove(os.path.join(folder, name))
+    sj.stream_rollup(spark, who_dir, WHO_DAILY, env)
+    sj.stream_layers(spark, {"who_daily": who_dir, "hist_series": hist_dir}, env)
+    got = sj.current_rows(spark, env, "silver", "who_monthly_rollup")
+    assert approx_rows(got.collect()) == approx_rows(want.collect())
+    g = sj.current_rows(spark, env, "golden", COVID.golden_table)
+    assert approx_rows(g.select(*want_g.columns).collect()) == approx_rows(want_g.collect())
 
 
 def test_stream_ingest_lands_each_line_once(spark):

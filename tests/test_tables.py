@@ -1,5 +1,7 @@
 import datetime as dt
+import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tidewater.plans import layers
 from tidewater.plans.incremental import land_new_files, upsert_files
 from tidewater.plans.table_jobs import who_current_rows
 from tidewater.presets import WHO_DAILY
-from tidewater.sources.tables import Environment, read_layer, read_versioned
+from tidewater.sources.tables import Environment, drop_environment, drop_table, latest_version, read_layer, read_versioned, replace_table
 from tests.fixtures import GOLDEN, approx_rows, hist_lines, who_lines
 
 
@@ -97,3 +99,48 @@ def test_upsert_order_and_replay_do_not_matter(spark):
     us = a.where((F.col("country_norm") == "UNITED STATES") & (F.col("day") == dt.date(2024, 1, 10))).first()
     assert us["New_cases"] == 7 and us["source_file"] == "raw/who_daily/rev.csv"
     assert a.groupBy("country_norm", "day").count().where("count > 1").count() == 0
+
+
+def test_a_replace_leaves_nothing_of_the_old_table(spark):
+    env = Environment(tempfile.mkdtemp(prefix="tw-root-"), "t7")
+    for name in ("raw/f1.csv", "raw/f2.csv"):
+        layers.ingest(who_lines(spark, source_file=name), WHO_DAILY, env)
+    rows = read_layer(spark, env, "bronze", "who_covid_daily")
+    assert {r["_source_file"] for r in rows.select("_source_file").distinct().collect()} == {name}
+
+
+def test_unfinished_versions_are_ignored_and_open_reads_survive(spark):
+    env = Environment(tempfile.mkdtemp(prefix="tw-root-"), "t8")
+    replace_table(spark.range(5), env, "silver", "numbers")
+    before = read_layer(spark, env, "silver", "numbers")
+    # as if a later write had stopped half-way: a folder with no _SUCCESS file
+    os.makedirs(f"{env.location('silver', 'numbers')}/v000000000009-1")
+    spark.sql("DROP TABLE t8_silver.numbers")  # as a new session would find it
+    assert read_layer(spark, env, "silver", "numbers").count() == 5
+    replace_table(read_layer(spark, env, "silver", "numbers").where("id < 2"), env, "silver", "numbers")
+    assert read_layer(spark, env, "silver", "numbers").count() == 2
+    assert before.count() == 5
+
+
+def test_refreshes_at_the_same_time_leave_a_valid_table(spark):
+    env = Environment(tempfile.mkdtemp(prefix="tw-root-"), "t9")
+    replace_table(spark.range(1), env, "silver", "numbers")
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda n: replace_table(spark.range(n), env, "silver", "numbers"), (10, 20, 30)))
+    assert read_layer(spark, env, "silver", "numbers").count() in (10, 20, 30)
+
+
+def test_drops_last_and_spare_other_environments(spark):
+    root = tempfile.mkdtemp(prefix="tw-root-")
+    a, b = Environment(root, "dropa"), Environment(root, "dropb")
+    for env in (a, b):
+        for table in ("one", "two"):
+            replace_table(spark.range(3), env, "silver", table)
+    drop_table(spark, a, "silver", "one")
+    assert read_versioned(spark, a, "silver", "one") is None
+    folder = latest_version(spark, a, "silver", "two")
+    drop_environment(spark, a)
+    assert read_versioned(spark, a, "silver", "two") is None and os.path.isdir(folder)
+    assert read_layer(spark, b, "silver", "one").count() == 3
+    replace_table(spark.range(4), a, "silver", "one")
+    assert read_layer(spark, a, "silver", "one").count() == 4

@@ -136,7 +136,8 @@ def stringency_growth_correlation(spark: SparkSession, data_dir: str) -> DataFra
     keyed = (with_keys(_hist(spark, data_dir), HIST_SERIES, A, "month")
              .where(F.col("country_norm").isNotNull() & F.col("year_month").isNotNull()))
     months = keyed.groupBy("country_norm", "year_month").agg(
-        F.avg("stringency_index").alias("s"), F.sum("new_cases").alias("c"))
+        # as decimals: rounding in a mean of doubles would pass for variance
+        F.avg(F.col("stringency_index").cast("decimal(18,6)")).cast("double").alias("s"), F.sum("new_cases").alias("c"))
     m = months.where(F.col("s").isNotNull() & F.col("c").isNotNull())
     out = m.groupBy("country_norm").agg(
         F.count(F.lit(1)).alias("months"), F.corr("s", F.col("c").cast("double")).alias("_r"),
@@ -356,7 +357,7 @@ def sample_lines_by_region(spark: SparkSession, data_dir: str, fraction: float =
     sampled at the same rate); the draw hashes each line's file and row
     position."""
     raw = spark.read.parquet(table_path(data_dir, WHO_DAILY.name))
-    ident = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    ident = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in WHO_DAILY.lines_schema]
     return sketches.sample_lines(raw, fraction, seed, ident).select(*cols)
 
@@ -377,10 +378,10 @@ def name_equivalence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- models -----------------------------------------------------------------
 
-def forecast_next_month_cases(spark: SparkSession, data_dir: str, window: int = 6) -> DataFrame:
+def forecast_next_month_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's new cases per place from a trend over its recent months."""
     from tidewater.operators.models import forecast_next
-    return forecast_next(golden(spark, data_dir), "final_new_cases", window)
+    return forecast_next(golden(spark, data_dir), "final_new_cases")
 
 
 def daily_anomaly_model(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:

@@ -29,8 +29,11 @@ from tidewater.sources.tables import (
     Environment,
     attach_table,
     ensure_layers,
+    latest_version,
     publish_version,
     read_versioned,
+    replace_table,
+    version_number,
 )
 
 
@@ -55,13 +58,11 @@ def land_new_files(spark: SparkSession, lines: DataFrame, spec: FeedSpec, env: E
         checkpoint_dir(spark)
         done = done.checkpoint(eager=True)
         new = lines.join(done, "source_file", "left_anti")
-    writer = (bronze_frame(new, spec).write.format("parquet").mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic"))
     if done is None:
-        writer.partitionBy(SOURCE_FILE).option("path", env.location("bronze", spec.bronze_table)).saveAsTable(name)
-    else:
-        writer.insertInto(name, overwrite=True)
-        spark.catalog.refreshTable(name)
+        return replace_table(bronze_frame(new, spec), env, "bronze", spec.bronze_table, (SOURCE_FILE,))
+    (bronze_frame(new, spec).hint("rebalance", SOURCE_FILE).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+    spark.catalog.refreshTable(name)
     return name
 
 
@@ -105,6 +106,4 @@ def upsert_files(spark: SparkSession, rows: DataFrame, keys: Sequence[str], env:
 
 
 def _next_version(spark: SparkSession, env: Environment, layer: str, table: str) -> int:
-    from tidewater.sources.tables import latest_version
-    loc = latest_version(spark, env, layer, table)
-    return 1 if loc is None else int(loc.rsplit("/v", 1)[1]) + 1
+    return version_number(latest_version(spark, env, layer, table)) + 1

@@ -9,6 +9,8 @@ folder) and the environment name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from tidewater.sources.feeds import read_lines, read_table
 from tidewater.sources.tables import Environment, read_layer, replace_table, warehouse_root
 
 
-def environment(spark: SparkSession, root: str | None = None, env: str = "dev") -> Environment:
-    return Environment(root or warehouse_root(spark), env)
+def environment(spark: SparkSession, root: str | None = None, env: str | None = None) -> Environment:
+    """The named environment; without a name, a new one for this run alone, so
+    that runs at the same time or over other input never share tables."""
+    return Environment(root or warehouse_root(spark), env or f"run_{uuid.uuid4().hex}")
 
 
 def feed_lines(spark: SparkSession, data_dir: str, preset: Preset = COVID) -> dict[str, DataFrame]:
@@ -54,7 +58,7 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- layer jobs -----------------------------------------------------------
 
 def ingest_who_daily(spark: SparkSession, data_dir: str, root: str | None = None,
-                     env: str = "dev") -> DataFrame:
+                     env: str | None = None) -> DataFrame:
     """Land every primary-feed line in bronze; returns the bronze rows."""
     e = environment(spark, root, env)
     layers.ingest(read_lines(spark, data_dir, WHO_DAILY), WHO_DAILY, e)
@@ -62,7 +66,7 @@ def ingest_who_daily(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def ingest_hist_series(spark: SparkSession, data_dir: str, root: str | None = None,
-                       env: str = "dev") -> DataFrame:
+                       env: str | None = None) -> DataFrame:
     """Land every secondary-feed line in bronze; returns the bronze rows."""
     e = environment(spark, root, env)
     layers.ingest(read_lines(spark, data_dir, HIST_SERIES), HIST_SERIES, e)
@@ -70,7 +74,7 @@ def ingest_hist_series(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def build_covid_unified(spark: SparkSession, data_dir: str, root: str | None = None,
-                        env: str = "dev") -> DataFrame:
+                        env: str | None = None) -> DataFrame:
     """Land both feeds, replace the silver table; returns the silver rows."""
     e = environment(spark, root, env)
     for spec in COVID.feeds:
@@ -80,7 +84,7 @@ def build_covid_unified(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def build_covid_summary(spark: SparkSession, data_dir: str, root: str | None = None,
-                        env: str = "dev") -> DataFrame:
+                        env: str | None = None) -> DataFrame:
     """Rebuild silver and replace the golden table; returns the golden rows."""
     e = environment(spark, root, env)
     for spec in COVID.feeds:
@@ -91,7 +95,7 @@ def build_covid_summary(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, root: str | None = None,
-                       env: str = "dev") -> DataFrame:
+                       env: str | None = None) -> DataFrame:
     """Rebuild all four tables of one environment; returns the golden rows."""
     e = environment(spark, root, env)
     layers.refresh(spark, feed_lines(spark, data_dir), e)
@@ -140,7 +144,7 @@ def unmatched_map_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_entities(golden(spark, data_dir), read_table(spark, data_dir, "map_names"))
 
 
-def dashboard_datasets(spark: SparkSession, data_dir: str, root: str | None = None, env: str = "dev",
+def dashboard_datasets(spark: SparkSession, data_dir: str, root: str | None = None, env: str | None = None,
                        year: str = "2024", k: int = 10) -> DataFrame:
     """Refresh the seven dashboard datasets of one environment from its
     golden table (rebuilt from the delivered lines if absent); each lands as

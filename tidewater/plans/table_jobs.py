@@ -40,7 +40,7 @@ def reason_counts(spark: SparkSession, env: Environment, feed: str) -> DataFrame
 
 
 def validate_who_rows(spark: SparkSession, data_dir: str, root: str | None = None,
-                      env: str = "dev") -> DataFrame:
+                      env: str | None = None) -> DataFrame:
     """Quarantine primary-feed lines that break a rule; returns the quarantine."""
     e = environment(spark, root, env)
     split_by_rules(read_lines(spark, data_dir, WHO_DAILY), quality.who_reason(WHO_DAILY), e, WHO_DAILY.name)
@@ -48,7 +48,7 @@ def validate_who_rows(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def validate_hist_rows(spark: SparkSession, data_dir: str, root: str | None = None,
-                       env: str = "dev") -> DataFrame:
+                       env: str | None = None) -> DataFrame:
     """Quarantine secondary-feed lines that break a rule; returns file,
     place, date and reason of each quarantined line."""
     e = environment(spark, root, env)
@@ -59,7 +59,7 @@ def validate_hist_rows(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def dedupe_who_lines(spark: SparkSession, data_dir: str, root: str | None = None,
-                     env: str = "dev") -> DataFrame:
+                     env: str | None = None) -> DataFrame:
     """Write one row per distinct primary-feed line with its copy count."""
     e = environment(spark, root, env)
     replace_table(quality.dedupe(read_lines(spark, data_dir, WHO_DAILY)), e, "silver", "who_daily_deduped")
@@ -87,7 +87,7 @@ def hist_current_rows(lines: DataFrame) -> DataFrame:
 
 
 def current_who_by_day(spark: SparkSession, data_dir: str, root: str | None = None,
-                       env: str = "dev", batch_files: int = 16) -> DataFrame:
+                       env: str | None = None, batch_files: int = 16) -> DataFrame:
     """Merge every not-yet-merged primary-feed delivery into the current
     place-day table, in arrival order; returns the current table."""
     e = environment(spark, root, env)
@@ -97,7 +97,7 @@ def current_who_by_day(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def upsert_hist_current(spark: SparkSession, data_dir: str, root: str | None = None,
-                        env: str = "dev", batch_files: int = 8) -> DataFrame:
+                        env: str | None = None, batch_files: int = 8) -> DataFrame:
     """Merge every not-yet-merged secondary-feed delivery into the current
     place-date table, recording merged files; returns the current table."""
     e = environment(spark, root, env)
@@ -113,12 +113,12 @@ def _incremental(spark: SparkSession, data_dir: str, spec: FeedSpec, root, env)
 
 
 def incremental_ingest_who(spark: SparkSession, data_dir: str, root: str | None = None,
-                           env: str = "dev") -> DataFrame:
+                           env: str | None = None) -> DataFrame:
     """Land primary-feed files not yet in bronze; returns the bronze rows."""
     return _incremental(spark, data_dir, WHO_DAILY, root, env)
 
 
 def incremental_ingest_hist(spark: SparkSession, data_dir: str, root: str | None = None,
-                            env: str = "dev") -> DataFrame:
+                            env: str | None = None) -> DataFrame:
     """Land secondary-feed files not yet in bronze; returns the bronze rows."""
     return _incremental(spark, data_dir, HIST_SERIES, root, env)

@@ -1,20 +1,22 @@
 """Layered tables of one environment: bronze, silver and golden.
 
 An environment is a name prefix: layer ``silver`` of environment ``dev`` is
-the Spark SQL schema ``dev_silver``.  Tables are Parquet at explicit paths
-under a root folder (``<root>/<env>/<layer>/<table>``), so a new session can
-re-attach them, and a replace is a full overwrite.  Dropping unregisters
-tables and schemas; files under the root are left for the storage's own
-retention.
+the Spark SQL schema ``dev_silver``.  A table is a folder of versions under a
+root (``<root>/<env>/<layer>/<table>/v<version>-<stamp>``).  Every write makes
+a new folder and moves the table to it once it is complete, so readers never
+see a half-written or vanishing table, a stopped write is ignored, and two
+writers at once leave a valid table.  Dropping a table leaves a marker, so that
+a later session doesn't bring it back.  Old versions are left for the storage's
+own retention.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 LAYERS = ("bronze", "silver", "golden")
 LAYER_COMMENTS = {
@@ -68,7 +70,8 @@ def ensure_layers(spark: SparkSession, env: Environment) -> list[str]:
     out = []
     for layer in LAYERS:
         schema = env.schema(layer)
-        loc = f"{env.root.rstrip('/')}/{env.env}/{layer}"
+        # apart from the tables' folders: dropping a schema deletes its location
+        loc = f"{env.root.rstrip('/')}/{env.env}/schemas/{layer}"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} COMMENT '{LAYER_COMMENTS[layer]}' "
                   f"LOCATION '{loc}'")
         out.append(schema)
@@ -79,35 +82,91 @@ def table_exists(spark: SparkSession, env: Environment, layer: str, table: str)
     return spark.catalog.tableExists(env.name(layer, table))
 
 
+def _file_system(spark: SparkSession, folder: str):
+    """The Hadoop file system of a folder, and its path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _fs_list(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder on the session's file system."""
+    fs, path = _file_system(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
+_VERSION = re.compile(r"^v(\d+)-(\d+)(-dropped)?$")
+
+
+def version_number(folder: str | None) -> int:
+    """Version of a table's folder; 0 for none."""
+    return int(_VERSION.match(folder.rsplit("/", 1)[1])[1]) if folder else 0
+
+
+def latest_version(spark: SparkSession, env: Environment, layer: str, table: str,
+                   below: int | None = None) -> str | None:
+    """Folder of the newest complete version (with a number under ``below``);
+    None if there is none or the table was dropped after it."""
+    base = env.location(layer, table)
+    found = [m for n in _fs_list(spark, base) if (m := _VERSION.match(n)) and (below is None or int(m[1]) < below)]
+    for m in sorted(found, key=lambda m: (int(m[1]), int(m[2])), reverse=True):
+        if m[3]:
+            return None
+        if "_SUCCESS" in _fs_list(spark, f"{base}/{m[0]}"):
+            return f"{base}/{m[0]}"
+    return None
+
+
+def _highest_number(spark: SparkSession, env: Environment, layer: str, table: str) -> int:
+    return max((int(m[1]) for n in _fs_list(spark, env.location(layer, table)) if (m := _VERSION.match(n))), default=0)
+
+
+def publish_version(df: DataFrame, env: Environment, layer: str, table: str, version: int,
+                    partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a version of a table, then point the table at it.
+
+    Versions are numbered by the caller (such as a batch number); a repeated
+    number gets a folder of its own and replaces the earlier attempt."""
+    spark = df.sparkSession
+    ensure_layers(spark, env)
+    loc = f"{env.location(layer, table)}/v{version:012d}-{time.time_ns()}"
+    if partition_by:  # few files in each folder, and large folders split over several tasks
+        df = df.hint("rebalance", *partition_by)
+    df.write.partitionBy(*partition_by).parquet(loc)
+    return _point(spark, env, layer, table, loc)
+
+
+def _point(spark: SparkSession, env: Environment, layer: str, table: str, loc: str) -> str:
+    """Register the table at a version's folder."""
+    name = env.name(layer, table)
+    schema = spark.read.parquet(loc).schema
+    partitioned = any("=" in n for n in _fs_list(spark, loc))  # the catalog would keep the old partitions
+    if not partitioned and spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{loc}'")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.catalog.refreshTable(name)
+    return name
+
+
 def replace_table(df: DataFrame, env: Environment, layer: str, table: str,
                   partition_by: tuple[str, ...] = ()) -> str:
     """Create or wholly replace a layer table; returns its name."""
-    spark = df.sparkSession
-    ensure_layers(spark, env)
-    writer = df.write.format("parquet").mode("overwrite").option("path", env.location(layer, table))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(env.name(layer, table))
-    return env.name(layer, table)
+    version = _highest_number(df.sparkSession, env, layer, table) + 1
+    return publish_version(df, env, layer, table, version, partition_by)
 
 
 def attach_table(spark: SparkSession, env: Environment, layer: str, table: str) -> bool:
-    """Register a table left at its location by an earlier session.
-
-    Returns False when there is nothing to attach."""
+    """Register a table that an earlier session left; False if there is none."""
     if table_exists(spark, env, layer, table):
         return True
-    loc = env.location(layer, table)
-    try:
-        spark.read.parquet(loc).schema
-    except AnalysisException:
+    loc = latest_version(spark, env, layer, table)
+    if loc is None:
         return False
     ensure_layers(spark, env)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {env.name(layer, table)} USING parquet LOCATION '{loc}'")
-    try:
-        spark.sql(f"MSCK REPAIR TABLE {env.name(layer, table)}")
-    except AnalysisException:
-        pass
+    _point(spark, env, layer, table, loc)
     return True
 
 
@@ -119,63 +178,28 @@ def read_layer(spark: SparkSession, env: Environment, layer: str, table: str) ->
     return spark.table(env.name(layer, table))
 
 
+def read_versioned(spark: SparkSession, env: Environment, layer: str, table: str,
+                   below: int | None = None) -> DataFrame | None:
+    """A table's current rows, or those of its newest version under ``below``;
+    None when it has none yet."""
+    if below is not None:
+        loc = latest_version(spark, env, layer, table, below)
+        return spark.read.parquet(loc) if loc else None
+    return read_layer(spark, env, layer, table) if attach_table(spark, env, layer, table) else None
+
+
 def drop_table(spark: SparkSession, env: Environment, layer: str, table: str) -> None:
-    """Unregister one table; safe to repeat."""
+    """Drop one table for good, leaving its files; safe to repeat."""
+    version = _highest_number(spark, env, layer, table)
+    if version:
+        fs, path = _file_system(spark, f"{env.location(layer, table)}/v{version + 1:012d}-{time.time_ns()}-dropped")
+        fs.mkdirs(path)
     spark.sql(f"DROP TABLE IF EXISTS {env.name(layer, table)}")
 
 
 def drop_environment(spark: SparkSession, env: Environment) -> None:
-    """Unregister every schema and table of one environment, golden first."""
+    """Drop every table and schema of one environment for good, golden first."""
     for layer in reversed(LAYERS):
+        for table in _fs_list(spark, env.folder(layer)):
+            drop_table(spark, env, layer, table)
         spark.sql(f"DROP SCHEMA IF EXISTS {env.schema(layer)} CASCADE")
-
-
-def _fs_list(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder on the session's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(path)]
-
-
-def latest_version(spark: SparkSession, env: Environment, layer: str, table: str) -> str | None:
-    """Folder of the newest version of a versioned table, if any."""
-    base = env.location(layer, table)
-    versions = sorted(n for n in _fs_list(spark, base) if n.startswith("v") and n[1:].isdigit())
-    return f"{base}/{versions[-1]}" if versions else None
-
-
-def publish_version(df: DataFrame, env: Environment, layer: str, table: str, version: int) -> str:
-    """Write ``df`` as a new version folder of a table, then point the table at it.
-
-    Readers keep reading the previous version until the pointer moves, so
-    the table stays readable while the next state is written.  Versions are
-    numbered by the caller (such as a batch number) so a replayed batch
-    rewrites the same folder."""
-    spark = df.sparkSession
-    ensure_layers(spark, env)
-    loc = f"{env.location(layer, table)}/v{version:012d}"
-    df.write.format("parquet").mode("overwrite").save(loc)
-    name = env.name(layer, table)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{loc}'")
-    return name
-
-
-def read_versioned(spark: SparkSession, env: Environment, layer: str, table: str) -> DataFrame | None:
-    """The current version of a versioned table (re-attached after a new
-    session), or None when it has none yet."""
-    name = env.name(layer, table)
-    if not spark.catalog.tableExists(name):
-        loc = latest_version(spark, env, layer, table)
-        if loc is None:
-            return None
-        ensure_layers(spark, env)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{loc}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)

@@ -67,8 +67,11 @@ def _key_match(keys: Sequence[str]) -> Column:
 def merge_changed(env: Environment, layer: str, table: str, changed: DataFrame, keys: Sequence[str],
                   version: int) -> None:
     """Replace the rows of ``changed`` keys (NULL equal to NULL) in a
-    versioned table and publish the result as ``version``."""
-    current = read_versioned(changed.sparkSession, env, layer, table)
+    versioned table and publish the result as ``version``.
+
+    It builds on the newest complete version below, so a batch that is replayed
+    after a stop neither reads its own earlier attempt nor counts lines twice."""
+    current = read_versioned(changed.sparkSession, env, layer, table, below=version)
     if current is None:
         merged = changed
     else:
@@ -193,7 +196,7 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
         totals = read_versioned(spark, env, "silver", "who_daily_totals")
         places = batch.select(ENTITY).distinct()
         fresh = surge_alerts(totals.join(places, ENTITY, "left_semi"))
-        current = read_versioned(spark, env, "golden", "who_surge_alerts")
+        current = read_versioned(spark, env, "golden", "who_surge_alerts", below=batch_id + 1)
         if current is None:
             merged = fresh
         else:
