@@ -3,6 +3,7 @@ import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import layers
@@ -69,8 +70,10 @@ def _deliveries(spark):
     return out
 
 
-def test_incremental_landing_after_a_stopped_run(spark):
-    env = Environment(tempfile.mkdtemp(prefix="tw-root-"), "t4")
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_incremental_landing_after_a_stopped_run(spark, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    env = Environment(tempfile.mkdtemp(prefix="tw-root-"), f"t4{mode}")
     lines = _deliveries(spark)
     # an earlier run that stopped after landing two of the four files
     land_new_files(spark, lines.where(F.col("source_file").isin("raw/who_daily/f0.csv", "raw/who_daily/f2.csv")),

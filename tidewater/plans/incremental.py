@@ -60,8 +60,11 @@ def land_new_files(spark: SparkSession, lines: DataFrame, spec: FeedSpec, env: E
         new = lines.join(done, "source_file", "left_anti")
     if done is None:
         return replace_table(bronze_frame(new, spec), env, "bronze", spec.bronze_table, (SOURCE_FILE,))
+    # by path: only there does the writer's own overwrite mode count, whatever the session's is
+    folder = latest_version(spark, env, "bronze", spec.bronze_table) or env.location("bronze", spec.bronze_table)
     (bronze_frame(new, spec).hint("rebalance", SOURCE_FILE).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FILE).parquet(folder))
+    spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
     return name
 
