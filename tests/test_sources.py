@@ -2,10 +2,14 @@ import csv
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidewater.presets import WHO_DAILY
+from tidewater.plans import jobs
+from tidewater.plans.layers import read_bronze
+from tidewater.presets import HIST_SERIES, WHO_DAILY
 from tidewater.sources.feeds import read_delivered_csv
+from tidewater.sources.tables import Environment
 from tests.fixtures import WHO_ROWS
 
 
@@ -31,3 +35,35 @@ def test_csv_binds_columns_by_header_name(spark):
     assert df.where(F.col("received_at").isNull()).count() == 0
     # padding kept, NULL name kept
     assert df.where(F.col("Country").isNull()).count() == 1
+
+
+def _feeds_as_csv(folder, who_header=None):
+    """One file of each feed, with values that are awkward in CSV."""
+    who = [(d, c, name if name is None else name + tail, r, *n)
+           for (d, c, name, r, *n), tail in zip(WHO_ROWS, [' "q", x', "\nnext line", "  "] + [""] * 7)]
+    for feed, header, rows in (("who_daily", who_header or WHO_DAILY.column_names, who), ("hist_series", HIST_SERIES.column_names, [])):
+        os.makedirs(os.path.join(folder, feed, "2025"), exist_ok=True)
+        _write(os.path.join(folder, feed, "2025", f"{'long' * 50}.csv"), header, rows)
+    return who
+
+
+def test_refresh_from_csv_lands_every_value(spark):
+    folder = tempfile.mkdtemp(prefix="tidewater-csv-")
+    who = _feeds_as_csv(folder)
+    root = tempfile.mkdtemp(prefix="tidewater-root-")
+    golden = jobs.refresh_from_csv(spark, folder, root, "fromcsv")
+    assert golden.agg(F.sum("final_new_cases")).first()[0] == sum(r[4] or 0 for r in WHO_ROWS)
+    bronze = read_bronze(spark, Environment(root, "fromcsv"), WHO_DAILY)
+    assert sorted(map(repr, (tuple(r) for r in bronze.select(*WHO_DAILY.column_names).collect()))) == sorted(map(repr, who))
+
+
+@pytest.mark.parametrize("header", [
+    WHO_DAILY.column_names[:-1], [*WHO_DAILY.column_names, "extra"], ["day", *WHO_DAILY.column_names[1:]],
+    [*WHO_DAILY.column_names[:-1], "Country"], ["2024-01-01", "US", "United States", "AMR", "1", "1", "0", "0"]])
+def test_a_wrong_header_is_named_and_nothing_is_written(spark, header):
+    folder = tempfile.mkdtemp(prefix="tidewater-csv-")
+    _feeds_as_csv(folder, header)
+    root = tempfile.mkdtemp(prefix="tidewater-root-")
+    with pytest.raises(ValueError, match="who_daily/2025/long"):
+        jobs.refresh_from_csv(spark, folder, root, "badcsv")
+    assert os.listdir(root) == []

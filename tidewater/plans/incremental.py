@@ -1,11 +1,10 @@
 """Incremental landing and upserts that survive being stopped.
 
-*Landing*: bronze tables are partitioned by source file.  New files (those
-with no partition yet) are written with dynamic partition overwrite, which
-moves each file's directory into place as a whole when the job commits, so
-after any stop a file is either complete or absent, and re-landing a file
-replaces it instead of doubling it.  The set of landed files is read from
-the partition column alone.
+*Landing*: bronze tables are partitioned by load time.  The lines of new
+files (those that no bronze row names) are written with dynamic partition
+overwrite, which moves the run's one folder into place as a whole when the job
+commits.  After any stop a delivered file is therefore either complete or
+absent, and the next run lands what is missing.
 
 *Upserts*: a ledger table records which delivered files each merge took
 in.  A run merges pending files in arrival order, publishes the new state
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.upsert import merge_latest
-from tidewater.plans.layers import SOURCE_FILE, bronze_frame
+from tidewater.plans.layers import INGESTED_AT, SOURCE_FILE, bronze_frame
 from tidewater.presets import FeedSpec
 from tidewater.session import checkpoint_dir
 from tidewater.sources.tables import (
@@ -38,7 +37,7 @@ from tidewater.sources.tables import (
 
 
 def landed_files(spark: SparkSession, env: Environment, spec: FeedSpec) -> DataFrame | None:
-    """Distinct source files already in bronze (read from partition values)."""
+    """Distinct source files already in bronze (only that column is read)."""
     if not attach_table(spark, env, "bronze", spec.bronze_table):
         return None
     name = env.name("bronze", spec.bronze_table)
@@ -47,7 +46,7 @@ def landed_files(spark: SparkSession, env: Environment, spec: FeedSpec) -> DataF
 
 
 def land_new_files(spark: SparkSession, lines: DataFrame, spec: FeedSpec, env: Environment) -> str:
-    """Append the lines of every file not yet in bronze, each file atomically."""
+    """Append the lines of every file not yet in bronze, all of them at once."""
     ensure_layers(spark, env)
     name = env.name("bronze", spec.bronze_table)
     done = landed_files(spark, env, spec)
@@ -59,11 +58,11 @@ def land_new_files(spark: SparkSession, lines: DataFrame, spec: FeedSpec, env: E
         done = done.checkpoint(eager=True)
         new = lines.join(done, "source_file", "left_anti")
     if done is None:
-        return replace_table(bronze_frame(new, spec), env, "bronze", spec.bronze_table, (SOURCE_FILE,))
+        return replace_table(bronze_frame(new, spec), env, "bronze", spec.bronze_table, (INGESTED_AT,))
     # by path: only there does the writer's own overwrite mode count, whatever the session's is
     folder = latest_version(spark, env, "bronze", spec.bronze_table) or env.location("bronze", spec.bronze_table)
-    (bronze_frame(new, spec).hint("rebalance", SOURCE_FILE).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FILE).parquet(folder))
+    (bronze_frame(new, spec).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(INGESTED_AT).parquet(folder))
     spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
     return name

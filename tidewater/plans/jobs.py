@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import layers, reports
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, Preset
 from tidewater.session import checkpoint_dir
-from tidewater.sources.feeds import read_lines, read_table
+from tidewater.sources.feeds import read_delivered_csv, read_lines, read_table
 from tidewater.sources.tables import Environment, read_layer, replace_table, warehouse_root
 
 
@@ -62,7 +62,7 @@ def ingest_who_daily(spark: SparkSession, data_dir: str, root: str | None = None
     """Land every primary-feed line in bronze; returns the bronze rows."""
     e = environment(spark, root, env)
     layers.ingest(read_lines(spark, data_dir, WHO_DAILY), WHO_DAILY, e)
-    return read_layer(spark, e, "bronze", WHO_DAILY.bronze_table)
+    return layers.read_bronze(spark, e, WHO_DAILY)
 
 
 def ingest_hist_series(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -70,7 +70,7 @@ def ingest_hist_series(spark: SparkSession, data_dir: str, root: str | None = No
     """Land every secondary-feed line in bronze; returns the bronze rows."""
     e = environment(spark, root, env)
     layers.ingest(read_lines(spark, data_dir, HIST_SERIES), HIST_SERIES, e)
-    return read_layer(spark, e, "bronze", HIST_SERIES.bronze_table)
+    return layers.read_bronze(spark, e, HIST_SERIES)
 
 
 def build_covid_unified(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -102,6 +102,17 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, root: str | None = No
     return read_layer(spark, e, "golden", COVID.golden_table)
 
 
+def refresh_from_csv(spark: SparkSession, folder: str, root: str | None = None,
+                     env: str | None = None) -> DataFrame:
+    """Rebuild all four tables of one environment from the senders' CSV files,
+    which lie at any depth under ``<folder>/<feed>``; returns the golden rows.
+
+    All headers are checked before any table is touched."""
+    e = environment(spark, root, env)
+    layers.refresh(spark, {spec.name: read_delivered_csv(spark, f"{folder}/{spec.name}", spec) for spec in COVID.feeds}, e)
+    return read_layer(spark, e, "golden", COVID.golden_table)
+
+
 # --- dashboard ------------------------------------------------------------
 
 def summary_with_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Each stage reads the tables the previous stage wrote and replaces its own
 table whole, so a rerun, or a run after a failure at any stage, converges on
-the same tables.  Bronze is partitioned by source file: every delivered file
-is one directory, which makes per-file appends atomic (see
-:func:`tidewater.plans.incremental.land_new_files`) and lets "which files are
-landed" be answered from partition values alone.
+the same tables.  Bronze is partitioned by load time: each run's lines lie in one
+folder that appears as a whole (see
+:func:`tidewater.plans.incremental.land_new_files`), and the number of files
+follows the amount of data, not the number of deliveries.
 """
 
 from __future__ import annotations
@@ -43,7 +43,12 @@ def bronze_frame(lines: DataFrame, spec: FeedSpec) -> DataFrame:
 def ingest(lines: DataFrame, spec: FeedSpec, env: Environment) -> str:
     """Replace a feed's bronze table with every delivered line; returns its name."""
     return replace_table(bronze_frame(lines, spec), env, "bronze", spec.bronze_table,
-                         partition_by=(SOURCE_FILE,))
+                         partition_by=(INGESTED_AT,))
+
+
+def read_bronze(spark: SparkSession, env: Environment, spec: FeedSpec) -> DataFrame:
+    """A feed's bronze rows, columns in the order of :func:`bronze_frame`."""
+    return read_layer(spark, env, "bronze", spec.bronze_table).select(*spec.column_names, INGESTED_AT, SOURCE_FILE)
 
 
 def unified(bronze: Mapping[str, DataFrame], preset: Preset = COVID) -> DataFrame:

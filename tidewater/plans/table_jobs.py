@@ -16,6 +16,7 @@ from tidewater.operators import quality
 from tidewater.operators.periods import with_keys
 from tidewater.plans.incremental import land_new_files, upsert_files
 from tidewater.plans.jobs import environment
+from tidewater.plans.layers import read_bronze
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, FeedSpec
 from tidewater.sources.feeds import read_lines
 from tidewater.sources.tables import Environment, read_layer, read_versioned, replace_table
@@ -109,7 +110,7 @@ def upsert_hist_current(spark: SparkSession, data_dir: str, root: str | None = N
 def _incremental(spark: SparkSession, data_dir: str, spec: FeedSpec, root, env) -> DataFrame:
     e = environment(spark, root, env)
     land_new_files(spark, read_lines(spark, data_dir, spec), spec, e)
-    return read_layer(spark, e, "bronze", spec.bronze_table)
+    return read_bronze(spark, e, spec)
 
 
 def incremental_ingest_who(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.presets import FeedSpec
+from tidewater.session import checkpoint_dir
 
 
 def table_path(folder: str, table: str) -> str:
@@ -36,35 +37,49 @@ def read_lines(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.lines_schema])
 
 
+#: Files whose headers may be broadcast: some 40 MB in an executor.
+_BROADCAST_FILES = 100_000
+
+
+def _headers(spark: SparkSession, paths: list[str], spec: FeedSpec) -> DataFrame:
+    """``source_file, _header``: the column names of every CSV file, in its order.
+
+    Raises ValueError for a file that doesn't name each of the feed's columns once."""
+    found = spark.read.option("recursiveFileLookup", "true")
+    files = found.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("source_file"))
+    lines = (found.text(paths).where(F.col("_metadata.file_block_start") == 0)
+             .select("value", F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("_at")))
+    first = lines.groupBy("source_file").agg(F.min_by("value", "_at").alias("_line"))
+    names = F.split(F.regexp_replace("_line", "^\ufeff|[\"\r]", ""), ",", -1)
+    checkpoint_dir(spark)
+    headers = files.join(first, "source_file", "left").select("source_file", names.alias("_header")).checkpoint(eager=True)
+    expected = F.array(*[F.lit(c) for c in sorted(spec.column_names)])
+    wrong = headers.where(~F.coalesce(F.array_sort("_header") == expected, F.lit(False))).agg(F.min("source_file")).first()[0]
+    if wrong:
+        raise ValueError(f"{wrong}: the header must name each column of {spec.name} once: {', '.join(spec.column_names)}")
+    return headers
+
+
 def read_delivered_csv(spark: SparkSession, paths: str | Sequence[str], spec: FeedSpec) -> DataFrame:
-    """Delivered lines from header CSV files, columns bound by header name.
-
-    Every file is parsed positionally as text; each file's own header row is
-    recognised by content (a permutation of the feed's column names) and
-    joined back to that file's lines, so files whose headers list the
-    columns in different orders land the same values.  ``source_file`` is the
-    file's URI and ``received_at`` its modification time.  Values that do not
-    parse as the column's type become NULL; padding is kept.
+    """Delivered lines from CSV files with headers, columns bound by header name.
+
+    ``paths`` are files or folders, searched at any depth.  Each file's first line must
+    name the feed's columns, in any order; otherwise ValueError names the file.  Later
+    lines are all data.  ``source_file`` is the file's URI and ``received_at`` its
+    modification time.  An empty field is NULL and a quoted empty one is empty text;
+    values that don't parse as the column's type become NULL; padding, doubled quotes,
+    commas and line breaks inside quotes are kept.
     """
-    names = spec.column_names
-    n = len(names)
-    text = StructType([StructField(f"_c{i}", StringType()) for i in range(n)])
-    raw = (spark.read.schema(text)
-           .option("header", False)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "PERMISSIVE")
-           .csv(list(paths) if not isinstance(paths, str) else paths)
-           .select("*", F.col("_metadata.file_path").alias("source_file"),
-                   F.col("_metadata.file_modification_time").alias("received_at")))
-    cells = F.array(*[F.col(f"_c{i}") for i in range(n)])
-    expected = F.array(*[F.lit(c) for c in sorted(names)])
-    is_header = F.coalesce(F.array_sort(cells) == expected, F.lit(False))
-    headers = raw.where(is_header).select("source_file", cells.alias("_header"))
-    body = raw.where(~is_header).select("source_file", "received_at", cells.alias("_cells"))
-    bound = body.join(headers, "source_file", "inner")
-    cols = []
-    for f in spec.schema:
-        pos = F.array_position(F.col("_header"), f.name).cast("int")
-        cols.append(F.try_element_at(F.col("_cells"), pos).try_cast(f.dataType).alias(f.name))
-    return bound.select(*cols, "source_file", "received_at")
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    headers = _headers(spark, paths, spec)
+    if headers.count() <= _BROADCAST_FILES:
+        headers = F.broadcast(headers)
+    text = StructType([StructField(f"_c{i}", StringType()) for i in range(len(spec.columns))])
+    body = (spark.read.schema(text)
+            .options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+            .csv(paths)
+            .select(F.array(*text.fieldNames()).alias("_cells"), F.col("_metadata.file_path").alias("source_file"),
+                    F.col("_metadata.file_modification_time").alias("received_at")))
+    cell = {f.name: F.get("_cells", (F.array_position("_header", f.name) - 1).cast("int")) for f in spec.schema}
+    return body.join(headers, "source_file").select(
+        *[cell[f.name].try_cast(f.dataType).alias(f.name) for f in spec.schema], "source_file", "received_at")

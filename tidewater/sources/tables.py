@@ -120,18 +120,23 @@ def _highest_number(spark: SparkSession, env: Environment, layer: str, table: st
     return max((int(m[1]) for n in _fs_list(spark, env.location(layer, table)) if (m := _VERSION.match(n))), default=0)
 
 
+#: Load time of the empty partition that a table without rows has.
+_NO_ROWS = "1970-01-01 00%3A00%3A00"
+
+
 def publish_version(df: DataFrame, env: Environment, layer: str, table: str, version: int,
                     partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a version of a table, then point the table at it.
 
     Versions are numbered by the caller (such as a batch number); a repeated
-    number gets a folder of its own and replaces the earlier attempt."""
+    number gets a folder of its own and replaces the earlier attempt.
+    ``partition_by`` takes timestamp columns."""
     spark = df.sparkSession
     ensure_layers(spark, env)
     loc = f"{env.location(layer, table)}/v{version:012d}-{time.time_ns()}"
-    if partition_by:  # few files in each folder, and large folders split over several tasks
-        df = df.hint("rebalance", *partition_by)
     df.write.partitionBy(*partition_by).parquet(loc)
+    if partition_by and not any("=" in n for n in _fs_list(spark, loc)):  # no rows: keep the columns for readers
+        df.drop(*partition_by).write.parquet(f"{loc}/{'/'.join(f'{c}={_NO_ROWS}' for c in partition_by)}")
     return _point(spark, env, layer, table, loc)
 
 

@@ -29,7 +29,7 @@ from tidewater.operators import quality
 from tidewater.operators.periods import ENTITY, MONTH, measure_agg, with_keys
 from tidewater.operators.reconcile import feed_frame, summarize
 from tidewater.operators.timeseries import trailing_mean
-from tidewater.plans.layers import SOURCE_FILE, bronze_frame
+from tidewater.plans.layers import bronze_frame
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, FeedSpec, Preset
 from tidewater.sources.tables import Environment, ensure_layers, publish_version, read_versioned
 
@@ -65,9 +65,10 @@ def _key_match(keys: Sequence[str]) -> Column:
 
 
 def merge_changed(env: Environment, layer: str, table: str, changed: DataFrame, keys: Sequence[str],
-                  version: int) -> None:
+                  version: int, within: Column | None = None) -> None:
     """Replace the rows of ``changed`` keys (NULL equal to NULL) in a
-    versioned table and publish the result as ``version``.
+    versioned table and publish the result as ``version``.  ``within``, over
+    ``old`` and ``new`` rows of one key, narrows which rows are the same.
 
     It builds on the newest complete version below, so a batch that is replayed
     after a stop neither reads its own earlier attempt nor counts lines twice."""
@@ -75,7 +76,8 @@ def merge_changed(env: Environment, layer: str, table: str, changed: DataFrame,
     if current is None:
         merged = changed
     else:
-        kept = current.alias("old").join(changed.alias("new"), _key_match(keys), "left_anti")
+        same = _key_match(keys) if within is None else _key_match(keys) & within
+        kept = current.alias("old").join(changed.alias("new"), same, "left_anti")
         merged = kept.select(*changed.columns).unionByName(changed)
     publish_version(merged, env, layer, table, version)
 
@@ -96,7 +98,7 @@ def stream_ingest(spark: SparkSession, folder: str, spec: FeedSpec, env: Environ
     ensure_layers(spark, env)
     loc = env.location("bronze", spec.bronze_table)
     rows = bronze_frame(arrivals(spark, folder, spec), spec)
-    run(rows.writeStream.format("parquet").partitionBy(SOURCE_FILE)
+    run(rows.writeStream.format("parquet")
         .option("checkpointLocation", progress(env, f"ingest_{spec.name}"))
         .option("path", loc), trigger)
     name = env.name("bronze", spec.bronze_table)
@@ -211,9 +213,6 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
 
 # --- silver and golden ------------------------------------------------------
 
-SPLIT = "_null_key_feed"
-
-
 def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset: Preset = COVID,
                   trigger: dict | None = None) -> dict:
     """Keep silver and golden current as either feed's deliveries arrive.
@@ -234,17 +233,19 @@ def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset:
     aggs = [measure_agg(m, F.col(f"{spec.label}__{m.source}")) for spec in preset.feeds for m in spec.measures]
     present = [F.max(F.col("_feed") == spec.label).alias(f"_has_{i}")
                for i, spec in enumerate(preset.feeds)]
-    agg = union.groupBy(*keys, F.when(any_null, F.col("_feed")).alias(SPLIT)).agg(*aggs, *present)
+    agg = union.groupBy(*keys, F.when(any_null, F.col("_feed")).alias("_null_key_feed")).agg(*aggs, *present)
     out_cols = keys + [m.out for spec in preset.feeds for m in spec.measures]
     labels = F.concat_ws("+", *[F.when(F.col(f"_has_{i}"), F.lit(spec.label))
                                 for i, spec in enumerate(preset.feeds)])
-    merge_keys = keys + [SPLIT]
+    # a row without a place or month belongs to one feed, which its provenance names
+    source = preset.provenance
+    whole = F.col(f"old.{keys[0]}").isNotNull() & F.col(f"old.{keys[1]}").isNotNull()
+    same_row = whole | (F.col(f"old.{source}") == F.col(f"new.{source}"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.select(*out_cols, labels.alias(preset.provenance), SPLIT).persist()
-        merge_changed(env, "silver", preset.silver_table, s, merge_keys, batch_id + 1)
-        merge_changed(env, "golden", preset.golden_table, _golden_with_split(s, preset), merge_keys,
-                      batch_id + 1)
+        s = batch.select(*out_cols, labels.alias(source)).persist()
+        merge_changed(env, "silver", preset.silver_table, s, keys, batch_id + 1, same_row)
+        merge_changed(env, "golden", preset.golden_table, summarize(s, preset), keys, batch_id + 1, same_row)
         s.unpersist()
 
     run(agg.writeStream.outputMode("update")
@@ -252,17 +253,6 @@ def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset:
     return {"silver": env.name("silver", preset.silver_table), "golden": env.name("golden", preset.golden_table)}
 
 
-def _golden_with_split(silver_rows: DataFrame, preset: Preset) -> DataFrame:
-    """Golden rows of changed silver rows, keeping the merge split column."""
-    k1, k2 = preset.keys
-    g = summarize(silver_rows, preset)
-    return g.select("*", F.when(F.col(k1).isNull() | F.col(k2).isNull(),
-                                F.col(preset.provenance)).alias(SPLIT))
-
-
 def current_rows(spark: SparkSession, env: Environment, layer: str, table: str) -> DataFrame | None:
-    """A streaming job's current table without its internal merge columns."""
-    t = read_versioned(spark, env, layer, table)
-    if t is None:
-        return None
-    return t.drop(SPLIT) if SPLIT in t.columns else t
+    """A streaming job's current table; None before its first batch."""
+    return read_versioned(spark, env, layer, table)
