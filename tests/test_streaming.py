@@ -63,3 +63,22 @@ def test_stream_ingest_lands_each_line_once(spark):
     sj.stream_ingest(spark, src, WHO_DAILY, env)
     sj.stream_ingest(spark, src, WHO_DAILY, env)
     assert sj.landed(spark, env, WHO_DAILY).count() == 20
+
+
+def test_late_lines_withdraw_regional_surges(spark):
+    root = tempfile.mkdtemp(prefix="tw-stream-")
+    src, env = os.path.join(root, "in"), Environment(os.path.join(root, "tables"), "surges")
+
+    def line(day, cases, region="AMR", name="Peru"):
+        return (f"2024-01-{day:02d}", "PE", name, region, cases, None, None, None)
+
+    quiet = [line(day, 10, name=name) for day in range(1, 5) for name in ("Peru", "Chile")]
+    surges = [line(5, 150), line(5, 50, "EUR"), line(5, 400, None, "Chile")]
+    _drop(spark, src, who_lines(spark, quiet + surges), 0)
+    sj.stream_surges(spark, src, env)
+    regions = sj.current_rows(spark, env, "golden", "who_surges_by_region").select("region", "alerting_places", "new_cases")
+    assert {tuple(r) for r in regions.collect()} == {("AMR", 1, 200), ("EUR", 1, 200), (None, 1, 400)}
+    _drop(spark, src, who_lines(spark, [line(4, 90000)]), 1)  # Peru's baseline was higher after all
+    sj.stream_surges(spark, src, env)
+    regions = sj.current_rows(spark, env, "golden", "who_surges_by_region").where("day = '2024-01-05'")
+    assert [tuple(r) for r in regions.select("region", "new_cases").collect()] == [(None, 400)]

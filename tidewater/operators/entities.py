@@ -43,6 +43,18 @@ def alias_winners(aliases: DataFrame) -> DataFrame:
             .agg(F.max_by("target", F.struct("added_on", "alias_id")).alias("target")))
 
 
+def alias_conflicts(aliases: DataFrame) -> DataFrame:
+    """Targets of every alias key with two or more, by origin; ``in_force`` marks the
+    one that :func:`alias_winners` chooses."""
+    entry = aliases.select(fold_name("alias_name").alias("alias_key"), fold_name("canonical_name").alias("target"),
+                           "origin", "added_on", "alias_id")
+    rows = entry.groupBy("alias_key", "target", "origin").agg(F.count(F.lit(1)).alias("entries"), F.max("added_on").alias("last_added_on"))
+    torn = entry.groupBy("alias_key").agg(F.min("target").alias("_least"), F.max("target").alias("_most"),
+                                          F.max_by("target", F.struct("added_on", "alias_id")).alias("_winner"))
+    return rows.join(torn.where("_least <> _most"), "alias_key").select(
+        "alias_key", "target", "origin", "entries", "last_added_on", (F.col("target") == F.col("_winner")).alias("in_force"))
+
+
 def keys_with_alias_table(feeds: Sequence[tuple[FeedSpec, DataFrame]], aliases: DataFrame) -> DataFrame:
     """Like :func:`name_keys` but with the analysts' alias table in place of
     the built-in aliases; one lookup, chains not followed."""

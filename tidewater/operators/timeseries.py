@@ -123,3 +123,18 @@ def month_gaps(g: DataFrame) -> DataFrame:
     every = months.select("country_norm", F.date_format("_d", "yyyy-MM").alias("missing_month"))
     present = rows.select("country_norm", F.col("year_month").alias("missing_month")).distinct()
     return every.join(present, ["country_norm", "missing_month"], "left_anti")
+
+
+def waves(weeks: DataFrame) -> DataFrame:
+    """Runs of consecutive weeks with more new cases than the place's mean week."""
+    place = Window.partitionBy("country_norm")
+    known = weeks.where(F.col("country_norm").isNotNull() & F.col("new_cases").isNotNull()).select("country_norm", "week_start", "new_cases")
+    # whole numbers, so that equal weeks are never above their mean
+    high = known.withColumn("_n", F.count(F.lit(1)).over(place)).withColumn("_sum", F.sum("new_cases").over(place)).where("new_cases * _n > _sum")
+    nth = F.row_number().over(place.orderBy("week_start"))
+    runs = high.withColumn("_run", F.date_sub("week_start", nth * 7))
+    return runs.groupBy("country_norm", "_run").agg(
+        F.min("week_start").alias("start_week"), F.max("week_start").alias("end_week"), F.count(F.lit(1)).cast("int").alias("weeks"),
+        F.sum("new_cases").alias("new_cases"),
+        F.max_by("week_start", F.struct("new_cases", -F.unix_date("week_start"))).alias("peak_week"),
+        F.max("new_cases").alias("peak_new_cases")).drop("_run")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.names import normalize_entity
 from tidewater.operators import entities, quality, sketches, timeseries
 from tidewater.operators.periods import to_periods, with_keys
-from tidewater.plans import layers
+from tidewater.plans import layers, reports
 from tidewater.plans.jobs import feed_lines, golden, golden_once, silver
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY
 from tidewater.session import checkpoint_dir
@@ -376,6 +376,21 @@ def name_equivalence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return alias_components(read_table(spark, data_dir, "name_aliases"))
 
 
+def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alias names whose entries disagree on the target, for analysts to settle."""
+    return entities.alias_conflicts(read_table(spark, data_dir, "name_aliases"))
+
+
+def map_rates_by_shape(spark: SparkSession, data_dir: str, year: str = "2024") -> DataFrame:
+    """Death rate of every base-map shape, places matched by normalised name."""
+    return reports.rates_by_shape(golden_once(spark, data_dir), read_table(spark, data_dir, "map_names"), A, year)
+
+
+def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks in which a place's new cases exceed its own mean."""
+    return timeseries.waves(weekly_rollup(spark, data_dir))
+
+
 # --- models -----------------------------------------------------------------
 
 def forecast_next_month_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +421,12 @@ def place_match_model(spark: SparkSession, data_dir: str, max_distance: float =
     who = _folded_names(_who(spark, data_dir), "Country")
     hist = _folded_names(_hist(spark, data_dir), "location")
     edges = alias_edges(read_table(spark, data_dir, "name_aliases"))
-    pairs = pair_features(similar_pairs(who, hist, "name", max_distance))
+    close = similar_pairs(who, hist, "name", max_distance).select("a", "b")
+    # every alias entry with one spelling in each feed is a candidate, however unlike the two are
+    known = edges.select(F.col("key").alias("a"), F.col("target").alias("b"))
+    known = known.unionByName(known.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    known = known.join(who.select(F.col("name").alias("a")), "a", "left_semi").join(hist.select(F.col("name").alias("b")), "b", "left_semi")
+    pairs = pair_features(close.unionByName(known.select("a", "b")).distinct().where("a <> b"))
 
     def canon(c):
         e = edges.select(F.col("key").alias(f"_k{c}"), F.col("target").alias(f"_t{c}"))
@@ -426,12 +446,15 @@ def place_match_model(spark: SparkSession, data_dir: str, max_distance: float =
 
 
 def fuzzy_name_clusters(spark: SparkSession, data_dir: str, max_distance: float = 0.5) -> DataFrame:
-    """Clusters of similar spellings among places found in only one feed,
-    each with a proposed canonical name (the member with most lines)."""
+    """Clusters of similar spellings that span both feeds, among places found in
+    only one, each with a proposed canonical name (the member with most lines).
+    Spellings that the alias table already links are left out."""
+    from tidewater.operators.aliases import alias_edges
     from tidewater.operators.models import spelling_clusters
     single = single_feed_places(spark, data_dir).select(
         F.col("country_norm").alias("name"), "only_in", "lines")
-    clusters = spelling_clusters(single.select("name"), "name", max_distance).where(F.col("group_size") >= 2)
+    known = alias_edges(read_table(spark, data_dir, "name_aliases"))
+    clusters = spelling_clusters(single, known, max_distance)
     j = clusters.join(single, "name")
     best = j.groupBy("group_name").agg(F.max(F.struct("lines", F.col("name"))).alias("_b"))
     return (j.join(best, "group_name")

@@ -155,6 +155,11 @@ def unmatched_map_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_entities(golden(spark, data_dir), read_table(spark, data_dir, "map_names"))
 
 
+def environment_dashboard(spark: SparkSession, env: str, root: str | None = None) -> DataFrame:
+    """What the dashboard draws, from one environment's stored golden table alone."""
+    return reports.widget_values(read_layer(spark, environment(spark, root, env), "golden", COVID.golden_table))
+
+
 def dashboard_datasets(spark: SparkSession, data_dir: str, root: str | None = None, env: str | None = None,
                        year: str = "2024", k: int = 10) -> DataFrame:
     """Refresh the seven dashboard datasets of one environment from its

@@ -8,10 +8,13 @@ Ties at the cut are broken by name ascending, NULL last.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.names import display_name
+from tidewater.functions.names import display_name, normalize_entity
 from tidewater.operators.periods import latest_value
 
 
@@ -80,6 +83,36 @@ def unmatched_entities(g: DataFrame, names: DataFrame, name_column: str = "name_
     return shown.join(known, "country", "left_anti")
 
 
+def rates_by_shape(g: DataFrame, shapes: DataFrame, aliases: Mapping[str, str], year: str = "2024") -> DataFrame:
+    """Every map shape with its place and the place's rate in the month that
+    :func:`deaths_snapshot` shows; NULL where golden has none."""
+    has_rate = F.col("deaths_per_million").isNotNull()
+    month = latest_value(g, "year_month", F.col("year_month").startswith(str(year)) & has_rate)
+    shown = g.withColumn("_rate", F.when(F.col("year_month") == month, F.col("deaths_per_million")))
+    places = shown.where(F.col("country_norm").isNotNull()).groupBy("country_norm").agg(F.max("_rate").alias("deaths_per_million"))
+    named = shapes.select("shape_id", "name_en", "iso_a3", normalize_entity("name_en", aliases).alias("_name"))
+    return named.join(places, F.col("_name") == F.col("country_norm"), "left").select(
+        "shape_id", "name_en", "iso_a3", "country_norm", "deaths_per_million")
+
+
+def widget_values(g: DataFrame, year: str = "2024", k: int = 10) -> DataFrame:
+    """``widget, country, year, value``: all that the seven dashboard widgets draw."""
+    def rows(widget: str, df: DataFrame, value: str, country: str | None = None, by_year: bool = False) -> DataFrame:
+        return df.select(F.lit(widget).alias("widget"), (F.col(country) if country else F.lit(None).cast("string")).alias("country"),
+                         (F.col("year") if by_year else F.lit(None).cast("string")).alias("year"), F.col(value).cast("double").alias("value"))
+
+    parts = [
+        rows("total_cases", total(g, "final_new_cases", "v"), "v"),
+        rows("total_deaths", total(g, "final_new_deaths", "v"), "v"),
+        rows("avg_case_fatality", mean(g, "case_fatality_rate", "v"), "v"),
+        rows("cumulative_by_year", yearly_peak(g, year), "max_cumulative_cases", "country_norm", by_year=True),
+        rows("top_cases", top_cases(g, k), "cases_per_million", "country_norm"),
+        rows("top_deaths", top_deaths(g, year, k), "deaths_per_million", "country"),
+        rows("deaths_map", deaths_by_country(g, year), "sum_deaths_per_million", "country"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dashboard_datasets(g: DataFrame, year: str = "2024", k: int = 10) -> dict[str, DataFrame]:
     """The seven dashboard datasets, by name."""
     return {

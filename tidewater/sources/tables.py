@@ -144,12 +144,16 @@ def _point(spark: SparkSession, env: Environment, layer: str, table: str, loc: s
     """Register the table at a version's folder."""
     name = env.name(layer, table)
     schema = spark.read.parquet(loc).schema
-    partitioned = any("=" in n for n in _fs_list(spark, loc))  # the catalog would keep the old partitions
+    partitioned = sorted({n.split("=")[0] for n in _fs_list(spark, loc) if "=" in n})
+    # the catalog would keep the partitions of the version before
     if not partitioned and spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{loc}'")
+        # partition values are load times, which Spark would take for text
+        columns = ", ".join(f"`{f.name}` {'timestamp' if f.name in partitioned else f.dataType.simpleString()}" for f in schema)
+        by = f"PARTITIONED BY ({', '.join(partitioned)})" if partitioned else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {by} LOCATION '{loc}'")
     if partitioned:
         spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)

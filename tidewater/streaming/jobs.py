@@ -187,10 +187,13 @@ def surge_alerts(day_totals: DataFrame, floor: int = 100, factor: float = 3.0, m
 def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=COVID.aliases,
                   trigger: dict | None = None) -> str:
     """Keep daily totals current and recompute the alerts of the places a
-    batch touched; late lines can raise or withdraw alerts."""
+    batch touched; late lines can raise or withdraw alerts.
+
+    ``who_surges_by_region`` counts them for each reporting region and day; a place that
+    reported under several regions counts whole in each."""
     keyed = (with_keys(arrivals(spark, folder, WHO_DAILY), WHO_DAILY, aliases, "day")
              .where(F.col(ENTITY).isNotNull() & F.col("day").isNotNull()))
-    agg = keyed.groupBy(ENTITY, "day").agg(F.sum("New_cases").alias("daily_new_cases"))
+    agg = keyed.groupBy(ENTITY, "day").agg(F.sum("New_cases").alias("daily_new_cases"), F.collect_set("WHO_region").alias("regions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -204,6 +207,10 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
         else:
             merged = current.join(places, ENTITY, "left_anti").unionByName(fresh)
         publish_version(merged, env, "golden", "who_surge_alerts", batch_id + 1)
+        alerts = read_versioned(spark, env, "golden", "who_surge_alerts").select(ENTITY, "day")
+        by_region = totals.join(alerts, [ENTITY, "day"], "left_semi").select("day", "daily_new_cases", F.explode_outer("regions").alias("region"))
+        publish_version(by_region.groupBy("region", "day").agg(F.count(F.lit(1)).alias("alerting_places"), F.sum("daily_new_cases").alias("new_cases")),
+                        env, "golden", "who_surges_by_region", batch_id + 1)
         batch.unpersist()
 
     run(agg.writeStream.outputMode("update")
