@@ -113,6 +113,16 @@ def test_exact_groups_even_when_hashes_collide(spark, content_hash):
     assert kept.columns == ["doc_id", "text", "keep_id", "lang"]
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_copies, simhash.drop_near_copies])
+def test_copies_are_dropped_by_row_whatever_their_ids(spark, drop):
+    river, stone, cloud, lamp = (" ".join(f"{word}{k}" for k in range(40)) for word in ("river", "stone", "cloud", "lamp"))
+    rows = [(1, river), (None, river), (None, stone), (2, river), (2, cloud), (3, lamp), (3, lamp), (None, "moss"), (None, "moss")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = drop(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, river), (None, stone), (2, cloud), (3, lamp), (None, "moss")], key=str)
+    assert kept.columns == ["doc_id", "text"]
+
+
 def _slow_fingerprint(text):
     words = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
     words = [word for word in re.split("[ \t-\r]+", words) if word]

@@ -19,6 +19,15 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Column that tells rows apart, whatever their ids.
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a unique number for each row, written once so that every later read sees the same numbers."""
+    return staged(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
 #: Ids that a broadcast may hold: about 64 MB in an executor.
 _BROADCAST_IDS = 2_000_000
 

@@ -11,16 +11,16 @@
    rows and candidates; a threshold of -1 leaves a group out.
 4. *Probe and verify.*  Each distinct fingerprint looks up every value of a group
    within its threshold; the join keeps pairs within ``r`` bits.  No true pair is lost.
-5. *Components* of those links give each document the smallest id it reaches.
+5. *Components* of those links, between fingerprints, give each document the smallest id it reaches.
 
 Copies share a fingerprint and are collapsed before the join.  A fingerprint has at
 most ``sum(C(64, i), i <= r)`` neighbours (2,081 for two bits), so links grow with the
 number of fingerprints, not with the square of a group.
 
 Defined results for odd input: null and blank texts have fingerprint zero, which links
-like any other; a text of fewer words than a shingle is one shingle; rows with a null id
-take part, and their component is the smallest non-null id (null if there is none); an
-empty table gives an empty result; other columns are ignored.
+like any other; a text of fewer words than a shingle is one shingle; rows that repeat an id are
+grouped each by its own text; rows with a null id take part, and their component is the smallest
+non-null id (null if there is none); an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import staged, with_ids
+from tidewater.llm.shared import ROW_KEY, staged, with_ids, with_row_keys
 from tidewater.operators.aliases import component_labels
 
 BITS = 64
@@ -56,17 +56,17 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fp`` (the fingerprint's bits as a signed long) for every row."""
+def fingerprints(docs: DataFrame, row_key: Column, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
+    """``row, doc_id, fp`` (the fingerprint's bits as a signed long) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
+            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(found, dtype=np.uint64).view(np.int64))], ["doc_id", "fp"])
+                [*batch.columns[:2], pa.array(np.array(found, dtype=np.uint64).view(np.int64))], ["row", "doc_id", "fp"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fp long")
+    rows = docs.select(row_key.alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    return rows.mapInArrow(run, "row long, doc_id long, fp long")
 
 
 def _bit_statistics(distinct: DataFrame) -> tuple[int, np.ndarray]:
@@ -168,18 +168,25 @@ def near_pairs(distinct: DataFrame, distance: int = 2) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id, fingerprint`` (16 hex digits), ``component_id`` for every row of ``docs``."""
-    marked = staged(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    pairs = near_pairs(distinct.where(F.col("id").isNotNull()), distance)
-    linked = component_labels(distinct.select(F.col("id").alias("name")), pairs)
-    labels = distinct.join(linked, distinct["id"] == linked["name"], "left").select(
-        F.col("fp").alias("fp2"), F.coalesce("group_name", "id").alias("component_id"))
-    return marked.join(labels, marked["fp"] == labels["fp2"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, F.monotonically_increasing_id(), id_col, text_col, shingle_words, distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, row_key: Column, id_col: str, text_col: str, shingle_words: int, distance: int) -> DataFrame:
+    """``row, doc_id, fp`` for every row, and as ``first`` the row of its component with the smallest id."""
+    marked = staged(fingerprints(docs, row_key, id_col, text_col, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    distinct = staged(marked.groupBy("fp").agg(first), "distinct-fingerprints")
+    # ids can repeat or be missing, so the links are between the fingerprints themselves
+    pairs = near_pairs(distinct.select("fp", F.col("fp").alias("id")), distance)
+    linked = component_labels(distinct.select(F.col("fp").alias("name")), pairs).withColumnRenamed("name", "fp")
+    firsts = distinct.join(linked, "fp").groupBy("group_name").agg(F.min("first").alias("first"))
+    return marked.join(linked.join(firsts, "group_name").select("fp", "first"), "fp")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, distance)
-    return with_ids(docs, id_col, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), keep=False)
+    """``docs`` with one row of each component: the one with the smallest id, of equal ids the first."""
+    rows = with_row_keys(docs)
+    grouped = _grouped(rows, F.col(ROW_KEY), id_col, text_col, shingle_words, distance)
+    return with_ids(rows, ROW_KEY, grouped.where(F.col("row") != F.col("first.row")).select("row"), keep=False).drop(ROW_KEY)
