@@ -265,3 +265,13 @@ def test_main_text_of_pages(spark):
     rows = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<body></body>"), (4, "u", "<p>é"), (4, "u", "<p>é")], "page_id long, url string, html string")
     assert sorted((row["page_id"], row["text"], row["n_chars"]) for row in html_text.extract_main_text(rows).collect()) == [
         (1, "", 0), (2, "", 0), (3, "", 0), (4, "é", 1), (4, "é", 1)]
+
+
+def test_density_chooses_the_text_with_and_without_article_elements():
+    story = [f"Paragraph {k} tells at some length what happened next in the town by the river." for k in range(6)]
+    paragraphs = lambda some: "".join(f"<p>{text}</p>" for text in some)
+    links = "<ul>" + "".join(f'<li><a href="/{k}">Another story number {k}</a></li>' for k in range(8)) + "</ul>"
+    parts = f"<article>{paragraphs(story[:3])}</article><article>{paragraphs(story[3:])}</article>"
+    for page in (parts, f"<main>{parts}{links}</main>", f"<main>{paragraphs(story)}{links}</main>", f"<div><div>{paragraphs(story)}</div>{links}</div>",
+                 f"<div>{story[0]}<div>{paragraphs(story[1:5])}</div>{story[5]}</div>{links}"):
+        assert html_text.main_text(f"<body>{page}</body>") == "\n".join(story)

@@ -5,8 +5,8 @@ adverts, notices, reader comments and the like, known by tag, role or class) are
 Each remaining element gets a density: its characters per tag, marked down by how much of them
 is link text compared with the whole body.  An element's score is the sum of its children's
 densities, so the element right above the paragraphs scores highest.  The lowest density on
-the path from there up to the body is the threshold that neighbouring elements must reach to belong to
-the text as well; an enclosing ``article`` or ``main`` element is taken whole.
+the path from there up to the body is the threshold that whatever lies beside the path, elements and bare
+text alike, must reach to belong to the text as well.  Lists of links inside the text are left out.
 
 Each page is parsed where it lies, from its whole HTML.
 
@@ -20,7 +20,9 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import deque
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,6 +64,9 @@ class Node:
         return [part for part in self.parts if isinstance(part, Node) and not part.outside]
 
 
+Part = Node | str | None
+
+
 def _is_outside(tag: str, attributes: str, parent: Node) -> bool:
     # an article's own header holds its headline
     if tag in _OUTSIDE or tag == "header" and not _within(parent, ("article", "main")):
@@ -125,51 +130,77 @@ def _measure(root: Node) -> list[Node]:
         order.append(node)
         stack += node.children()
     for node in reversed(order):
-        inner = node.children()
-        node.chars = sum(len(part.strip()) for part in node.parts if isinstance(part, str)) + sum(child.chars for child in inner)
-        node.tags = sum(child.tags + 1 for child in inner)
-        link = node.tag == "a"
-        node.link_chars = node.chars if link else sum(child.link_chars for child in inner)
-        node.link_tags = node.tags + 1 if link else sum(child.link_tags for child in inner)
-    whole = max(root.chars, 1)
+        _count(node)
     for node in reversed(order):
-        chars, links = node.chars, node.link_chars
-        base = math.log(chars * links / max(chars - links, 1) + root.link_chars * chars / whole + math.e)
-        weight = chars / max(links, 1) * (max(node.tags, 1) / max(node.link_tags, 1))
-        node.density = chars / max(node.tags, 1) * math.log(max(weight, 1)) / math.log(base) if chars and base > 1 else 0.0
+        node.density = _density(node, root)
         node.score = sum(child.density for child in node.children())
     return order
 
 
-def _main_nodes(root: Node) -> list[Node]:
-    """Elements that together hold the article, in page order."""
-    order = _measure(root)
-    best = max(order, key=lambda node: node.score)
+def _count(node: Node) -> None:
+    inner = node.children()
+    node.chars = sum(len(part.strip()) for part in node.parts if isinstance(part, str)) + sum(child.chars for child in inner)
+    node.tags = sum(child.tags + 1 for child in inner)
+    link = node.tag == "a"
+    node.link_chars = node.chars if link else sum(child.link_chars for child in inner)
+    node.link_tags = node.tags + 1 if link else sum(child.link_tags for child in inner)
+
+
+def _density(node: Node, root: Node) -> float:
+    chars, links = node.chars, node.link_chars
+    base = math.log(chars * links / max(chars - links, 1) + root.link_chars * chars / max(root.chars, 1) + math.e)
+    weight = chars / max(links, 1) * (max(node.tags, 1) / max(node.link_tags, 1))
+    return chars / max(node.tags, 1) * math.log(max(weight, 1)) / math.log(base) if chars and base > 1 else 0.0
+
+
+def _main_parts(root: Node) -> list[Part]:
+    """Elements and bare text that together hold the article, in page order; None ends a block."""
+    best = max(_measure(root), key=lambda node: node.score)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    named = [node for node in path if node.tag in ("article", "main")]
-    if named:
-        return [named[0]]
     threshold = min(node.density for node in path)
-    chosen = {id(best): best}
+    _leave_out_link_lists(best, threshold)
+    chosen: deque[Part] = deque([best])
     for child, parent in zip(path, path[1:]):
-        for node in parent.children():
-            if node is not child and (node.density >= threshold > 0 or node.tag in ("h1", "h2")):
-                chosen[id(node)] = node
-    return [node for node in order_of_page(root) if id(node) in chosen]
-
-
-def order_of_page(root: Node) -> Iterator[Node]:
-    stack = [root]
+        at = next(k for k, part in enumerate(parent.parts) if part is child)
+        chosen.extendleft(reversed(_dense_parts(parent.parts[:at], root, threshold)))
+        chosen.extend(_dense_parts(parent.parts[at + 1:], root, threshold))
+    return list(chosen)
+
+
+def _dense_parts(parts: list[Node | str], root: Node, threshold: float) -> list[Part]:
+    """Those of an element's parts that reach the threshold.  Text and the inline elements in it count as one."""
+    chosen: list[Part] = []
+    for block, run in groupby(parts, key=lambda part: isinstance(part, Node) and part.tag in _BLOCKS):
+        if block:
+            for node in run:
+                dense = not node.outside and (node.density >= threshold > 0 or node.tag in ("h1", "h2"))
+                if dense:
+                    _leave_out_link_lists(node, threshold)
+                chosen.append(node if dense else None)
+        else:
+            text = Node("span", None)
+            text.parts = list(run)
+            _count(text)
+            if _density(text, root) >= threshold > 0:
+                chosen += text.parts
+    return chosen
+
+
+def _leave_out_link_lists(top: Node, threshold: float) -> None:
+    """Mark blocks inside ``top`` that hold several links and little else."""
+    stack = top.children()
     while stack:
         node = stack.pop()
-        yield node
-        stack += reversed(node.children())
+        if node.tag in _BLOCKS and node.density < threshold and node.link_tags > 1 and node.link_chars * 2 > node.chars:
+            node.outside = True
+        else:
+            stack += node.children()
 
 
-def _blocks(nodes: list[Node]) -> list[str]:
-    """Text blocks of the elements, white space inside each made one space."""
+def _blocks(parts: list[Part]) -> list[str]:
+    """Text blocks of the parts, white space inside each made one space."""
     blocks, current = [], []
 
     def end_block() -> None:
@@ -178,7 +209,7 @@ def _blocks(nodes: list[Node]) -> list[str]:
             blocks.append(text)
         current.clear()
 
-    stack: list[Node | str | None] = [*reversed(nodes)]
+    stack: list[Part] = [*reversed(parts)]
     while stack:
         part = stack.pop()
         if part is None:
@@ -198,7 +229,7 @@ def _blocks(nodes: list[Node]) -> list[str]:
 
 def main_text(page: str) -> str:
     """The article's blocks, joined by line ends."""
-    return "\n".join(_blocks(_main_nodes(parse(page)))) if page else ""
+    return "\n".join(_blocks(_main_parts(parse(page)))) if page else ""
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
