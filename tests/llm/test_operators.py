@@ -275,3 +275,14 @@ def test_density_chooses_the_text_with_and_without_article_elements():
     for page in (parts, f"<main>{parts}{links}</main>", f"<main>{paragraphs(story)}{links}</main>", f"<div><div>{paragraphs(story)}</div>{links}</div>",
                  f"<div>{story[0]}<div>{paragraphs(story[1:5])}</div>{story[5]}</div>{links}"):
         assert html_text.main_text(f"<body>{page}</body>") == "\n".join(story)
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="content with-sidebar"', 'div class="has-comments"', "form"])
+@pytest.mark.parametrize("tag", ["article", "main", "section"])
+def test_wrappers_named_after_the_layout_keep_their_article(wrapper, tag):
+    story = [f"Paragraph {k} tells at some length what happened next in the town by the river." for k in range(4)]
+    text = "".join(f"<p>{part}</p>" for part in story)
+    extra = '<div class="sidebar"><p>Also read what we wrote last week.</p></div><div class="comments"><p>' + "I disagree with all of it. " * 40 + "</p></div>"
+    end = wrapper.split()[0]
+    for page in (f"<{wrapper}><{tag}>{text}</{tag}>{extra}</{end}>", f"<{tag}><{wrapper}>{text}{extra}</{end}></{tag}>"):
+        assert html_text.main_text(f'<body><div class="cookie-notice">We use cookies.</div>{page}</body>') == "\n".join(story)

@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree of elements.  Elements that never belong to an article (menus, forms,
-adverts, notices, reader comments and the like, known by tag, role or class) are taken out.
+adverts, notices, reader comments and the like, known by tag, role or class) are taken out.  Forms and
+names in a class can also belong to a wrapper around the article; one that holds most of it stays.
 Each remaining element gets a density: its characters per tag, marked down by how much of them
 is link text compared with the whole body.  An element's score is the sum of its children's
 densities, so the element right above the paragraphs scores highest.  The lowest density on
@@ -41,41 +42,75 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # Elements that never belong to an article's text.
 _OUTSIDE = frozenset(
-    "head script style noscript template nav footer aside form button select textarea input iframe object svg canvas dialog menu title".split())
+    "head script style noscript template nav footer aside button select textarea input iframe object svg canvas dialog menu title".split())
 _OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
 # Words in class and id that mark menus, notices, adverts, comments and the like.
 _OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscri\w+|signup|login|"
     r"nav|navbar|navigation|menu|breadcrumbs?|side-?bar|footer|header|masthead|comments?|disqus|respond|replies|related|recommend\w*|share|sharing|"
     r"social|widget|toolbar|pagination|pager|skip)(?=$|[\s_-])", re.I)
+# Names of what readers add below an article and of pointers to others, which can be longer than the article itself.
+_BELOW_NAMES = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies|related|recommend\w*)(?=$|[\s_-])", re.I)
 # An open element of the first kind ends where one of the second kind begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _STOPS = frozenset("ul ol dl table body html article section div main".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "outside", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "parts", "outside", "doubtful", "plain", "named", "chars", "tags", "link_chars", "link_tags", "density", "score")
 
-    def __init__(self, tag: str, parent: Node | None, outside: bool = False):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: Node | None, outside: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.outside, self.doubtful = tag, parent, outside, doubtful
         self.parts: list[Node | str] = []
 
     def children(self) -> list[Node]:
         return [part for part in self.parts if isinstance(part, Node) and not part.outside]
 
+    def possible_children(self) -> list[Node]:
+        return [part for part in self.parts if isinstance(part, Node) and (part.doubtful or not part.outside)]
+
 
 Part = Node | str | None
 
 
-def _is_outside(tag: str, attributes: str, parent: Node) -> bool:
+def _is_outside(tag: str, attributes: str, parent: Node) -> tuple[bool, bool]:
+    """Whether an element seems to lie outside the article, and whether it could still be a wrapper around it."""
     # an article's own header holds its headline
     if tag in _OUTSIDE or tag == "header" and not _within(parent, ("article", "main")):
-        return True
+        return True, False
     if tag in ("html", "body", "article", "main") or not attributes:
-        return False
+        return tag == "form", True
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
-    return ("hidden" in values or values.get("aria-hidden") == "true" or values.get("role", "").lower() in _OUTSIDE_ROLES
-            or bool(_OUTSIDE_NAMES.search(f"{values.get('class', '')} {values.get('id', '')}")))
+    names = f"{values.get('class', '')} {values.get('id', '')}"
+    if ("hidden" in values or values.get("aria-hidden") == "true" or values.get("role", "").lower() in _OUTSIDE_ROLES
+            or _BELOW_NAMES.search(names)):
+        return True, False
+    return tag == "form" or bool(_OUTSIDE_NAMES.search(names)), True
+
+
+def _keep_wrappers(root: Node) -> None:
+    """Take back in what seemed to lie outside but holds most of the article.
+
+    The article is the text in ``article`` and ``main`` elements, or all text if there is none; link text doesn't
+    count.  Inside such an element, a wrapper needs most of that element's text."""
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack += node.possible_children()
+    for node in reversed(order):
+        inner = node.possible_children()
+        node.plain = 0 if node.tag == "a" else sum(len(part.strip()) for part in node.parts if isinstance(part, str)) + sum(child.plain for child in inner)
+        node.named = node.plain if node.tag in ("article", "main") else sum(child.named for child in inner)
+    todo = [(root, root.named or root.plain, bool(root.named))]  # element, length of the article around it, whether only named text counts
+    while todo:
+        node, whole, only_named = todo.pop()
+        if node.tag in ("article", "main"):
+            whole, only_named = node.plain, False
+        if node.outside and (node.named if only_named else node.plain) * 2 > whole:
+            node.outside = False
+        if not node.outside:
+            todo += [(child, whole, only_named) for child in node.possible_children()]
 
 
 def _within(node: Node | None, tags: tuple[str, ...]) -> bool:
@@ -111,7 +146,7 @@ def parse(page: str) -> Node:
             at = node.parent if node.tag == "p" else at
         if at.tag in _ENDS and tag in _ENDS[at.tag] or at.tag == "head" and tag == "body":
             at = at.parent
-        node = Node(tag, at, _is_outside(tag, match[3], at))
+        node = Node(tag, at, *_is_outside(tag, match[3], at))
         at.parts.append(node)
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, position)
@@ -119,6 +154,7 @@ def parse(page: str) -> Node:
         elif tag not in _VOID and not match[3].endswith("/"):
             at = node
     at.parts.append(html.unescape(page[position:]))
+    _keep_wrappers(root)
     return root
 
 
