@@ -178,6 +178,17 @@ def test_items_inside_long_documents(spark):
     assert decontamination.contained_items(docs, wanted.limit(0)).count() == 0
 
 
+def test_no_short_item_is_missed():
+    pick = random.Random(12)
+    words = lambda n: ["".join(pick.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    items = [words(5 + k % 4) for k in range(400)]
+    index = decontamination.ItemIndex(5)
+    for k, item in enumerate(items):
+        index.add(k, " ".join(item))
+    for k, item in enumerate(items):
+        assert index.contained(" ".join([*words(pick.randrange(60)), *item, *words(60)]), 0.8) == [(k, 1.0)]
+
+
 def test_languages_of_plain_and_mixed_texts(spark):
     pick = random.Random(2)
     vocabulary = {"aa": ["kalo", "miru", "tesa", "kiro"], "bb": ["schtor", "wengen", "pfluch"], "cc": ["çette", "élanou", "queaux"]}

@@ -7,7 +7,10 @@ begin at every ``s``-th, so an item's copy lies whole in one window and covers a
 it.  An item is a candidate when one of 32 minima agrees with the window's; then the share of its
 word shingles that the document holds is counted exactly.
 
-An item that is contained to 0.8 and fills half its partition's length is missed with a chance of
+Items of up to four shingles have too few for minima to agree reliably.  Each of their shingles is looked
+up in the document instead, so none is missed.
+
+A longer item that is contained to 0.8 and fills half its partition's length is missed with a chance of
 0.1 %; for whole copies of usual length the chance is under one in a million.
 
 Documents are read where they lie, with no shuffle.  Items are sent to them in blocks of bounded
@@ -35,6 +38,8 @@ from pyspark.sql import functions as F
 
 HASHES = 32
 _SMALLEST = 8
+#: Items of up to so many shingles are looked up by each of them.
+_TINY = 4
 _FILTER = 1 << 20
 _MARKS_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _random = np.random.default_rng(11)
@@ -66,7 +71,7 @@ def block_minima(hashes: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Items by id with their distinct shingles, and their minima by partition."""
+    """Items by id with their distinct shingles, and their minima (tiny items: all shingles' hashes) by partition."""
 
     length: int
     shingles: dict[int, set[tuple[bytes, ...]]] = field(default_factory=dict)
@@ -79,29 +84,35 @@ class ItemIndex:
         if not len(hashes):
             return
         self.shingles[item] = self._distinct(words)
-        size = max(_SMALLEST, 1 << int(len(hashes) - 1).bit_length())
+        if len(hashes) <= _TINY:
+            size, values = _TINY, hashes
+        else:
+            size, values = max(_SMALLEST, 1 << int(len(hashes) - 1).bit_length()), block_minima(hashes, len(hashes))[:, 0]
         seen = self.filters.setdefault(size, np.zeros(_FILTER, dtype=bool))
-        for value in block_minima(hashes, len(hashes))[:, 0].tolist():
+        for value in values.tolist():
             self.minima[size].setdefault(value, set()).add(item)
             seen[value >> 20 & _FILTER - 1] = True
 
     def _distinct(self, words: list[bytes]) -> set[tuple[bytes, ...]]:
         return set(zip(*(words[k:] for k in range(self.length))))
 
+    def _sharing(self, size: int, values: np.ndarray) -> set[int]:
+        """Items of a partition that have one of these values."""
+        if size not in self.filters:
+            return set()
+        likely = values[self.filters[size][(values >> np.uint64(20)) & np.uint64(_FILTER - 1)]]
+        return set().union(*(self.minima[size].get(value, ()) for value in set(likely.tolist())))
+
     def contained(self, text: str, least: float) -> list[tuple[int, float]]:
         """Items of which the text holds at least this share, with the share."""
         words = words_of(text)
         hashes = shingle_hashes(words, self.length)
         if not len(hashes) or not self.filters:
             return []
-        candidates: set[int] = set()
+        candidates = self._sharing(_TINY, hashes)
         size, minima = _SMALLEST, block_minima(hashes, _SMALLEST)
         while size <= max(self.filters):
-            if size in self.filters:
-                windows = np.minimum(minima[:, :-1], minima[:, 1:]) if minima.shape[1] > 1 else minima
-                likely = windows[self.filters[size][(windows >> np.uint64(20)) & np.uint64(_FILTER - 1)]]
-                for value in set(likely.tolist()):
-                    candidates |= self.minima[size].get(value, set())
+            candidates |= self._sharing(size, np.minimum(minima[:, :-1], minima[:, 1:]) if minima.shape[1] > 1 else minima)
             size *= 2
             if minima.shape[1] % 2:
                 minima = np.concatenate([minima, minima[:, -1:]], axis=1)
