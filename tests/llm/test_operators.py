@@ -189,6 +189,15 @@ def test_no_short_item_is_missed():
         assert index.contained(" ".join([*words(pick.randrange(60)), *item, *words(60)]), 0.8) == [(k, 1.0)]
 
 
+def test_items_that_share_an_id_are_all_found():
+    rows = [(1, "where does the old river begin"), (1, "it begins under the grey stone"), (None, "one two three four five"), (None, "six seven eight nine ten")]
+    index = decontamination.ItemIndex(5)
+    for item_id, text in rows:
+        index.add(item_id, text)
+    for item_id, text in rows:
+        assert index.contained(f"They say: {text}, and so on.", 0.8) == [(item_id, 1.0)]
+
+
 def test_languages_of_plain_and_mixed_texts(spark):
     pick = random.Random(2)
     vocabulary = {"aa": ["kalo", "miru", "tesa", "kiro"], "bb": ["schtor", "wengen", "pfluch"], "cc": ["çette", "élanou", "queaux"]}

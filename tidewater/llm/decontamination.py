@@ -18,8 +18,9 @@ size, however many there are.
 
 Defined results for odd input: words are runs without ASCII white space or punctuation, lower-cased;
 items of fewer words than a shingle (null and empty ones too) match nothing, nor do such documents;
-rows that repeat an item's id and text give one match, and a document that repeats gives one for each
-row; empty tables give an empty result; other columns are ignored.
+rows that repeat an item's id and text give one match; texts that share an id (null too) are items of
+their own and give a match each; a document that repeats gives one for each row; empty tables give an
+empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -71,19 +72,20 @@ def block_minima(hashes: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Items by id with their distinct shingles, and their minima (tiny items: all shingles' hashes) by partition."""
+    """Items, numbered as they come, with their ids and distinct shingles, and their minima (tiny items: all shingles' hashes) by partition."""
 
     length: int
-    shingles: dict[int, set[tuple[bytes, ...]]] = field(default_factory=dict)
+    items: list[tuple[int | None, set[tuple[bytes, ...]]]] = field(default_factory=list)
     minima: dict[int, dict[int, set[int]]] = field(default_factory=lambda: defaultdict(dict))
     filters: dict[int, np.ndarray] = field(default_factory=dict)
 
-    def add(self, item: int, text: str) -> None:
+    def add(self, item_id: int | None, text: str) -> None:
         words = words_of(text)
         hashes = shingle_hashes(words, self.length)
         if not len(hashes):
             return
-        self.shingles[item] = self._distinct(words)
+        item = len(self.items)
+        self.items.append((item_id, self._distinct(words)))
         if len(hashes) <= _TINY:
             size, values = _TINY, hashes
         else:
@@ -103,8 +105,8 @@ class ItemIndex:
         likely = values[self.filters[size][(values >> np.uint64(20)) & np.uint64(_FILTER - 1)]]
         return set().union(*(self.minima[size].get(value, ()) for value in set(likely.tolist())))
 
-    def contained(self, text: str, least: float) -> list[tuple[int, float]]:
-        """Items of which the text holds at least this share, with the share."""
+    def contained(self, text: str, least: float) -> list[tuple[int | None, float]]:
+        """Ids of the items of which the text holds at least this share, with the share."""
         words = words_of(text)
         hashes = shingle_hashes(words, self.length)
         if not len(hashes) or not self.filters:
@@ -120,8 +122,8 @@ class ItemIndex:
         if not candidates:
             return []
         held = self._distinct(words)
-        shares = ((item, len(self.shingles[item] & held) / len(self.shingles[item])) for item in sorted(candidates))
-        return [(item, share) for item, share in shares if share >= least]
+        shares = ((item_id, len(shingles & held) / len(shingles)) for item_id, shingles in map(self.items.__getitem__, sorted(candidates)))
+        return [(item_id, share) for item_id, share in shares if share >= least]
 
 
 def item_indexes(items: DataFrame, item_id_col: str = "item_id", text_col: str = "text", shingle_words: int = 5,
