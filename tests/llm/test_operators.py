@@ -225,6 +225,18 @@ def test_pairs_of_terms_count_beyond_their_sum():
     assert model.margin(place("grub folk")) > 1 and max(model.margin(place("grub")), model.margin(place("folk")), model.margin(place(""))) < -1
 
 
+def test_a_pair_counts_when_each_word_is_evenly_spread():
+    pick = random.Random(6)
+    rows, labels = [], []
+    for k in range(1200):
+        told = [["grub"], ["folk"], ["grub", "folk"], []][k % 4]  # each word is in half of either label's rows
+        rows.append(toxicity.hashed_terms(" ".join(told + ["".join(pick.choice("abcdefgh") for _ in range(3)) for _ in range(20)])))
+        labels.append(int(k % 4 > 1))
+    model = toxicity.fit(rows, np.array(labels), epochs=40)
+    margin = lambda text: model.margin(np.flatnonzero(np.isin(model.terms, toxicity.hashed_terms(text))))
+    assert min(margin("grub folk"), margin("")) > 1 and max(margin("grub"), margin("folk")) < -1
+
+
 def test_toxicity_scores_and_filter(spark):
     pick = random.Random(7)
     texts = [" ".join([pick.choice(["river", "stone", "cloud", "lamp"]) for _ in range(30)] + (["Grubhead"] if k % 5 == 0 else [])) for k in range(200)] + [None, ""]

@@ -7,7 +7,9 @@ an insult with a mention of a group can count for more than both apart.
 
 Training fits in one process: it takes the labelled rows with the smallest hashes of their ids, up to
 ``max_training_rows``, as hashed terms, not texts.  Only terms that training rows use unevenly between
-the labels take part, so thousands of ordinary words in a long text don't drown a few telling ones.
+the labels take part, so thousands of ordinary words in a long text don't drown a few telling ones.  A term
+also takes part when its use is uneven only among the rows that hold some other term: alone it says nothing,
+but the pair does.
 Scoring reads every whole text where it lies, with no shuffle.
 
 Defined results for odd input: null and empty texts get the score of a text without telling
@@ -30,6 +32,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 20
 #: Lengths of the word beginnings that count as terms.
 _STEMS = (4, 5)
+#: A pair of terms can't be told from chance when fewer training rows hold it.
+_LEAST_ROWS = 8
 _WORDS = re.compile(r"[^\W\d_]{2,}").findall
 
 
@@ -63,17 +67,50 @@ class FactorizationMachine:
         return float(self.bias + self.weights[places].sum() + pairs.sum() / 2)
 
 
+def _unevenness(used: list[np.ndarray], totals: list[int], n_log_n: np.ndarray) -> np.ndarray:
+    """Likelihood-ratio statistic of each term's use in the rows of either label."""
+    cells = sum(n_log_n[seen] + n_log_n[total - seen] for seen, total in zip(used, totals))
+    both, rows = used[0] + used[1], sum(totals)
+    return 2 * (cells - n_log_n[both] - n_log_n[rows - both] - n_log_n[totals[0]] - n_log_n[totals[1]] + n_log_n[rows])
+
+
 def _telling_terms(rows: list[np.ndarray], labels: np.ndarray, most: int) -> np.ndarray:
-    """Buckets whose use differs clearly between the labels, by the likelihood-ratio statistic."""
-    used = [np.bincount(np.concatenate([np.empty(0, np.int32), *(r for r, y in zip(rows, labels) if y == label)]), minlength=BUCKETS) for label in (0, 1)]
-    totals = np.array([max((labels == label).sum(), 1) for label in (0, 1)], dtype=float)
-    share = (used[0] + used[1]) / totals.sum()
-    gain = np.zeros(BUCKETS)
-    for seen, total in zip(used, totals):
-        for count, expected in ((seen, total * share), (total - seen, total * (1 - share))):
-            gain += 2 * np.where(count > 0, count * np.log(np.maximum(count, 1e-9) / np.maximum(expected, 1e-9)), 0)
+    """Buckets whose use differs clearly between the labels, in all rows or in those that hold some other term."""
+    numbers = np.arange(len(rows) + 1)
+    n_log_n = numbers * np.log(np.maximum(numbers, 1))
+    sides = [[row for row, y in zip(rows, labels) if y == label] for label in (0, 1)]
+    used = [np.bincount(np.concatenate([np.empty(0, np.int32), *side]), minlength=BUCKETS) for side in sides]
+    gain = _unevenness(used, [len(side) for side in sides], n_log_n)
     chosen = np.argsort(-gain, kind="stable")[:most]
-    return np.sort(chosen[gain[chosen] > 12])  # a chance of about 1 in 2,000 each
+    alone = chosen[gain[chosen] > 12]  # a chance of about 1 in 2,000 each
+    return np.union1d(alone, _paired_terms(sides, used[0] + used[1], alone, n_log_n))
+
+
+def _paired_terms(sides: list[list[np.ndarray]], used: np.ndarray, alone: np.ndarray, n_log_n: np.ndarray) -> np.ndarray:
+    """Buckets that tell something only together with another one."""
+    terms = np.flatnonzero(used >= _LEAST_ROWS)
+    place = np.full(BUCKETS, -1, dtype=np.int32)
+    place[terms] = np.arange(len(terms))
+    sides = [[at[at >= 0] for at in (place[row] for row in side)] for side in sides]
+    holders = []  # for either label, the numbers of the rows that hold each term
+    for side in sides:
+        flat = np.concatenate([np.empty(0, np.int32), *side])
+        owners = np.repeat(np.arange(len(side)), [len(row) for row in side])[np.argsort(flat, kind="stable")]
+        holders.append(np.split(owners, np.cumsum(np.bincount(flat, minlength=len(terms)))[:-1]) if len(terms) else [])
+    known = np.isin(terms, alone)
+    found = np.zeros(len(terms), dtype=bool)
+    for term in range(len(terms)):
+        held = [rows[term] for rows in holders]
+        if not len(held[0]) or not len(held[1]):
+            continue
+        near = [np.bincount(np.concatenate([side[row] for row in rows]), minlength=len(terms)) for side, rows in zip(sides, held)]
+        # so high that chance brings about one pair in all
+        least = 2 * np.log(len(terms) * (known.sum() if known[term] else len(terms)))
+        often = np.flatnonzero((near[0] + near[1] >= _LEAST_ROWS) & ~known)
+        partners = often[_unevenness([seen[often] for seen in near], [len(rows) for rows in held], n_log_n) > least]
+        if len(partners):
+            found[partners] = found[term] = True
+    return terms[found]
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 12, most_terms: int = 8192,
