@@ -47,6 +47,16 @@ def test_restatements_list_new_and_changed_months_per_refresh(spark):
         ("2024-02", "added", "WHO", 5, None), ("2024-04", "changed", "WHO+HISTORICAL", 7, 5)]
 
 
+def test_a_month_logged_half_way_is_completed_later(spark):
+    env, hist = Environment(tempfile.mkdtemp(prefix="tw-root-"), "restated"), hist_lines(spark, [])
+    early = _delivery(spark, 2, _line(5, 5)).unionByName(_delivery(spark, 3, _line(2, 7)))
+    late = who_lines(spark, [_line(4, 11), _line(1, 1, "Chile")], "f3b.csv", dt.datetime(2024, 3, 28))
+    revisions.extend_log(spark, {"who_daily": early, "hist_series": hist}, env)
+    log = revisions.extend_log(spark, {"who_daily": early.unionByName(late), "hist_series": hist}, env)
+    assert _rows(log, "refresh_month", "country_norm", "change", "final_new_cases", "previous_new_cases") == [
+        ("2024-02", "PERU", "added", 5, None), ("2024-03", "CHILE", "added", 1, None), ("2024-03", "PERU", "changed", 11, 5)]
+
+
 def test_withdrawn_files_leave_all_layers(spark):
     env = Environment(tempfile.mkdtemp(prefix="tw-root-"), "withdrawn")
     who = _delivery(spark, 2, _line(5, 5)).unionByName(_delivery(spark, 3, _line(2, 7), _line(1, 1, "Chile")))

@@ -105,14 +105,21 @@ def restatements(lines: dict[str, DataFrame]) -> DataFrame:
         *[F.col("_before")[c].alias(c.replace("final_", "previous_")) for c in FINALS])
 
 
+def extend_log(spark: SparkSession, lines: dict[str, DataFrame], env: Environment) -> DataFrame:
+    """Bring an environment's restatement log up to date with all lines; returns the whole log.
+
+    The newest logged month may have been under way when it was logged, so it is logged anew."""
+    log, new = read_versioned(spark, env, "golden", "restatement_log"), restatements(lines)
+    newest = None if log is None else log.agg(F.max("refresh_month")).first()[0]
+    if newest is not None:
+        new = log.where(F.col("refresh_month") < newest).unionByName(new.where(F.col("refresh_month") >= newest))
+    replace_table(new, env, "golden", "restatement_log")
+    return read_layer(spark, env, "golden", "restatement_log")
+
+
 def golden_restatement_log(spark: SparkSession, data_dir: str, root: str | None = None, env: str | None = None) -> DataFrame:
     """Add the refreshes that an environment's log lacks; returns the whole log."""
-    e = environment(spark, root, env)
-    log, new = read_versioned(spark, e, "golden", "restatement_log"), restatements(feed_lines(spark, data_dir))
-    if log is not None:
-        new = log.unionByName(new.join(log.select("refresh_month").distinct(), "refresh_month", "left_anti"))
-    replace_table(new, e, "golden", "restatement_log")
-    return read_layer(spark, e, "golden", "restatement_log")
+    return extend_log(spark, feed_lines(spark, data_dir), environment(spark, root, env))
 
 
 # --- withdrawn deliveries ------------------------------------------------------
