@@ -278,6 +278,15 @@ def test_secret_candidates_and_forest(spark):
     assert secrets.judge(found, labelled.limit(0)).where("score is null and is_secret").count() == 80
 
 
+def test_announced_values_of_any_kind_are_candidates(spark):
+    # made-up credentials
+    texts = {'password = "Tr0ub4dor&3" # old': ["Tr0ub4dor&3"], "pwd: hunter, then": ["hunter"], "DB_PASSWD='a b c'": ["a b c"], '{"api_key": "x!y", "n": 3}': ["x!y"],
+             "at 12:30 a = 5": [], "token=0123456789abcdef0123 and 0123456789abcdef0123": ["0123456789abcdef0123"] * 2}
+    docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = secrets.candidates(docs).orderBy("doc_id", "number").collect()
+    assert [[row["candidate"] for row in found if row["doc_id"] == k] for k in range(len(texts))] == list(texts.values())
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <div class="cookie-notice">We use cookies on this site, accept them all now please.</div>
 <nav><ul><li><a href="/">Home</a><li><a href="/x">Other</a></ul></nav>

@@ -1,6 +1,7 @@
 """Secret scan: candidates by pattern, false positives removed by a random forest.
 
-Candidates are long runs of letters, digits and a few marks that hold a digit.  A random forest,
+Candidates are long runs of letters, digits and a few marks that hold a digit, and whatever a word such as
+"password" is set to with ``=`` or ``:``, of any length and with any characters.  A random forest,
 trained on labelled findings, looks at each one's length, how its characters change kind from one
 to the next, how much of it common words cover, the path or source it lies in and the words beside it.
 
@@ -20,15 +21,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Words beside a value that often announce a secret.
+ANNOUNCING = ("api", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token")
 #: A whole run of 16 or more characters with a digit.  The possessive quantifiers keep the scan linear.
-_CANDIDATE = r"(?<![A-Za-z0-9/+_\-])(?=[A-Za-z/+_\-]*+[0-9])[A-Za-z0-9/+_\-]{16,}+"
+_LONG_RUN = r"(?<![A-Za-z0-9/+_\-])(?=[A-Za-z/+_\-]*+[0-9])[A-Za-z0-9/+_\-]{16,}+"
+#: Where a value begins that an announcing word is set to.  The first, short look back rules out most places.
+_SET_TO = rf"(?<=[=:]\s{{0,4}}[\"']?)(?<=(?i:{'|'.join(ANNOUNCING)})[\w\-]{{0,20}}[\"']?\s{{0,4}}[=:]\s{{0,4}}[\"']?)"
+#: Such a value goes up to its closing quote, or without quotes up to white space.
+_CANDIDATE = rf"{_SET_TO}(?:(?<=\")[^\"\r\n]++|(?<=')[^'\r\n]++|(?<![\"'])[^\s\"'=:]\S*(?<![,;]))|{_LONG_RUN}"
 _WORD_BEFORE = r"([\p{L}_]+)([\s=:\"']+)$"
 _WORD_AFTER = r"^[\s\"',;.]+(\p{L}+)"
 #: Characters beside a candidate in which its neighbouring words are looked for.
 _BESIDE = 60
 
-#: Words beside a value that often announce a secret.
-ANNOUNCING = ("api", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token")
 #: Words that stand inside names, paths and other harmless long runs.
 COMMON_WORDS = ("about", "build", "com", "data", "example", "file", "from", "html", "http", "image", "index", "name", "page", "test", "that", "the",
                 "this", "user", "version", "with", "www")
