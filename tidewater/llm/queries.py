@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, exact_dedup, html_text, language, packing, range_coding, simhash, toxicity
-from tidewater.llm.shared import held_out
+from tidewater.llm import centroids, decontamination, exact_dedup, html_text, language, packing, quality_rules, range_coding, simhash, toxicity, whitening
+from tidewater.llm.shared import held_out, staged
 from tidewater.llm.tokens import tokenizer_file
 from tidewater.session import checkpoint_dir
 
@@ -74,3 +74,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether base rules and rules learned from all labelled documents keep it."""
+    statistics = staged(quality_rules.text_statistics(_table(spark, folder, "documents")), "text-statistics")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    return quality_rules.judge(statistics, quality_rules.learn(statistics.join(labels, "doc_id")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's eight leading whitened coordinates."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of eight clusters every embedding belongs to."""
+    return centroids.cluster(_table(spark, folder, "embeddings"))
