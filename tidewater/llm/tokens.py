@@ -6,14 +6,13 @@ import os
 import re
 import string
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-#: Texts of about so many bytes are looked up together, and so many words stay known.
-_GROUP_BYTES = 1 << 21
-_KNOWN_WORDS = 600_000
+#: Words whose ids stay known, at least; up to twice as many are held.
+_KNOWN_WORDS = 250_000
 
 #: Lower-case Latin letters that Unicode normalisation leaves as they are.
 _PLAIN = "a-z\xdf-\xf6\xf8-\xff"
@@ -26,6 +25,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Known(dict):
+    """Results of a function, made when first asked for.
+
+    When full, it starts anew but keeps what it held to look in, so results in frequent use are never made again."""
+
+    def __init__(self, make: Callable[[bytes], bytes], most: int = _KNOWN_WORDS):
+        super().__init__()
+        self._make, self._most, self._before = make, most, {}
+
+    def __missing__(self, key: bytes) -> bytes:
+        value = self._before.get(key)
+        if value is None:
+            value = self._make(key)
+        if len(self) >= self._most:
+            self._before = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class TextEncoder:
     """Encodes whole texts, asking the tokenizer's model once for each distinct word.
 
@@ -41,8 +60,9 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(f"<{self._code}")
-        self._known: dict[bytes, bytes] = {}
-        self._parts: dict[bytes, bytes] = {}
+        self._known = _Known(self._ids)
+        self._letters = _Known(self._letter_ids)
+        self._marks = _Known(lambda marks: self._whole(marks.decode()))
         split = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         letters = [chr(code) for code in range(256) if re.match(f"[{_PLAIN}]", chr(code))]
         self._as_bytes = str.maketrans({letter: split(letter)[0][0] for letter in letters if ord(letter) > 127})
@@ -57,46 +77,28 @@ class TextEncoder:
         return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _ids(self, word: bytes) -> bytes:
-        """Ids of text without white space; plain letters go straight to the model."""
-        letters = word.rstrip(_MARKS).lower()
-        ids = self._parts.get(letters)
-        if ids is None:
-            text = letters.decode()
-            if not letters.isalpha():  # not ASCII letters alone
-                text = text.lower()
-                if not _is_plain(text):
-                    return self._whole(word.decode())
-                text = text.translate(self._as_bytes)
-            ids = self._parts[letters] = self._packed([token.id for token in self._model.tokenize(text)])
-        if len(letters) < len(word):
-            marks = word[len(letters):]
-            if marks not in self._parts:
-                self._parts[marks] = self._whole(marks.decode())
-            ids += self._parts[marks]
-        return ids
+        """Ids of text without white space."""
+        letters = word.rstrip(_MARKS)
+        ids = self._letters[letters.lower()]
+        if not ids:  # not plain letters
+            return self._whole(word.decode())
+        return ids + self._marks[word[len(letters):]] if len(letters) < len(word) else ids
+
+    def _letter_ids(self, letters: bytes) -> bytes:
+        """Ids of plain letters, straight from the model; nothing for other text."""
+        text = letters.decode()
+        if not letters.isalpha():  # not ASCII letters alone
+            text = text.lower()
+            if not _is_plain(text):
+                return b""
+            text = text.translate(self._as_bytes)
+        return self._packed([token.id for token in self._model.tokenize(text)])
 
     def encode(self, texts: Iterable[bytes], end_id: int | None = None) -> Iterator[np.ndarray]:
         """Ids of each UTF-8 text in turn, with ``end_id`` appended."""
         end = b"" if end_id is None else np.array([end_id], dtype=self.dtype).tobytes()
-        group, size = [], 0
         for text in texts:
-            group.append(text.split())
-            size += len(text)
-            if size >= _GROUP_BYTES:
-                yield from self._encode_group(group, end)
-                group, size = [], 0
-        yield from self._encode_group(group, end)
-
-    def _encode_group(self, group: list[list[bytes]], end: bytes) -> Iterator[np.ndarray]:
-        known = self._known
-        if len(known) > _KNOWN_WORDS:
-            known.clear()
-            self._parts.clear()
-        for word in set().union(*group):
-            if word not in known:
-                known[word] = self._ids(word)
-        for words in group:
-            yield np.frombuffer(b"".join(map(known.__getitem__, words)) + end, dtype=self.dtype)
+            yield np.frombuffer(b"".join(map(self._known.__getitem__, text.split())) + end, dtype=self.dtype)
 
 
 @lru_cache(maxsize=1)
