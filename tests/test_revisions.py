@@ -5,8 +5,9 @@ import tempfile
 
 from tidewater.operators import entities, timeseries
 from tidewater.plans import layers, revisions
+from tidewater.plans.incremental import land_new_files, landed_files
 from tidewater.presets import WHO_DAILY
-from tidewater.sources.tables import Environment, read_layer
+from tidewater.sources.tables import Environment
 from tests.fixtures import hist_lines, who_lines
 
 
@@ -67,7 +68,9 @@ def test_withdrawn_files_leave_all_layers(spark):
     bronze = layers.read_bronze(spark, env, WHO_DAILY)
     assert bronze.count() == 1 and dict(bronze.dtypes)["_ingested_at"] == "timestamp"
     assert revisions.withdraw(spark, files, env).count() == 0
-    assert read_layer(spark, env, "bronze", "withdrawn_files").count() == 1
+    assert _rows(landed_files(spark, env, WHO_DAILY), "source_file", "withdrawn") == [("f2.csv", False), ("f3.csv", True)]
+    land_new_files(spark, who, WHO_DAILY, env)
+    assert layers.read_bronze(spark, env, WHO_DAILY).count() == 1  # a withdrawn file doesn't come back
 
 
 def test_alias_conflicts_need_two_targets(spark):

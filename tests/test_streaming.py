@@ -5,7 +5,7 @@ import tempfile
 from tidewater.operators.periods import to_periods
 from tidewater.plans import layers
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY
-from tidewater.sources.tables import Environment
+from tidewater.sources.tables import Environment, read_layer
 from tidewater.streaming import jobs as sj
 from tests.fixtures import approx_rows, hist_lines, who_lines
 
@@ -62,7 +62,7 @@ def test_stream_ingest_lands_each_line_once(spark):
     _drop(spark, src, who_lines(spark, source_file="b"), 1)
     sj.stream_ingest(spark, src, WHO_DAILY, env)
     sj.stream_ingest(spark, src, WHO_DAILY, env)
-    assert sj.landed(spark, env, WHO_DAILY).count() == 20
+    assert read_layer(spark, env, "bronze", WHO_DAILY.bronze_table).count() == 20
 
 
 def test_late_lines_withdraw_regional_surges(spark):

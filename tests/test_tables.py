@@ -10,7 +10,7 @@ from tidewater.plans import layers
 from tidewater.plans.incremental import land_new_files, upsert_files
 from tidewater.plans.table_jobs import who_current_rows
 from tidewater.presets import WHO_DAILY
-from tidewater.sources.tables import Environment, drop_environment, drop_table, latest_version, read_layer, read_versioned, replace_table
+from tidewater.sources.tables import Environment, drop_environment, drop_table, find_version, read_layer, read_versioned, replace_table, stored_versions
 from tests.fixtures import GOLDEN, approx_rows, hist_lines, who_lines
 
 
@@ -94,8 +94,10 @@ def test_upsert_order_and_replay_do_not_matter(spark):
     rows = who_current_rows(lines.unionByName(rev))
     e1 = Environment(tempfile.mkdtemp(prefix="tw-root-"), "t5")
     e2 = Environment(tempfile.mkdtemp(prefix="tw-root-"), "t6")
-    upsert_files(spark, rows, ["country_norm", "day"], e1, "silver", "cur", batch_files=1)
-    upsert_files(spark, rows, ["country_norm", "day"], e2, "silver", "cur", batch_files=0)
+    for n in (3, 1, 0, 2, 1):  # one delivery at a time, in another order, one of them twice
+        upsert_files(spark, rows.where(F.col("source_file") == f"raw/who_daily/f{n}.csv"), ["country_norm", "day"], e1, "silver", "cur")
+    for e in (e1, e2):
+        upsert_files(spark, rows, ["country_norm", "day"], e, "silver", "cur")
     a = read_versioned(spark, e1, "silver", "cur")
     b = read_versioned(spark, e2, "silver", "cur")
     assert _rows(a) == _rows(b)
@@ -116,9 +118,9 @@ def test_unfinished_versions_are_ignored_and_open_reads_survive(spark):
     env = Environment(tempfile.mkdtemp(prefix="tw-root-"), "t8")
     replace_table(spark.range(5), env, "silver", "numbers")
     before = read_layer(spark, env, "silver", "numbers")
-    # as if a later write had stopped half-way: a folder with no _SUCCESS file
-    os.makedirs(f"{env.location('silver', 'numbers')}/v000000000009-1")
-    spark.sql("DROP TABLE t8_silver.numbers")  # as a new session would find it
+    # as if a later write had stopped half-way: a folder without a list of parts
+    os.makedirs(f"{env.location('silver', 'numbers')}/v000000000009-1/data")
+    spark.sql("DROP VIEW t8_silver.numbers")  # as a new session would find it
     assert read_layer(spark, env, "silver", "numbers").count() == 5
     replace_table(read_layer(spark, env, "silver", "numbers").where("id < 2"), env, "silver", "numbers")
     assert read_layer(spark, env, "silver", "numbers").count() == 2
@@ -141,9 +143,10 @@ def test_drops_last_and_spare_other_environments(spark):
             replace_table(spark.range(3), env, "silver", table)
     drop_table(spark, a, "silver", "one")
     assert read_versioned(spark, a, "silver", "one") is None
-    folder = latest_version(spark, a, "silver", "two")
+    two = find_version(spark, a, "silver", "two")
     drop_environment(spark, a)
-    assert read_versioned(spark, a, "silver", "two") is None and os.path.isdir(folder)
+    assert read_versioned(spark, a, "silver", "two") is None and stored_versions(spark, a, "silver", "two") == []
+    assert not os.path.exists(f"{two.base}/{two.name}")  # this run wrote it
     assert read_layer(spark, b, "silver", "one").count() == 3
     replace_table(spark.range(4), a, "silver", "one")
     assert read_layer(spark, a, "silver", "one").count() == 4

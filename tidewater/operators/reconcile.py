@@ -60,6 +60,36 @@ def reconcile_frames(frames: Sequence[tuple[FeedSpec, DataFrame]],
     return grouped.select(*out, labels.alias(provenance))
 
 
+def partial_rows(lines: DataFrame, spec: FeedSpec, aliases: Mapping[str, str], keys: Sequence[str], group: str) -> DataFrame:
+    """Partial results of one feed's lines per place, month and ``group``.
+
+    Sums and maxima can be merged as they are; a mean is kept as its sum and count."""
+    keyed = with_keys(lines, spec, aliases, "month")
+    aggs = []
+    for m in spec.measures:
+        if m.how == "avg":
+            aggs += [F.sum(F.col(m.source).cast("double")).alias(f"{m.out}_sum"), F.count(m.source).alias(f"{m.out}_count")]
+        else:
+            aggs.append(measure_agg(m))
+    return keyed.groupBy(*keys, group).agg(*aggs).withColumn(_FEED, F.lit(spec.label))
+
+
+def merge_partials(rows: DataFrame, preset: Preset) -> DataFrame:
+    """Silver rows from the partial results of all feeds (see :func:`partial_rows`)."""
+    keys = preset.keys
+    split = F.when(F.col(keys[0]).isNull() | F.col(keys[1]).isNull(), F.col(_FEED))
+    aggs = []
+    for m in (m for spec in preset.feeds for m in spec.measures):
+        if m.how == "avg":
+            aggs.append(F.try_divide(F.sum(f"{m.out}_sum"), F.sum(f"{m.out}_count")).alias(m.out))
+        else:
+            aggs.append((F.sum if m.how == "sum" else F.max)(m.out).alias(m.out))
+    present = [F.max(F.col(_FEED) == spec.label).alias(f"_has_{i}") for i, spec in enumerate(preset.feeds)]
+    labels = F.concat_ws("+", *[F.when(F.col(f"_has_{i}"), F.lit(spec.label)) for i, spec in enumerate(preset.feeds)])
+    grouped = rows.groupBy(*keys, split.alias(_SPLIT)).agg(*aggs, *present)
+    return grouped.select(*keys, *[m.out for spec in preset.feeds for m in spec.measures], labels.alias(preset.provenance))
+
+
 def reconcile(feeds: Sequence[tuple[FeedSpec, DataFrame]], aliases: Mapping[str, str],
               keys: Sequence[str] = (ENTITY, MONTH), provenance: str = "data_sources") -> DataFrame:
     """Silver layer from raw feed lines: normalise, roll up, align, label."""

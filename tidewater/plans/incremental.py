@@ -1,111 +1,169 @@
-"""Incremental landing and upserts that survive being stopped.
-
-*Landing*: bronze tables are partitioned by load time.  The lines of new
-files (those that no bronze row names) are written with dynamic partition
-overwrite, which moves the run's one folder into place as a whole when the job
-commits.  After any stop a delivered file is therefore either complete or
-absent, and the next run lands what is missing.
-
-*Upserts*: a ledger table records which delivered files each merge took
-in.  A run merges pending files in arrival order, publishes the new state
-as a fresh version of the current table, then appends the files to the
-ledger; a stop between the two only makes the next run replay files, which
-the latest-wins merge absorbs.
+"""Loads and merges that take in only what is new, and survive being stopped.
+
+*Landing*: each load of a bronze table lies in a folder of its own and brings a list of its delivered
+files.  Both take effect together, so a file lands whole or not at all, and the next load sees which files are
+there without reading a line.  Withdrawn files stay on the list and are never landed again.
+
+*Layers*: the lines of each load are rolled up once, per place and month, and kept in a table of partial
+results.  Silver merges the partial results of the months that a load touched, and golden follows those months; the
+stored data of all other months stays as it is.
+
+*Current tables*: a merge reads and rewrites only the months that new files touch.  It lists the files merged, and
+replaying some of them changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.dates import month_key
+from tidewater.operators.reconcile import merge_partials, partial_rows, summarize
 from tidewater.operators.upsert import merge_latest
-from tidewater.plans.layers import INGESTED_AT, SOURCE_FILE, bronze_frame
-from tidewater.presets import FeedSpec
+from tidewater.presets import COVID, FeedSpec, Preset
 from tidewater.session import checkpoint_dir
-from tidewater.sources.tables import (
-    Environment,
-    attach_table,
-    ensure_layers,
-    latest_version,
-    publish_version,
-    read_versioned,
-    replace_table,
-    version_number,
-)
+from tidewater.sources.feeds import SOURCE_FILE, bronze_frame
+from tidewater.sources.tables import Environment, Version, find_version, follow, month_part, publish, read_layer
+
+#: Name of the load that a bronze line lies in, from the path of its file.
+_LOAD = r"/(v\d+-\d+)/data/"
+_LOAD_COLUMN = "_load"
+#: Loads of one month after which its partial results are written anew as one.
+_MOST_LOADS = 32
+
+
+def _without(rows: DataFrame, files: DataFrame | None, column: str) -> DataFrame:
+    """Rows that don't come from one of the files."""
+    if files is None:
+        return rows
+    return rows.join(files.select(F.col("source_file").alias("_file")), F.col(column).eqNullSafe(F.col("_file")), "left_anti")
+
+
+def file_list(rows: DataFrame, column: str = SOURCE_FILE) -> DataFrame:
+    """Ledger entries of the files behind some rows."""
+    return rows.groupBy(F.col(column).alias("source_file")).agg(F.count(F.lit(1)).alias("lines")).withColumn("withdrawn", F.lit(False))
+
 
+# --- bronze ----------------------------------------------------------------------
 
 def landed_files(spark: SparkSession, env: Environment, spec: FeedSpec) -> DataFrame | None:
-    """Distinct source files already in bronze (only that column is read)."""
-    if not attach_table(spark, env, "bronze", spec.bronze_table):
-        return None
-    name = env.name("bronze", spec.bronze_table)
-    spark.catalog.refreshTable(name)
-    return spark.table(name).select(F.col(SOURCE_FILE).alias("source_file")).distinct()
+    """``source_file, lines, withdrawn`` of every delivered file that a feed's bronze table has taken in."""
+    version = find_version(spark, env, "bronze", spec.bronze_table)
+    return None if version is None else version.files(spark)
 
 
 def land_new_files(spark: SparkSession, lines: DataFrame, spec: FeedSpec, env: Environment) -> str:
-    """Append the lines of every file not yet in bronze, all of them at once."""
-    ensure_layers(spark, env)
-    name = env.name("bronze", spec.bronze_table)
-    done = landed_files(spark, env, spec)
-    new = lines
-    if done is not None:
-        # Materialise the (small) landed-file list in the shared checkpoint
-        # folder so the write below does not read the table it writes.
-        checkpoint_dir(spark)
-        done = done.checkpoint(eager=True)
-        new = lines.join(done, "source_file", "left_anti")
-    if done is None:
-        return replace_table(bronze_frame(new, spec), env, "bronze", spec.bronze_table, (INGESTED_AT,))
-    # by path: only there does the writer's own overwrite mode count, whatever the session's is
-    folder = latest_version(spark, env, "bronze", spec.bronze_table) or env.location("bronze", spec.bronze_table)
-    (bronze_frame(new, spec).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(INGESTED_AT).parquet(folder))
-    spark.sql(f"MSCK REPAIR TABLE {name}")
-    spark.catalog.refreshTable(name)
-    return name
-
-
-def _ledger_name(table: str) -> str:
-    return f"{table}_files"
-
-
-def merged_files(spark: SparkSession, env: Environment, layer: str, table: str) -> DataFrame | None:
-    return read_versioned(spark, env, layer, _ledger_name(table))
-
-
-def upsert_files(spark: SparkSession, rows: DataFrame, keys: Sequence[str], env: Environment,
-                 layer: str, table: str, batch_files: int = 0) -> str:
-    """Merge the rows of every not-yet-merged file into a current table.
-
-    ``rows`` carries the table's columns plus ``source_file`` and
-    ``received_at``.  Files are merged in arrival order, ``batch_files`` at a
-    time (0: all pending files in one merge)."""
-    ledger = merged_files(spark, env, layer, table)
-    files = rows.groupBy("source_file").agg(F.max("received_at").alias("_arrived"))
-    if ledger is not None:
-        files = files.join(ledger.select("source_file"), "source_file", "left_anti")
-    # The pending-file list is one row per delivered file: orchestration
-    # metadata, not data, so the driver orders it.
-    pending = [r["source_file"] for r in files.orderBy("_arrived", "source_file").collect()]
-    if not pending:
+    """Append the lines of every file that bronze hasn't taken in, all of them at once."""
+    new = _without(lines, landed_files(spark, env, spec), "source_file")
+    return publish(bronze_frame(new, spec), env, "bronze", spec.bronze_table, replaces=(), files=file_list)
+
+
+def remove_files(spark: SparkSession, files: DataFrame, spec: FeedSpec, env: Environment) -> str:
+    """Take files (``source_file``) out of bronze for good; only loads that hold some of them are rewritten."""
+    version = find_version(spark, env, "bronze", spec.bronze_table)
+    checkpoint_dir(spark)
+    ledger = version.files(spark).join(F.broadcast(files.select("source_file", F.lit(True).alias("_gone")).distinct()), "source_file", "left")
+    ledger = ledger.select("source_file", "lines", (F.col("withdrawn") | F.coalesce("_gone", F.lit(False))).alias("withdrawn")).checkpoint()
+    gone = ledger.where("withdrawn").select("source_file")
+    held = version.rows(spark).select(F.regexp_extract("_metadata.file_path", _LOAD, 1).alias("load"), SOURCE_FILE)
+    loads = {r["load"] for r in held.join(gone, F.col(SOURCE_FILE).eqNullSafe(F.col("source_file")), "left_semi").select("load").distinct().collect()}
+    if not loads:
+        return env.name("bronze", spec.bronze_table)
+    return publish(_without(version.rows(spark, loads), gone, SOURCE_FILE), env, "bronze", spec.bronze_table, replaces=loads, files=ledger, new_ledger=True)
+
+
+# --- silver and golden --------------------------------------------------------------
+
+def _update_partials(spark: SparkSession, env: Environment, preset: Preset) -> Version:
+    """Roll up the loads that the table of partial results lacks, and remove those that bronze no longer has."""
+    name, keys = f"{preset.silver_table}_partials", preset.keys
+    bronze = {spec: find_version(spark, env, "bronze", spec.bronze_table) for spec in preset.feeds}
+    loads = {f"{spec.name}/{load}": folders for spec, version in bronze.items() if version for load, folders in version.parts.items()}
+    old = find_version(spark, env, "silver", name)
+    known = old.built_from if old else {}
+    gone = [load for load in known if load not in loads]
+    if old and not gone and len(known) == len(loads):
+        return old
+    new = []
+    for spec, version in bronze.items():
+        added = [] if version is None else [load for load in version.parts if f"{spec.name}/{load}" not in known]
+        lines = version.rows(spark, added) if version else spark.createDataFrame([], spec.lines_schema).withColumnRenamed("source_file", SOURCE_FILE)
+        load = F.concat(F.lit(f"{spec.name}/"), F.regexp_extract("_metadata.file_path", _LOAD, 1)) if added else F.lit("")
+        new.append(partial_rows(lines.withColumn(_LOAD_COLUMN, load), spec, preset.aliases, keys, _LOAD_COLUMN))
+    rows = new[0]
+    for frame in new[1:]:
+        rows = rows.unionByName(frame, allowMissingColumns=True)
+    rewritten = None
+    if len(gone) < len(known):  # otherwise every load is new
+        rewritten = {key for key, folders in old.parts.items() if len(folders) >= _MOST_LOADS}
+        if gone:
+            held = old.rows(spark).where(F.col(_LOAD_COLUMN).isin(gone)).select(month_part(F.col(keys[1])).alias("month")).distinct()
+            rewritten |= {r["month"] for r in held.collect()}
+        rows = rows.unionByName(old.rows(spark, rewritten).where(~F.col(_LOAD_COLUMN).isin(gone)))
+    publish(rows, env, "silver", name, month_part(F.col(keys[1])), rewritten, built_from=loads)
+    return find_version(spark, env, "silver", name)
+
+
+def update_silver(spark: SparkSession, env: Environment, preset: Preset = COVID) -> str:
+    """Bring silver up to date with bronze, month by month; returns its name."""
+    partials = _update_partials(spark, env, preset)
+    return follow(spark, env, "silver", preset.silver_table, partials, lambda rows: merge_partials(rows, preset), month_part(F.col(preset.keys[1])))
+
+
+def update_golden(spark: SparkSession, env: Environment, preset: Preset = COVID) -> str:
+    """Bring golden up to date with silver, month by month; returns its name."""
+    silver = find_version(spark, env, "silver", preset.silver_table)
+    if silver is None:
+        raise LookupError(f"table {env.name('silver', preset.silver_table)} does not exist")
+    return follow(spark, env, "golden", preset.golden_table, silver, lambda rows: summarize(rows, preset), month_part(F.col(preset.keys[1])))
+
+
+def take_in(spark: SparkSession, lines: dict[str, DataFrame], env: Environment, preset: Preset = COVID) -> None:
+    """Land the new files among each feed's lines, then update the months that they touch in silver and golden."""
+    for spec in preset.feeds:
+        if spec.name in lines:
+            land_new_files(spark, lines[spec.name], spec, env)
+    update_silver(spark, env, preset)
+    update_golden(spark, env, preset)
+
+
+def known_loads(spark: SparkSession, env: Environment, preset: Preset = COVID) -> set[str]:
+    """Names of the loads that silver and golden reflect."""
+    partials = find_version(spark, env, "silver", f"{preset.silver_table}_partials")
+    return set(partials.built_from) if partials else set()
+
+
+def mark_touched(spark: SparkSession, env: Environment, before: set[str], preset: Preset = COVID) -> DataFrame:
+    """Golden rows with ``touched``: whether a line behind them came in a load that isn't among ``before``."""
+    partials = find_version(spark, env, "silver", f"{preset.silver_table}_partials")
+    place, month = (F.col(k) for k in preset.keys)
+    new = partials.rows(spark).where(F.col(_LOAD_COLUMN).isin(sorted(set(partials.built_from) - before)))
+    # a row without a place or month belongs to one feed, which its provenance names
+    new = new.select(place.alias("_place"), month.alias("_month"), F.when(place.isNull() | month.isNull(), F.col("_feed")).alias("_only")).distinct()
+    same = [place.eqNullSafe(F.col("_place")), month.eqNullSafe(F.col("_month")), F.coalesce("_only", preset.provenance) == F.col(preset.provenance)]
+    golden = read_layer(spark, env, "golden", preset.golden_table)
+    return golden.join(new.withColumn("touched", F.lit(True)), same, "left").select(*golden.columns, F.coalesce("touched", F.lit(False)).alias("touched"))
+
+
+# --- current tables ------------------------------------------------------------------
+
+def months_of(rows: DataFrame, part: Column) -> set[str]:
+    """Parts that some rows belong to: one value for each calendar month at most."""
+    return {r["month"] for r in rows.select(part.alias("month")).distinct().collect()}
+
+
+def upsert_files(spark: SparkSession, rows: DataFrame, keys: Sequence[str], env: Environment, layer: str, table: str) -> str:
+    """Merge the rows of every not-yet-merged file into a current table, the latest arrival winning.
+
+    ``rows`` carries the table's columns, with a day as last key, plus ``source_file`` and ``received_at``."""
+    checkpoint_dir(spark)
+    old = find_version(spark, env, layer, table)
+    pending = _without(rows, old.files(spark) if old else None, "source_file").select(*rows.columns).checkpoint()
+    if old and pending.isEmpty():
         return env.name(layer, table)
-    size = batch_files or len(pending)
-    for start in range(0, len(pending), size):
-        chunk = pending[start:start + size]
-        batch = rows.where(F.col("source_file").isin(chunk))
-        current = read_versioned(spark, env, layer, table)
-        version = _next_version(spark, env, layer, table)
-        publish_version(merge_latest(current, batch, keys), env, layer, table, version)
-        done = spark.createDataFrame([(f,) for f in chunk], "source_file string")
-        old = merged_files(spark, env, layer, table)
-        if old is not None:
-            done = old.select("source_file").unionByName(done).distinct()
-        publish_version(done, env, layer, _ledger_name(table), version)
-    return env.name(layer, table)
-
-
-def _next_version(spark: SparkSession, env: Environment, layer: str, table: str) -> int:
-    return version_number(latest_version(spark, env, layer, table)) + 1
+    part = month_part(month_key(keys[-1]))
+    touched = months_of(pending, part)
+    merged = merge_latest(old.rows(spark, touched) if old else None, pending, keys)
+    return publish(merged, env, layer, table, part, touched if old else None, file_list(pending, "source_file"))

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import layers, reports
+from tidewater.plans.incremental import known_loads, mark_touched, take_in, update_golden, update_silver
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, Preset
 from tidewater.session import checkpoint_dir
 from tidewater.sources.feeds import read_delivered_csv, read_lines, read_table
-from tidewater.sources.tables import Environment, read_layer, replace_table, warehouse_root
+from tidewater.sources.tables import Environment, read_layer, read_versioned, replace_table, warehouse_root
 
 
 def environment(spark: SparkSession, root: str | None = None, env: str | None = None) -> Environment:
@@ -79,7 +80,7 @@ def build_covid_unified(spark: SparkSession, data_dir: str, root: str | None = N
     e = environment(spark, root, env)
     for spec in COVID.feeds:
         layers.ingest(read_lines(spark, data_dir, spec), spec, e)
-    layers.build_unified(spark, e)
+    update_silver(spark, e)
     return read_layer(spark, e, "silver", COVID.silver_table)
 
 
@@ -89,19 +90,29 @@ def build_covid_summary(spark: SparkSession, data_dir: str, root: str | None = N
     e = environment(spark, root, env)
     for spec in COVID.feeds:
         layers.ingest(read_lines(spark, data_dir, spec), spec, e)
-    layers.build_unified(spark, e)
-    layers.build_summary(spark, e)
+    update_silver(spark, e)
+    update_golden(spark, e)
     return read_layer(spark, e, "golden", COVID.golden_table)
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, root: str | None = None,
-                       env: str | None = None) -> DataFrame:
+                       env: str = "dev") -> DataFrame:
     """Rebuild all four tables of one environment; returns the golden rows."""
     e = environment(spark, root, env)
     layers.refresh(spark, feed_lines(spark, data_dir), e)
     return read_layer(spark, e, "golden", COVID.golden_table)
 
 
+def refresh_new_files(spark: SparkSession, data_dir: str, root: str | None = None, env: str = "dev") -> DataFrame:
+    """Bring one environment's four tables up to date with files that it hasn't taken in yet.
+
+    Only months that these files touch are rewritten.  Returns the golden rows and whether the run ``touched`` them."""
+    e = environment(spark, root, env)
+    before = known_loads(spark, e)
+    take_in(spark, feed_lines(spark, data_dir), e)
+    return mark_touched(spark, e, before)
+
+
 def refresh_from_csv(spark: SparkSession, folder: str, root: str | None = None,
                      env: str | None = None) -> DataFrame:
     """Rebuild all four tables of one environment from the senders' CSV files,
@@ -160,6 +171,19 @@ def environment_dashboard(spark: SparkSession, env: str, root: str | None = None
     return reports.widget_values(read_layer(spark, environment(spark, root, env), "golden", COVID.golden_table))
 
 
+def dashboard_history(spark: SparkSession, versions: dict[int, str], env: str, root: str | None = None) -> DataFrame:
+    """What the dashboard drew at earlier refreshes, read from the golden versions stored then.
+
+    ``versions`` gives the version's name for each year (see :func:`tidewater.sources.tables.stored_versions`)."""
+    e = environment(spark, root, env)
+    out = None
+    for year, name in versions.items():
+        drawn = reports.widget_values(read_versioned(spark, e, "golden", COVID.golden_table, name))
+        drawn = drawn.select(F.lit(year).cast("int").alias("refresh_year"), "*")
+        out = drawn if out is None else out.unionByName(drawn)
+    return out
+
+
 def dashboard_datasets(spark: SparkSession, data_dir: str, root: str | None = None, env: str | None = None,
                        year: str = "2024", k: int = 10) -> DataFrame:
     """Refresh the seven dashboard datasets of one environment from its

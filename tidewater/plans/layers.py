@@ -1,11 +1,8 @@
 """Bronze, silver and golden builds.
 
-Each stage reads the tables the previous stage wrote and replaces its own
-table whole, so a rerun, or a run after a failure at any stage, converges on
-the same tables.  Bronze is partitioned by load time: each run's lines lie in one
-folder that appears as a whole (see
-:func:`tidewater.plans.incremental.land_new_files`), and the number of files
-follows the amount of data, not the number of deliveries.
+A refresh replaces each table whole, so a rerun, or a run after a failure at any stage,
+leaves the same tables.  Silver and golden are built month by month from what their source's months hold
+(see :mod:`tidewater.plans.incremental`), so later loads only redo the months that they touch.
 """
 
 from __future__ import annotations
@@ -13,14 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators.reconcile import reconcile, summarize
+from tidewater.plans.incremental import file_list, update_golden, update_silver
 from tidewater.presets import COVID, FeedSpec, Preset
-from tidewater.sources.tables import Environment, ensure_layers, read_layer, replace_table
-
-INGESTED_AT = "_ingested_at"
-SOURCE_FILE = "_source_file"
+from tidewater.sources.feeds import INGESTED_AT, SOURCE_FILE, bronze_frame
+from tidewater.sources.tables import Environment, ensure_layers, publish, read_layer
 
 
 class StageFailed(RuntimeError):
@@ -32,18 +27,9 @@ class StageFailed(RuntimeError):
         self.cause = cause
 
 
-def bronze_frame(lines: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Delivered lines as bronze rows: feed columns unchanged, then the load
-    time (one value per run) and the source file."""
-    return lines.select(*[F.col(c) for c in spec.column_names],
-                        F.current_timestamp().alias(INGESTED_AT),
-                        F.col(spec.lineage[0]).alias(SOURCE_FILE))
-
-
 def ingest(lines: DataFrame, spec: FeedSpec, env: Environment) -> str:
     """Replace a feed's bronze table with every delivered line; returns its name."""
-    return replace_table(bronze_frame(lines, spec), env, "bronze", spec.bronze_table,
-                         partition_by=(INGESTED_AT,))
+    return publish(bronze_frame(lines, spec), env, "bronze", spec.bronze_table, files=file_list)
 
 
 def read_bronze(spark: SparkSession, env: Environment, spec: FeedSpec) -> DataFrame:
@@ -62,18 +48,6 @@ def golden(lines: Mapping[str, DataFrame], preset: Preset = COVID) -> DataFrame:
     return summarize(unified(lines, preset), preset)
 
 
-def build_unified(spark: SparkSession, env: Environment, preset: Preset = COVID) -> str:
-    """Replace the silver table from the two bronze tables; returns its name."""
-    bronze = {spec.name: read_layer(spark, env, "bronze", spec.bronze_table) for spec in preset.feeds}
-    return replace_table(unified(bronze, preset), env, "silver", preset.silver_table)
-
-
-def build_summary(spark: SparkSession, env: Environment, preset: Preset = COVID) -> str:
-    """Replace the golden table from the silver table; returns its name."""
-    silver = read_layer(spark, env, "silver", preset.silver_table)
-    return replace_table(summarize(silver, preset), env, "golden", preset.golden_table)
-
-
 def refresh(spark: SparkSession, deliveries: Mapping[str, DataFrame], env: Environment,
             preset: Preset = COVID) -> list[str]:
     """Rebuild both bronze tables, silver and golden; returns the four table
@@ -83,8 +57,8 @@ def refresh(spark: SparkSession, deliveries: Mapping[str, DataFrame], env: Envir
     written = []
     stages = [(f"bronze.{spec.bronze_table}",
                (lambda s=spec: ingest(deliveries[s.name], s, env))) for spec in preset.feeds]
-    stages += [(f"silver.{preset.silver_table}", lambda: build_unified(spark, env, preset)),
-               (f"golden.{preset.golden_table}", lambda: build_summary(spark, env, preset))]
+    stages += [(f"silver.{preset.silver_table}", lambda: update_silver(spark, env, preset)),
+               (f"golden.{preset.golden_table}", lambda: update_golden(spark, env, preset))]
     for stage, run in stages:
         try:
             written.append(run())

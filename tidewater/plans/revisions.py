@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import month_key
 from tidewater.operators.periods import ENTITY, MONTH, with_keys
 from tidewater.operators.reconcile import feed_frame, reconcile_frames, summarize
-from tidewater.plans import layers
+from tidewater.plans.incremental import remove_files, update_golden, update_silver
 from tidewater.plans.jobs import environment, feed_lines
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec
-from tidewater.session import checkpoint_dir
 from tidewater.sources.feeds import read_lines
 from tidewater.sources.tables import Environment, read_layer, read_versioned, replace_table
 
@@ -139,19 +138,13 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def withdraw(spark: SparkSession, files: DataFrame, env: Environment) -> DataFrame:
-    """Take deliveries (``feed, source_file``) out of an environment's tables.
+    """Take deliveries (``feed, source_file``) out of an environment's tables for good.
 
-    Silver and golden are rebuilt from the lines that stay, and the files are noted in
-    ``withdrawn_files``.  Returns the golden place-months that changed."""
-    checkpoint_dir(spark)
-    files = files.select("feed", "source_file").distinct().checkpoint(eager=True)
-    before = read_layer(spark, env, "golden", COVID.golden_table).checkpoint(eager=True)
+    Bronze keeps them on its list of files, so later loads leave them out; silver and golden follow in the months
+    concerned.  Returns the golden place-months that changed."""
+    before = read_layer(spark, env, "golden", COVID.golden_table)
     for spec in COVID.feeds:
-        gone = files.where(F.col("feed") == spec.name).select(F.col("source_file").alias(layers.SOURCE_FILE))
-        left = layers.read_bronze(spark, env, spec).join(gone, layers.SOURCE_FILE, "left_anti")
-        replace_table(left, env, "bronze", spec.bronze_table, (layers.INGESTED_AT,))
-    layers.build_unified(spark, env)
-    layers.build_summary(spark, env)
-    noted = read_versioned(spark, env, "bronze", "withdrawn_files")
-    replace_table(files if noted is None else noted.unionByName(files).distinct(), env, "bronze", "withdrawn_files")
+        remove_files(spark, files.where(F.col("feed") == spec.name), spec, env)
+    update_silver(spark, env)
+    update_golden(spark, env)
     return changes(before, read_layer(spark, env, "golden", COVID.golden_table))

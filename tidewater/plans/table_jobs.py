@@ -87,23 +87,21 @@ def hist_current_rows(lines: DataFrame) -> DataFrame:
     return keyed.where(F.col("country_norm").isNotNull())
 
 
-def current_who_by_day(spark: SparkSession, data_dir: str, root: str | None = None,
-                       env: str | None = None, batch_files: int = 16) -> DataFrame:
+def current_who_by_day(spark: SparkSession, data_dir: str, root: str | None = None, env: str | None = None) -> DataFrame:
     """Merge every not-yet-merged primary-feed delivery into the current
-    place-day table, in arrival order; returns the current table."""
+    place-day table, the latest arrival winning; returns the current table."""
     e = environment(spark, root, env)
     upsert_files(spark, who_current_rows(read_lines(spark, data_dir, WHO_DAILY)),
-                 ["country_norm", "day"], e, "silver", CURRENT_WHO, batch_files)
+                 ["country_norm", "day"], e, "silver", CURRENT_WHO)
     return read_versioned(spark, e, "silver", CURRENT_WHO)
 
 
-def upsert_hist_current(spark: SparkSession, data_dir: str, root: str | None = None,
-                        env: str | None = None, batch_files: int = 8) -> DataFrame:
+def upsert_hist_current(spark: SparkSession, data_dir: str, root: str | None = None, env: str | None = None) -> DataFrame:
     """Merge every not-yet-merged secondary-feed delivery into the current
     place-date table, recording merged files; returns the current table."""
     e = environment(spark, root, env)
     upsert_files(spark, hist_current_rows(read_lines(spark, data_dir, HIST_SERIES)),
-                 ["country_norm", "date"], e, "silver", CURRENT_HIST, batch_files)
+                 ["country_norm", "date"], e, "silver", CURRENT_HIST)
     return read_versioned(spark, e, "silver", CURRENT_HIST)
 
 

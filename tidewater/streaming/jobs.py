@@ -2,17 +2,16 @@
 layer-refresh jobs.
 
 Deliveries arrive as Parquet files in a landing folder (any nesting), each
-holding a feed's lines with ``source_file`` and ``received_at``.  Every job
-reads the folder with Structured Streaming, checkpoints its progress next to
-the tables it maintains, and writes exactly once:
+holding a feed's lines with ``source_file`` and ``received_at``; all lines of a delivered file arrive
+together.  Every job reads the folder with Structured Streaming, notes its progress next to
+the tables it maintains, and has the same effect when a batch is replayed after a stop:
 
-* landing appends through the file sink, whose commit log makes each
-  micro-batch visible whole or not at all;
+* landing and layer jobs take each batch in as a batch load does, so both kinds of load fill the same tables, and
+  files that are there already, or were withdrawn, are passed over;
 * stateful jobs aggregate in Spark's state store (keyed by place and day or
   month, so state grows with the calendar, never with the line count; no
-  watermark, because late lines must still count) and merge each batch's
-  changed keys into a versioned table numbered by batch id, so a replayed
-  batch rewrites the same version.
+  watermark, because late lines must still count) and put each batch's
+  changed rows in place of the old ones, rewriting only their months.
 
 ``run`` drives a query with ``availableNow`` (process what has arrived, then
 stop); pass another trigger to keep it running.
@@ -26,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import quality
+from tidewater.functions.dates import month_key
 from tidewater.operators.periods import ENTITY, MONTH, measure_agg, with_keys
-from tidewater.operators.reconcile import feed_frame, summarize
 from tidewater.operators.timeseries import trailing_mean
-from tidewater.plans.layers import bronze_frame
-from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, FeedSpec, Preset
-from tidewater.sources.tables import Environment, ensure_layers, publish_version, read_versioned
+from tidewater.plans.incremental import land_new_files, months_of, take_in
+from tidewater.presets import COVID, WHO_DAILY, FeedSpec, Preset
+from tidewater.sources.tables import Environment, find_version, month_part, publish, read_layer, read_versioned, replace_table, stream_progress
 
 LINES_PER_TRIGGER = 16
 
@@ -44,10 +43,6 @@ def arrivals(spark: SparkSession, folder: str, spec: FeedSpec, files_per_trigger
             .parquet(folder))
 
 
-def progress(env: Environment, job: str) -> str:
-    return env.folder("streams", job)
-
-
 def run(writer, trigger: dict | None = None):
     """Start a configured stream writer and wait while it processes input."""
     q = writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -57,36 +52,25 @@ def run(writer, trigger: dict | None = None):
     return q
 
 
-def _key_match(keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}"))
-    return cond
-
+def merge_changed(env: Environment, layer: str, table: str, changed: DataFrame, keys: Sequence[str], month: Column) -> None:
+    """Put ``changed`` rows in place of those with the same keys (NULL equal to NULL); only their months are rewritten."""
+    spark, part = changed.sparkSession, month_part(month)
+    old = find_version(spark, env, layer, table)
+    if old is None:
+        publish(changed, env, layer, table, part)
+        return
+    touched = months_of(changed, part)
+    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+    kept = old.rows(spark, touched).alias("old").join(changed.alias("new"), same, "left_anti")
+    publish(kept.select(*changed.columns).unionByName(changed), env, layer, table, part, touched)
 
-def merge_changed(env: Environment, layer: str, table: str, changed: DataFrame, keys: Sequence[str],
-                  version: int, within: Column | None = None) -> None:
-    """Replace the rows of ``changed`` keys (NULL equal to NULL) in a
-    versioned table and publish the result as ``version``.  ``within``, over
-    ``old`` and ``new`` rows of one key, narrows which rows are the same.
 
-    It builds on the newest complete version below, so a batch that is replayed
-    after a stop neither reads its own earlier attempt nor counts lines twice."""
-    current = read_versioned(changed.sparkSession, env, layer, table, below=version)
-    if current is None:
-        merged = changed
-    else:
-        same = _key_match(keys) if within is None else _key_match(keys) & within
-        kept = current.alias("old").join(changed.alias("new"), same, "left_anti")
-        merged = kept.select(*changed.columns).unionByName(changed)
-    publish_version(merged, env, layer, table, version)
-
-
-def _merge_batches(env: Environment, layer: str, table: str, keys: Sequence[str],
+def _merge_batches(env: Environment, layer: str, table: str, keys: Sequence[str], month: Column,
                    shape: Callable[[DataFrame], DataFrame] | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = shape(batch) if shape else batch
-        merge_changed(env, layer, table, rows, keys, batch_id + 1)
+        rows = (shape(batch) if shape else batch).persist()
+        merge_changed(env, layer, table, rows, keys, month)
+        rows.unpersist()
     return handle
 
 
@@ -94,22 +78,13 @@ def _merge_batches(env: Environment, layer: str, table: str, keys: Sequence[str]
 
 def stream_ingest(spark: SparkSession, folder: str, spec: FeedSpec, env: Environment,
                   trigger: dict | None = None) -> str:
-    """Append every arriving line to bronze with lineage, exactly once."""
-    ensure_layers(spark, env)
-    loc = env.location("bronze", spec.bronze_table)
-    rows = bronze_frame(arrivals(spark, folder, spec), spec)
-    run(rows.writeStream.format("parquet")
-        .option("checkpointLocation", progress(env, f"ingest_{spec.name}"))
-        .option("path", loc), trigger)
-    name = env.name("bronze", spec.bronze_table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{loc}'")
-    spark.catalog.refreshTable(name)
-    return name
-
+    """Append the lines of every arriving file to bronze, exactly once."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land_new_files(spark, batch, spec, env)
 
-def landed(spark: SparkSession, env: Environment, spec: FeedSpec) -> DataFrame:
-    """Bronze rows written by :func:`stream_ingest` (committed batches only)."""
-    return spark.read.parquet(env.location("bronze", spec.bronze_table))
+    run(arrivals(spark, folder, spec).writeStream
+        .option("checkpointLocation", stream_progress(spark, env, f"ingest_{spec.name}")).foreachBatch(handle), trigger)
+    return env.name("bronze", spec.bronze_table)
 
 
 # --- monthly rollup ---------------------------------------------------------
@@ -120,8 +95,8 @@ def stream_rollup(spark: SparkSession, folder: str, spec: FeedSpec, env: Environ
     keyed = with_keys(arrivals(spark, folder, spec), spec, aliases, "month")
     agg = keyed.groupBy(ENTITY, MONTH).agg(*[measure_agg(m) for m in spec.measures])
     run(agg.writeStream.outputMode("update")
-        .option("checkpointLocation", progress(env, f"rollup_{spec.name}"))
-        .foreachBatch(_merge_batches(env, "silver", table, [ENTITY, MONTH])), trigger)
+        .option("checkpointLocation", stream_progress(spark, env, f"rollup_{spec.name}"))
+        .foreachBatch(_merge_batches(env, "silver", table, [ENTITY, MONTH], F.col(MONTH))), trigger)
     return env.name("silver", table)
 
 
@@ -144,8 +119,8 @@ def stream_current(spark: SparkSession, folder: str, env: Environment, aliases=C
                             F.col("_b.received_at").alias("received_at"))
 
     run(agg.writeStream.outputMode("update")
-        .option("checkpointLocation", progress(env, "current_who_by_day"))
-        .foreachBatch(_merge_batches(env, "silver", table, [ENTITY, "day"], shape)), trigger)
+        .option("checkpointLocation", stream_progress(spark, env, "current_who_by_day"))
+        .foreachBatch(_merge_batches(env, "silver", table, [ENTITY, "day"], month_key("day"), shape)), trigger)
     return env.name("silver", table)
 
 
@@ -153,23 +128,19 @@ def stream_current(spark: SparkSession, folder: str, env: Environment, aliases=C
 
 def stream_quarantine(spark: SparkSession, folder: str, env: Environment, trigger: dict | None = None) -> dict:
     """Route arriving primary-feed lines to quarantine (with reason) or the
-    validated table.  Each batch lands in its own ``_batch`` partition, so a
-    replayed batch overwrites itself instead of doubling."""
-    ensure_layers(spark, env)
+    validated table.  Each batch is a part of its own, so a
+    replayed batch replaces itself instead of doubling."""
     checked = quality.classify(arrivals(spark, folder, WHO_DAILY), quality.who_reason(WHO_DAILY))
-    q_loc = env.location("bronze", "who_daily_quarantine_stream")
-    v_loc = env.location("bronze", "who_daily_validated_stream")
+    names = {"quarantine": "who_daily_quarantine_stream", "validated": "who_daily_validated_stream"}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("_batch", F.lit(batch_id))
-        for rows, loc in ((b.where(F.col("reason").isNotNull()), q_loc),
-                          (b.where(F.col("reason").isNull()).drop("reason"), v_loc)):
-            (rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_batch").save(loc))
+        key = f"batch-{batch_id}"
+        for name, rows in (("quarantine", batch.where("reason IS NOT NULL")), ("validated", batch.where("reason IS NULL").drop("reason"))):
+            publish(rows, env, "bronze", names[name], F.lit(key), [key])
 
-    run(checked.writeStream.option("checkpointLocation", progress(env, "quarantine_who"))
+    run(checked.writeStream.option("checkpointLocation", stream_progress(spark, env, "quarantine_who"))
         .foreachBatch(handle), trigger)
-    return {"quarantine": q_loc, "validated": v_loc}
+    return {name: env.name("bronze", table) for name, table in names.items()}
 
 
 # --- surge alerts -----------------------------------------------------------
@@ -197,66 +168,44 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        merge_changed(env, "silver", "who_daily_totals", batch, [ENTITY, "day"], batch_id + 1)
-        totals = read_versioned(spark, env, "silver", "who_daily_totals")
+        merge_changed(env, "silver", "who_daily_totals", batch, [ENTITY, "day"], month_key("day"))
+        totals = read_layer(spark, env, "silver", "who_daily_totals")
         places = batch.select(ENTITY).distinct()
-        fresh = surge_alerts(totals.join(places, ENTITY, "left_semi"))
-        current = read_versioned(spark, env, "golden", "who_surge_alerts", below=batch_id + 1)
-        if current is None:
-            merged = fresh
-        else:
-            merged = current.join(places, ENTITY, "left_anti").unionByName(fresh)
-        publish_version(merged, env, "golden", "who_surge_alerts", batch_id + 1)
-        alerts = read_versioned(spark, env, "golden", "who_surge_alerts").select(ENTITY, "day")
+        alerts, current = surge_alerts(totals.join(places, ENTITY, "left_semi")), read_versioned(spark, env, "golden", "who_surge_alerts")
+        if current is not None:
+            alerts = current.join(places, ENTITY, "left_anti").unionByName(alerts)
+        replace_table(alerts, env, "golden", "who_surge_alerts")
+        alerts = read_layer(spark, env, "golden", "who_surge_alerts").select(ENTITY, "day")
         by_region = totals.join(alerts, [ENTITY, "day"], "left_semi").select("day", "daily_new_cases", F.explode_outer("regions").alias("region"))
-        publish_version(by_region.groupBy("region", "day").agg(F.count(F.lit(1)).alias("alerting_places"), F.sum("daily_new_cases").alias("new_cases")),
-                        env, "golden", "who_surges_by_region", batch_id + 1)
+        replace_table(by_region.groupBy("region", "day").agg(F.count(F.lit(1)).alias("alerting_places"), F.sum("daily_new_cases").alias("new_cases")),
+                      env, "golden", "who_surges_by_region")
         batch.unpersist()
 
     run(agg.writeStream.outputMode("update")
-        .option("checkpointLocation", progress(env, "surge_alerts")).foreachBatch(handle), trigger)
+        .option("checkpointLocation", stream_progress(spark, env, "surge_alerts")).foreachBatch(handle), trigger)
     return env.name("golden", "who_surge_alerts")
 
 
 # --- silver and golden ------------------------------------------------------
 
 def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset: Preset = COVID,
-                  trigger: dict | None = None) -> dict:
-    """Keep silver and golden current as either feed's deliveries arrive.
-
-    Both feeds stream into one aggregation keyed like the batch silver build
-    (place, month and a split that keeps NULL keys of different feeds apart),
-    so a place-month first seen in one feed changes its provenance when the
-    other feed's line arrives."""
-    keys = list(preset.keys)
-    frames = [feed_frame(arrivals(spark, folders[spec.name], spec), spec, preset.aliases, keys)
-              for spec in preset.feeds]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f, allowMissingColumns=True)
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    aggs = [measure_agg(m, F.col(f"{spec.label}__{m.source}")) for spec in preset.feeds for m in spec.measures]
-    present = [F.max(F.col("_feed") == spec.label).alias(f"_has_{i}")
-               for i, spec in enumerate(preset.feeds)]
-    agg = union.groupBy(*keys, F.when(any_null, F.col("_feed")).alias("_null_key_feed")).agg(*aggs, *present)
-    out_cols = keys + [m.out for spec in preset.feeds for m in spec.measures]
-    labels = F.concat_ws("+", *[F.when(F.col(f"_has_{i}"), F.lit(spec.label))
-                                for i, spec in enumerate(preset.feeds)])
-    # a row without a place or month belongs to one feed, which its provenance names
-    source = preset.provenance
-    whole = F.col(f"old.{keys[0]}").isNotNull() & F.col(f"old.{keys[1]}").isNotNull()
-    same_row = whole | (F.col(f"old.{source}") == F.col(f"new.{source}"))
+                  trigger: dict | None = None, files_per_trigger: int = 64) -> dict:
+    """Land both feeds' deliveries as they arrive and keep silver and golden current.
+
+    One query reads all feeds, so their batches never write to the same month at once.  An environment that
+    batch loads have filled can be continued this way."""
+    feeds = None
+    for spec in preset.feeds:
+        lines = arrivals(spark, folders[spec.name], spec, files_per_trigger)
+        lines = lines.select(F.struct(*lines.columns).alias(spec.name))  # the feeds' column names differ in case only
+        feeds = lines if feeds is None else feeds.unionByName(lines, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.select(*out_cols, labels.alias(source)).persist()
-        merge_changed(env, "silver", preset.silver_table, s, keys, batch_id + 1, same_row)
-        merge_changed(env, "golden", preset.golden_table, summarize(s, preset), keys, batch_id + 1, same_row)
-        s.unpersist()
+        batch = batch.persist()
+        take_in(spark, {spec.name: batch.where(F.col(spec.name).isNotNull()).select(f"{spec.name}.*") for spec in preset.feeds}, env, preset)
+        batch.unpersist()
 
-    run(agg.writeStream.outputMode("update")
-        .option("checkpointLocation", progress(env, "layers")).foreachBatch(handle), trigger)
+    run(feeds.writeStream.option("checkpointLocation", stream_progress(spark, env, "layers")).foreachBatch(handle), trigger)
     return {"silver": env.name("silver", preset.silver_table), "golden": env.name("golden", preset.golden_table)}
 
 
