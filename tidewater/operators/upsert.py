@@ -3,8 +3,9 @@
 A merge is an aggregation over the union of the current table and the new
 lines: per key, the row with the greatest arrival time wins.  Ties are
 broken by comparing the whole row, so all values always come from one line
-and replaying a delivery leaves the table unchanged.  Partial aggregation
-keeps a key with many revisions to one row per task before the shuffle.
+and replaying a delivery leaves the table unchanged.  Rows are
+dealt by key first: a place-day has few revisions, so there is little to merge before the shuffle, and comparing
+whole rows means sorting them, which every task then does for its own keys alone.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "received_
     greatest whole row), all values from that row."""
     values = [c for c in rows.columns if c not in keys and c != order]
     best = F.max(F.struct(F.col(order), *[F.col(c) for c in values])).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(
+    return rows.repartition(*keys).groupBy(*keys).agg(best).select(
         *keys, *[F.col(f"_best.{c}").alias(c) for c in values], F.col(f"_best.{order}").alias(order))
 
 

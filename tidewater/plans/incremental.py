@@ -90,7 +90,8 @@ def _update_partials(spark: SparkSession, env: Environment, preset: Preset) -> V
     for spec, version in bronze.items():
         added = [] if version is None else [load for load in version.parts if f"{spec.name}/{load}" not in known]
         lines = version.rows(spark, added) if version else spark.createDataFrame([], spec.lines_schema).withColumnRenamed("source_file", SOURCE_FILE)
-        load = F.concat(F.lit(f"{spec.name}/"), F.regexp_extract("_metadata.file_path", _LOAD, 1)) if added else F.lit("")
+        one = F.lit("".join(added)) if len(added) < 2 else F.regexp_extract("_metadata.file_path", _LOAD, 1)
+        load = F.concat(F.lit(f"{spec.name}/"), one)
         new.append(partial_rows(lines.withColumn(_LOAD_COLUMN, load), spec, preset.aliases, keys, _LOAD_COLUMN))
     rows = new[0]
     for frame in new[1:]:
@@ -158,12 +159,11 @@ def upsert_files(spark: SparkSession, rows: DataFrame, keys: Sequence[str], env:
     """Merge the rows of every not-yet-merged file into a current table, the latest arrival winning.
 
     ``rows`` carries the table's columns, with a day as last key, plus ``source_file`` and ``received_at``."""
-    checkpoint_dir(spark)
-    old = find_version(spark, env, layer, table)
-    pending = _without(rows, old.files(spark) if old else None, "source_file").select(*rows.columns).checkpoint()
-    if old and pending.isEmpty():
-        return env.name(layer, table)
-    part = month_part(month_key(keys[-1]))
+    old, part = find_version(spark, env, layer, table), month_part(month_key(keys[-1]))
+    if old is None:
+        return publish(merge_latest(None, rows, keys), env, layer, table, part, files=file_list(rows, "source_file"))
+    pending = _without(rows, old.files(spark), "source_file").select(*rows.columns)
     touched = months_of(pending, part)
-    merged = merge_latest(old.rows(spark, touched) if old else None, pending, keys)
-    return publish(merged, env, layer, table, part, touched if old else None, file_list(pending, "source_file"))
+    if not touched:
+        return env.name(layer, table)
+    return publish(merge_latest(old.rows(spark, touched), pending, keys), env, layer, table, part, touched, file_list(pending, "source_file"))
