@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.measures import per_scale, ratio
@@ -74,8 +74,8 @@ def partial_rows(lines: DataFrame, spec: FeedSpec, aliases: Mapping[str, str], k
     return keyed.groupBy(*keys, group).agg(*aggs).withColumn(_FEED, F.lit(spec.label))
 
 
-def merge_partials(rows: DataFrame, preset: Preset) -> DataFrame:
-    """Silver rows from the partial results of all feeds (see :func:`partial_rows`)."""
+def merge_partials(rows: DataFrame, preset: Preset, *further: Column) -> DataFrame:
+    """Silver rows from the partial results of all feeds (see :func:`partial_rows`), then ``further`` aggregates."""
     keys = preset.keys
     split = F.when(F.col(keys[0]).isNull() | F.col(keys[1]).isNull(), F.col(_FEED))
     aggs = []
@@ -86,8 +86,10 @@ def merge_partials(rows: DataFrame, preset: Preset) -> DataFrame:
             aggs.append((F.sum if m.how == "sum" else F.max)(m.out).alias(m.out))
     present = [F.max(F.col(_FEED) == spec.label).alias(f"_has_{i}") for i, spec in enumerate(preset.feeds)]
     labels = F.concat_ws("+", *[F.when(F.col(f"_has_{i}"), F.lit(spec.label)) for i, spec in enumerate(preset.feeds)])
-    grouped = rows.groupBy(*keys, split.alias(_SPLIT)).agg(*aggs, *present)
-    return grouped.select(*keys, *[m.out for spec in preset.feeds for m in spec.measures], labels.alias(preset.provenance))
+    grouped = rows.groupBy(*keys, split.alias(_SPLIT)).agg(*aggs, *present, *further)
+    own = [*keys, _SPLIT, *[m.out for spec in preset.feeds for m in spec.measures], *[f"_has_{i}" for i in range(len(present))]]
+    return grouped.select(*keys, *[m.out for spec in preset.feeds for m in spec.measures], labels.alias(preset.provenance),
+                          *[c for c in grouped.columns if c not in own])
 
 
 def reconcile(feeds: Sequence[tuple[FeedSpec, DataFrame]], aliases: Mapping[str, str],
@@ -102,18 +104,19 @@ def prefer(df: DataFrame, rules: Sequence[Precedence]) -> list:
     return [F.coalesce(*[F.col(s) for s in r.sources]).alias(r.out) for r in rules]
 
 
-def summarize(silver: DataFrame, preset: Preset) -> DataFrame:
+def summarize(silver: DataFrame, preset: Preset, *further: str) -> DataFrame:
     """Golden rows: precedence-chosen measures and three rates per silver row.
 
     Per-million rates divide the final cumulative counts by population, then
     scale; the fatality rate is deaths over cases as a fraction.  A NULL or
-    zero divisor gives NULL.  One projection, so no shuffle.
+    zero divisor gives NULL.  ``further`` columns come last.  One projection, so no shuffle.
     """
     k1, k2 = preset.keys
-    chosen = silver.select(k1, k2, preset.provenance, *prefer(silver, preset.precedence))
+    chosen = silver.select(k1, k2, preset.provenance, *prefer(silver, preset.precedence), *further)
     return chosen.select(
-        "*",
+        *[c for c in chosen.columns if c not in further],
         per_scale(preset.cumulative_cases, preset.population, preset.per).alias("cases_per_million"),
         per_scale(preset.cumulative_deaths, preset.population, preset.per).alias("deaths_per_million"),
         ratio(preset.cumulative_deaths, preset.cumulative_cases).alias("case_fatality_rate"),
+        *further,
     )

@@ -7,6 +7,8 @@ a few thousand rows at most — however many lines a busy reporter sends.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -138,3 +140,54 @@ def waves(weeks: DataFrame) -> DataFrame:
         F.sum("new_cases").alias("new_cases"),
         F.max_by("week_start", F.struct("new_cases", -F.unix_date("week_start"))).alias("peak_week"),
         F.max("new_cases").alias("peak_new_cases")).drop("_run")
+
+
+# --- series without gaps --------------------------------------------------------
+
+def complete_days(totals: DataFrame) -> DataFrame:
+    """``country_norm, day, cumulative_cases, new_cases, known``: every day between a place's first and last known total.
+
+    ``totals`` holds one row per place and day with its known ``total``.  Days between two known ones lie on the straight line
+    between their totals."""
+    place = Window.partitionBy("country_norm")
+    before = totals.select("country_norm", "day", F.col("total").cast("double").alias("total"),
+                           F.lag("day").over(place.orderBy("day")).alias("_day"), F.lag("total").over(place.orderBy("day")).cast("double").alias("_total"))
+    gap = F.date_diff("day", "_day")
+    steps = F.when(F.col("_day").isNull(), F.array(F.lit(0))).otherwise(F.sequence(1 - gap, F.lit(0)))
+    rows = before.select("*", gap.alias("_gap"), F.explode(steps).alias("_step"))
+    slope = (F.col("total") - F.col("_total")) / F.col("_gap")
+    known = F.col("_step") == 0
+    return rows.select("country_norm", F.date_add("day", F.col("_step")).alias("day"),
+                       F.when(known, F.col("total")).otherwise(F.col("total") + slope * F.col("_step")).alias("cumulative_cases"),
+                       slope.alias("new_cases"), known.alias("known"))
+
+
+# --- late deliveries ---------------------------------------------------------------
+
+def nowcast(cases: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``region, year_month, reported, estimate, settled``: what recent months will show once late deliveries are in.
+
+    ``cases`` holds ``region, day, received_at, New_cases``.  Lines received before ``as_of``, a month's start, show how much a month's count grew from
+    one delay to the next; an unsettled month is raised by the growth that it still has before it."""
+    months = lambda day: F.year(day) * 12 + F.month(day) - 1
+    last = as_of.year * 12 + as_of.month - 2
+    rows = cases.select("region", months("day").alias("month"), F.greatest(months("received_at") - months("day"), F.lit(0)).alias("delay"),
+                        (F.col("received_at") < F.lit(as_of)).alias("used"), "New_cases")
+    counts = rows.groupBy("region", "month", "delay", "used").agg(F.coalesce(F.sum("New_cases"), F.lit(0)).alias("cases"))
+    reported = F.sum(F.when(F.col("used"), F.col("cases")))
+    by_delay = F.map_from_entries(F.collect_list(F.when(F.col("used"), F.struct("delay", "cases"))))
+    state = counts.groupBy("region", "month").agg(reported.alias("reported"), F.sum("cases").alias("settled"), by_delay.alias("_by_delay"))
+    state = state.where(F.col("reported").isNotNull() & (F.col("month") <= last)).withColumn("_age", F.lit(last) - F.col("month"))
+    # N(m, d): the month's cases with a delay of at most d
+    each = state.select("region", "month", "_by_delay", F.explode(F.sequence(F.lit(0), F.col("_age"))).alias("delay"))
+    order = Window.partitionBy("region", "month").orderBy("delay")
+    so_far = F.sum(F.coalesce(F.try_element_at("_by_delay", F.col("delay")), F.lit(0))).over(order)
+    grown = each.select("region", "month", "delay", so_far.alias("_to")).withColumn("_from", F.lag("_to").over(order))
+    growth = grown.where("delay > 0").groupBy("region", "delay").agg(F.sum("_to").alias("_to"), F.sum("_from").alias("_from"))
+    growth = growth.select("region", "delay", F.when(F.col("_from") > 0, F.col("_to") / F.col("_from")).otherwise(F.lit(1.0)).alias("factor"))
+    factors = growth.groupBy("region").agg(F.sort_array(F.collect_list(F.struct("delay", "factor"))).alias("_factors")).withColumnRenamed("region", "_region")
+    ahead = F.filter("_factors", lambda f: f["delay"] > F.col("_age"))
+    estimate = F.aggregate(F.coalesce(ahead, F.array().cast("array<struct<delay:int,factor:double>>")), F.col("reported").cast("double"), lambda total, f: total * f["factor"])
+    name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return state.join(factors, F.col("region").eqNullSafe(F.col("_region")), "left").select(
+        "region", name.alias("year_month"), "reported", estimate.alias("estimate"), "settled")

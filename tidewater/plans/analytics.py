@@ -460,3 +460,18 @@ def fuzzy_name_clusters(spark: SparkSession, data_dir: str, max_distance: float
     return (j.join(best, "group_name")
             .select("name", F.col("group_name").alias("cluster"), F.col("group_size").alias("cluster_size"),
                     "only_in", "lines", F.col("_b.name").alias("proposed_canonical")))
+
+
+# --- series for models ------------------------------------------------------
+
+def complete_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place's daily running total and new cases without gaps, from the latest delivery of each day."""
+    days = with_keys(_who(spark, data_dir), WHO_DAILY, A, "day").where("country_norm IS NOT NULL AND day IS NOT NULL")
+    last = days.groupBy("country_norm", "day").agg(F.max(F.struct("received_at", "Cumulative_cases"))["Cumulative_cases"].alias("total"))
+    return timeseries.complete_days(last.where("total IS NOT NULL"))
+
+
+def nowcast_new_cases(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """New cases per region and month as reported by a month's start, as estimated then, and as they turned out."""
+    lines = with_keys(_who(spark, data_dir), WHO_DAILY, A, "day").where("day IS NOT NULL")
+    return timeseries.nowcast(lines.select(F.col("WHO_region").alias("region"), "day", "received_at", "New_cases"), as_of)

@@ -18,7 +18,7 @@ from tidewater.plans.incremental import land_new_files, upsert_files
 from tidewater.plans.jobs import environment
 from tidewater.plans.layers import read_bronze
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, FeedSpec
-from tidewater.sources.feeds import read_lines
+from tidewater.sources.feeds import read_lines, read_typed_csv
 from tidewater.sources.tables import Environment, read_layer, read_versioned, replace_table
 
 A = COVID.aliases
@@ -121,3 +121,12 @@ def incremental_ingest_hist(spark: SparkSession, data_dir: str, root: str | None
                             env: str | None = None) -> DataFrame:
     """Land secondary-feed files not yet in bronze; returns the bronze rows."""
     return _incremental(spark, data_dir, HIST_SERIES, root, env)
+
+
+def rejected_csv_values(spark: SparkSession, folder: str, root: str | None = None, env: str | None = None) -> DataFrame:
+    """Land primary-feed CSV files with typed columns in bronze ``who_daily_typed``; returns how often each
+    value that didn't fit its column's type occurs in each file."""
+    e = environment(spark, root, env)
+    replace_table(read_typed_csv(spark, folder, WHO_DAILY), e, "bronze", f"{WHO_DAILY.name}_typed")
+    rows = read_layer(spark, e, "bronze", f"{WHO_DAILY.name}_typed").select("source_file", F.explode("rejected").alias("column_name", "raw_value"))
+    return rows.groupBy("source_file", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("lines"))

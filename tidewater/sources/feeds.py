@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -71,16 +71,8 @@ def _headers(spark: SparkSession, paths: list[str], spec: FeedSpec) -> DataFrame
     return headers
 
 
-def read_delivered_csv(spark: SparkSession, paths: str | Sequence[str], spec: FeedSpec) -> DataFrame:
-    """Delivered lines from CSV files with headers, columns bound by header name.
-
-    ``paths`` are files or folders, searched at any depth.  Each file's first line must
-    name the feed's columns, in any order; otherwise ValueError names the file.  Later
-    lines are all data.  ``source_file`` is the file's URI and ``received_at`` its
-    modification time.  An empty field is NULL and a quoted empty one is empty text;
-    values that don't parse as the column's type become NULL; padding, doubled quotes,
-    commas and line breaks inside quotes are kept.
-    """
+def _csv_cells(spark: SparkSession, paths: str | Sequence[str], spec: FeedSpec) -> tuple[DataFrame, dict[str, Column]]:
+    """Lines of CSV files with their lineage, and the text of each column by the header of the line's own file."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     headers = _headers(spark, paths, spec)
     if headers.count() <= _BROADCAST_FILES:
@@ -91,6 +83,40 @@ def read_delivered_csv(spark: SparkSession, paths: str | Sequence[str], spec: Fe
             .csv(paths)
             .select(F.array(*text.fieldNames()).alias("_cells"), F.col("_metadata.file_path").alias("source_file"),
                     F.col("_metadata.file_modification_time").alias("received_at")))
-    cell = {f.name: F.get("_cells", (F.array_position("_header", f.name) - 1).cast("int")) for f in spec.schema}
-    return body.join(headers, "source_file").select(
-        *[cell[f.name].try_cast(f.dataType).alias(f.name) for f in spec.schema], "source_file", "received_at")
+    return body.join(headers, "source_file"), {
+        f.name: F.get("_cells", (F.array_position("_header", f.name) - 1).cast("int")) for f in spec.schema}
+
+
+def read_delivered_csv(spark: SparkSession, paths: str | Sequence[str], spec: FeedSpec) -> DataFrame:
+    """Delivered lines from CSV files with headers, columns bound by header name.
+
+    ``paths`` are files or folders, searched at any depth.  Each file's first line must
+    name the feed's columns, in any order; otherwise ValueError names the file.  Later
+    lines are all data.  ``source_file`` is the file's URI and ``received_at`` its
+    modification time.  An empty field is NULL and a quoted empty one is empty text;
+    values that don't parse as the column's type become NULL; padding, doubled quotes,
+    commas and line breaks inside quotes are kept.
+    """
+    lines, cell = _csv_cells(spark, paths, spec)
+    return lines.select(*[cell[f.name].try_cast(f.dataType).alias(f.name) for f in spec.schema], "source_file", "received_at")
+
+
+#: How values of a type must be written to be taken; other types take any text that Spark can cast.
+_WRITTEN = {"date": r"^\d{4}-\d{2}-\d{2}$", "bigint": r"^-?\d+$"}
+
+
+def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], spec: FeedSpec) -> DataFrame:
+    """Like :func:`read_delivered_csv`, with observation days as dates and nothing lost.
+
+    A value that isn't written as its type demands is NULL in its column and kept as text in ``rejected``, a map
+    from column name to text.  Empty values are NULL and not rejected."""
+    lines, cell = _csv_cells(spark, paths, spec)
+    typed, rejected = [], []
+    for name, kind in spec.columns:
+        kind, text = "date" if name == spec.date else kind, F.col(f"_text_{name}")
+        lines = lines.withColumn(f"_text_{name}", cell[name])
+        value = text if kind == "string" else F.when(text.rlike(_WRITTEN.get(kind, "")), text).try_cast(kind)
+        typed.append(value.alias(name))
+        rejected.append(F.when(value.isNull() & (text != ""), F.struct(F.lit(name).alias("key"), text.alias("value"))))
+    kept = F.filter(F.array(*rejected), lambda entry: entry.isNotNull())
+    return lines.select(*typed, "source_file", "received_at", F.map_from_entries(kept).alias("rejected"))
