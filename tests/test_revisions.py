@@ -7,7 +7,7 @@ from tidewater.operators import entities, timeseries
 from tidewater.plans import layers, revisions
 from tidewater.plans.incremental import land_new_files, landed_files
 from tidewater.presets import WHO_DAILY
-from tidewater.sources.tables import Environment
+from tidewater.sources.tables import Environment, find_version
 from tests.fixtures import hist_lines, who_lines
 
 
@@ -89,3 +89,13 @@ def test_waves_end_at_low_and_missing_weeks(spark):
     at = [monday + dt.timedelta(7 * n) for n in range(7)]
     found = got.select("start_week", "end_week", "weeks", "new_cases", "peak_week").orderBy("start_week").collect()
     assert [tuple(r) for r in found] == [(at[1], at[2], 2, 18, at[1]), (at[4], at[4], 1, 8, at[4]), (at[6], at[6], 1, 8, at[6])]
+
+
+def test_a_later_delivery_rewrites_only_its_months_history(spark):
+    env = Environment(tempfile.mkdtemp(prefix="tw-root-"), "months")
+    first = _delivery(spark, 2, _line(5, 5), _line(6, 6, day="2024-02-01"))
+    revisions.merge_history(spark, first, env)
+    before = find_version(spark, env, "silver", "who_revision_history").parts
+    revisions.merge_history(spark, first.unionByName(_delivery(spark, 3, _line(9, 9, day="2024-02-01"))), env)
+    after = find_version(spark, env, "silver", "who_revision_history").parts
+    assert {k for k in after if after[k] != before[k]} == {"2024-02"}

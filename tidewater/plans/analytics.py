@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tidewater.functions.names import normalize_entity
 from tidewater.operators import entities, quality, sketches, timeseries
 from tidewater.operators.periods import to_periods, with_keys
+from tidewater.operators.reconcile import merge_partials, partial_rows, summarize
 from tidewater.plans import layers, reports
 from tidewater.plans.jobs import feed_lines, golden, golden_once, silver
+from tidewater.plans.revisions import changes
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY
-from tidewater.session import checkpoint_dir
+from tidewater.session import checkpoint_dir, stored_once
 from tidewater.sources.feeds import read_lines, read_table, table_path
 
 A = COVID.aliases
@@ -288,30 +290,17 @@ def as_of_golden(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> D
 
 def golden_change_report(spark: SparkSession, data_dir: str, before=DEFAULT_BEFORE,
                          after=DEFAULT_CUTOFF) -> DataFrame:
-    """Named place-months added, removed or changed between two cut-offs."""
-    cols = ["data_sources", "final_new_cases", "final_new_deaths", "final_cumulative_cases",
-            "final_cumulative_deaths"]
-    keys = ["country_norm", "year_month"]
-
-    def side(cut, tag):
-        g = golden_as_of(spark, data_dir, cut).where(F.col("country_norm").isNotNull()
-                                                     & F.col("year_month").isNotNull())
-        return g.select(*keys, F.lit(True).alias(f"_in_{tag}"), *[F.col(c).alias(f"{c}_{tag}") for c in cols])
-
-    j = side(before, "b").join(side(after, "a"), keys, "full")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"{c}_b").eqNullSafe(F.col(f"{c}_a"))
-    change = (F.when(F.col("_in_b").isNull(), "added").when(F.col("_in_a").isNull(), "removed")
-              .when(~same, "changed"))
-    return (j.select(*keys, change.alias("change"),
-                     F.col("final_new_cases_b").alias("cases_before"), F.col("final_new_cases_a").alias("cases_after"),
-                     F.col("final_new_deaths_b").alias("deaths_before"),
-                     F.col("final_new_deaths_a").alias("deaths_after"))
-            .where(F.col("change").isNotNull()))
-
-
-# --- checks of deliveries ---------------------------------------------------
+    """Named place-months added, removed or changed between two cut-offs.
+
+    The lines are rolled up once, apart for each span of arrival."""
+    span = F.when(F.col("received_at") <= _ts(before), 0).when(F.col("received_at") <= _ts(after), 1)
+    parts = None
+    for spec, lines in _feeds(spark, data_dir):
+        part = partial_rows(lines.withColumn("_span", span).where("_span IS NOT NULL"), spec, A, COVID.keys, "_span")
+        parts = part if parts is None else parts.unionByName(part, allowMissingColumns=True)
+    parts = stored_once(parts)
+    return changes(*[summarize(merge_partials(rows, COVID), COVID) for rows in (parts.where("_span = 0"), parts)])
+
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeat_report(_feeds(spark, data_dir))

@@ -14,7 +14,7 @@ replaying some of them changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,15 +155,24 @@ def months_of(rows: DataFrame, part: Column) -> set[str]:
     return {r["month"] for r in rows.select(part.alias("month")).distinct().collect()}
 
 
-def upsert_files(spark: SparkSession, rows: DataFrame, keys: Sequence[str], env: Environment, layer: str, table: str) -> str:
-    """Merge the rows of every not-yet-merged file into a current table, the latest arrival winning.
+def merge_files(spark: SparkSession, rows: DataFrame, env: Environment, layer: str, table: str, day: str,
+                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> str:
+    """Merge the rows of every file that a table hasn't taken in yet, month by month.
 
-    ``rows`` carries the table's columns, with a day as last key, plus ``source_file`` and ``received_at``."""
-    old, part = find_version(spark, env, layer, table), month_part(month_key(keys[-1]))
+    ``merge`` gets the table's rows in the months concerned (None at first) and the new ones, which carry their
+    ``source_file``, and returns what these months hold from now on."""
+    old, part = find_version(spark, env, layer, table), month_part(month_key(day))
     if old is None:
-        return publish(merge_latest(None, rows, keys), env, layer, table, part, files=file_list(rows, "source_file"))
+        return publish(merge(None, rows), env, layer, table, part, files=file_list(rows, "source_file"))
     pending = _without(rows, old.files(spark), "source_file").select(*rows.columns)
     touched = months_of(pending, part)
     if not touched:
         return env.name(layer, table)
-    return publish(merge_latest(old.rows(spark, touched), pending, keys), env, layer, table, part, touched, file_list(pending, "source_file"))
+    return publish(merge(old.rows(spark, touched), pending), env, layer, table, part, touched, file_list(pending, "source_file"))
+
+
+def upsert_files(spark: SparkSession, rows: DataFrame, keys: Sequence[str], env: Environment, layer: str, table: str) -> str:
+    """Merge new files into a current table with one row per key, the latest arrival winning.
+
+    ``rows`` carries the table's columns, with a day as last key, plus ``source_file`` and ``received_at``."""
+    return merge_files(spark, rows, env, layer, table, keys[-1], lambda old, new: merge_latest(old, new, keys))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tidewater.plans import layers, reports
 from tidewater.plans.incremental import known_loads, mark_touched, take_in, update_golden, update_silver
 from tidewater.presets import COVID, HIST_SERIES, WHO_DAILY, Preset
-from tidewater.session import checkpoint_dir
+from tidewater.session import stored_once
 from tidewater.sources.feeds import read_delivered_csv, read_lines, read_table
-from tidewater.sources.tables import Environment, read_layer, read_versioned, replace_table, warehouse_root
+from tidewater.sources.tables import Environment, find_version, read_layer, replace_table, warehouse_root
 
 
 def environment(spark: SparkSession, root: str | None = None, env: str | None = None) -> Environment:
@@ -43,13 +43,8 @@ def golden_once(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports that read golden twice (a latest-month subquery and the rows
     themselves, or a self-join) would otherwise scan and roll up every
     delivered line twice; golden has one row per place-month, so storing it
-    is cheap next to a second pass over the lines.  Without a configured
-    checkpoint folder the rows stay lazy (same result, two passes)."""
-    try:
-        checkpoint_dir(spark)
-    except RuntimeError:
-        return golden(spark, data_dir)
-    return golden(spark, data_dir).checkpoint(eager=True)
+    is cheap next to a second pass over the lines."""
+    return stored_once(golden(spark, data_dir))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +163,15 @@ def unmatched_map_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def environment_dashboard(spark: SparkSession, env: str, root: str | None = None) -> DataFrame:
     """What the dashboard draws, from one environment's stored golden table alone."""
-    return reports.widget_values(read_layer(spark, environment(spark, root, env), "golden", COVID.golden_table))
+    return _drawn(spark, environment(spark, root, env))
+
+
+def _drawn(spark: SparkSession, e: Environment, version: str | None = None) -> DataFrame:
+    """Widget values from a stored golden table: one scan of it all, one of the latest months' files."""
+    g = find_version(spark, e, "golden", COVID.golden_table, version)
+    if g is None:
+        raise LookupError(f"table {e.name('golden', COVID.golden_table)} does not exist")
+    return reports.widget_values(g.rows(spark), of_months=lambda months: g.rows(spark, months))
 
 
 def dashboard_history(spark: SparkSession, versions: dict[int, str], env: str, root: str | None = None) -> DataFrame:
@@ -178,8 +181,7 @@ def dashboard_history(spark: SparkSession, versions: dict[int, str], env: str, r
     e = environment(spark, root, env)
     out = None
     for year, name in versions.items():
-        drawn = reports.widget_values(read_versioned(spark, e, "golden", COVID.golden_table, name))
-        drawn = drawn.select(F.lit(year).cast("int").alias("refresh_year"), "*")
+        drawn = _drawn(spark, e, name).select(F.lit(year).cast("int").alias("refresh_year"), "*")
         out = drawn if out is None else out.unionByName(drawn)
     return out
 

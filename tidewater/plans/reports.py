@@ -8,7 +8,7 @@ Ties at the cut are broken by name ascending, NULL last.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.names import display_name, normalize_entity
 from tidewater.operators.periods import latest_value
+from tidewater.session import stored_once
 
 
 def with_year(g: DataFrame) -> DataFrame:
@@ -95,20 +96,33 @@ def rates_by_shape(g: DataFrame, shapes: DataFrame, aliases: Mapping[str, str],
         "shape_id", "name_en", "iso_a3", "country_norm", "deaths_per_million")
 
 
-def widget_values(g: DataFrame, year: str = "2024", k: int = 10) -> DataFrame:
-    """``widget, country, year, value``: all that the seven dashboard widgets draw."""
+def widget_values(g: DataFrame, year: str = "2024", k: int = 10,
+                  of_months: Callable[[set[str]], DataFrame] | None = None) -> DataFrame:
+    """``widget, country, year, value``: all that the seven dashboard widgets draw.
+
+    One pass computes the totals, the yearly peaks and which months are the latest to show.  ``of_months``
+    then reads the golden rows of these months."""
     def rows(widget: str, df: DataFrame, value: str, country: str | None = None, by_year: bool = False) -> DataFrame:
         return df.select(F.lit(widget).alias("widget"), (F.col(country) if country else F.lit(None).cast("string")).alias("country"),
                          (F.col("year") if by_year else F.lit(None).cast("string")).alias("year"), F.col(value).cast("double").alias("value"))
 
+    month = F.col("year_month")
+    shows = {"cases": F.col("country_norm").isNotNull() & (F.col("cases_per_million") > 0),
+             "deaths": month.startswith(year) & F.col("deaths_per_million").isNotNull()}
+    sums = stored_once(with_year(g).groupingSets([[], ["country_norm", "year"]], "country_norm", "year").agg(
+        F.grouping_id().alias("_set"), F.sum("final_new_cases").alias("cases"), F.sum("final_new_deaths").alias("deaths"), F.avg("case_fatality_rate").alias("cfr"),
+        F.max("final_cumulative_cases").alias("peak"), *[F.max(F.when(test, month)).alias(f"latest_{name}") for name, test in shows.items()]))
+    whole, yearly = sums.where("_set > 0"), sums.where((F.col("_set") == 0) & (F.col("year") <= year))
+    latest = {m for m in whole.select("latest_cases", "latest_deaths").first() or () if m}
+    shown = stored_once(of_months(latest) if of_months else g.where(month.isin(sorted(latest))))
     parts = [
-        rows("total_cases", total(g, "final_new_cases", "v"), "v"),
-        rows("total_deaths", total(g, "final_new_deaths", "v"), "v"),
-        rows("avg_case_fatality", mean(g, "case_fatality_rate", "v"), "v"),
-        rows("cumulative_by_year", yearly_peak(g, year), "max_cumulative_cases", "country_norm", by_year=True),
-        rows("top_cases", top_cases(g, k), "cases_per_million", "country_norm"),
-        rows("top_deaths", top_deaths(g, year, k), "deaths_per_million", "country"),
-        rows("deaths_map", deaths_by_country(g, year), "sum_deaths_per_million", "country"),
+        rows("total_cases", whole, "cases"),
+        rows("total_deaths", whole, "deaths"),
+        rows("avg_case_fatality", whole, "cfr"),
+        rows("cumulative_by_year", yearly, "peak", "country_norm", by_year=True),
+        rows("top_cases", top_cases(shown, k), "cases_per_million", "country_norm"),
+        rows("top_deaths", top_deaths(shown, year, k), "deaths_per_million", "country"),
+        rows("deaths_map", deaths_by_country(shown, year), "sum_deaths_per_million", "country"),
     ]
     return reduce(DataFrame.unionByName, parts)
 

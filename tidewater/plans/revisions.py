@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import month_key
 from tidewater.operators.periods import ENTITY, MONTH, with_keys
 from tidewater.operators.reconcile import feed_frame, reconcile_frames, summarize
-from tidewater.plans.incremental import remove_files, update_golden, update_silver
+from tidewater.plans.incremental import merge_files, remove_files, update_golden, update_silver
 from tidewater.plans.jobs import environment, feed_lines
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec
 from tidewater.sources.feeds import read_lines
-from tidewater.sources.tables import Environment, read_layer, read_versioned, replace_table
+from tidewater.sources.tables import Environment, find_version, follow, month_part, read_layer, read_versioned, replace_table
 
 FINALS = ["final_new_cases", "final_new_deaths", "final_cumulative_cases", "final_cumulative_deaths"]
 WHO_COUNTS = ["New_cases", "Cumulative_cases", "New_deaths", "Cumulative_deaths"]
@@ -57,16 +57,20 @@ def versions(states: DataFrame) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, lines: DataFrame, env: Environment) -> DataFrame:
-    """Merge primary-feed lines into an environment's history; returns the history.
+    """Merge primary-feed files that an environment's history lacks; returns the history.
 
-    What each delivery reported is stored too, because a late delivery can split a span."""
+    What each delivery reported is stored too, because a late delivery can split a span.  Only months that new files
+    touch are rewritten."""
     keys = [ENTITY, "day", "received_at"]
-    rows = place_days(lines, WHO_DAILY).select(*keys, *WHO_COUNTS)
-    stored = read_versioned(spark, env, "silver", "who_reported_states")
-    if stored is not None:
-        rows = stored.unionByName(rows)
-    replace_table(rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in WHO_COUNTS]), env, "silver", "who_reported_states")
-    replace_table(versions(read_layer(spark, env, "silver", "who_reported_states")), env, "silver", "who_revision_history")
+
+    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new.select(*keys, *WHO_COUNTS)
+        rows = rows if old is None else old.unionByName(rows)
+        return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in WHO_COUNTS])
+
+    merge_files(spark, place_days(lines, WHO_DAILY).select(*keys, *WHO_COUNTS, "source_file"), env, "silver", "who_reported_states", "day", merge)
+    states = find_version(spark, env, "silver", "who_reported_states")
+    follow(spark, env, "silver", "who_revision_history", states, versions, month_part(month_key("day")))
     return read_layer(spark, env, "silver", "who_revision_history")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for the jobs: UTC calendar days, adaptive execution (coalesces
 # small shuffle partitions, splits skewed ones, picks broadcast joins from
@@ -38,3 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, for rows that are read several times.
+
+    Without a configured folder the rows stay lazy: the same result, computed again for each read."""
+    try:
+        checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)

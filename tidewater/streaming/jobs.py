@@ -30,7 +30,7 @@ from tidewater.operators.periods import ENTITY, MONTH, measure_agg, with_keys
 from tidewater.operators.timeseries import trailing_mean
 from tidewater.plans.incremental import land_new_files, months_of, take_in
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec, Preset
-from tidewater.sources.tables import Environment, find_version, month_part, publish, read_layer, read_versioned, replace_table, stream_progress
+from tidewater.sources.tables import Environment, find_version, month_part, publish, read_versioned, stream_progress
 
 LINES_PER_TRIGGER = 16
 
@@ -166,19 +166,27 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
              .where(F.col(ENTITY).isNotNull() & F.col("day").isNotNull()))
     agg = keyed.groupBy(ENTITY, "day").agg(F.sum("New_cases").alias("daily_new_cases"), F.collect_set("WHO_region").alias("regions"))
 
+    part = month_part(month_key("day"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if batch.isEmpty():
+            return
         merge_changed(env, "silver", "who_daily_totals", batch, [ENTITY, "day"], month_key("day"))
-        totals = read_layer(spark, env, "silver", "who_daily_totals")
-        places = batch.select(ENTITY).distinct()
-        alerts, current = surge_alerts(totals.join(places, ENTITY, "left_semi")), read_versioned(spark, env, "golden", "who_surge_alerts")
+        # a day's total counts in the baselines of the week after it
+        touched = months_of(batch, part) | months_of(batch, month_part(month_key(F.date_add("day", 7))))
+        before = months_of(spark.createDataFrame([(f"{m}-01",) for m in touched], "first string"), month_key(F.date_add(F.to_date("first"), -1)))
+        stored = find_version(spark, env, "silver", "who_daily_totals")
+        places, inside = batch.select(ENTITY).distinct(), part.isin(sorted(touched))
+        alerts = surge_alerts(stored.rows(spark, touched | before).join(places, ENTITY, "left_semi")).where(inside)
+        current = find_version(spark, env, "golden", "who_surge_alerts")
         if current is not None:
-            alerts = current.join(places, ENTITY, "left_anti").unionByName(alerts)
-        replace_table(alerts, env, "golden", "who_surge_alerts")
-        alerts = read_layer(spark, env, "golden", "who_surge_alerts").select(ENTITY, "day")
-        by_region = totals.join(alerts, [ENTITY, "day"], "left_semi").select("day", "daily_new_cases", F.explode_outer("regions").alias("region"))
-        replace_table(by_region.groupBy("region", "day").agg(F.count(F.lit(1)).alias("alerting_places"), F.sum("daily_new_cases").alias("new_cases")),
-                      env, "golden", "who_surges_by_region")
+            alerts = current.rows(spark, touched).join(places, ENTITY, "left_anti").unionByName(alerts)
+        publish(alerts, env, "golden", "who_surge_alerts", part, touched)
+        alerts = find_version(spark, env, "golden", "who_surge_alerts").rows(spark, touched).select(ENTITY, "day")
+        by_region = stored.rows(spark, touched).join(alerts, [ENTITY, "day"], "left_semi").select("day", "daily_new_cases", F.explode_outer("regions").alias("region"))
+        publish(by_region.groupBy("region", "day").agg(F.count(F.lit(1)).alias("alerting_places"), F.sum("daily_new_cases").alias("new_cases")),
+                env, "golden", "who_surges_by_region", part, touched)
         batch.unpersist()
 
     run(agg.writeStream.outputMode("update")
