@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -327,3 +328,21 @@ def test_wrappers_named_after_the_layout_keep_their_article(wrapper, tag):
     end = wrapper.split()[0]
     for page in (f"<{wrapper}><{tag}>{text}</{tag}>{extra}</{end}>", f"<{tag}><{wrapper}>{text}{extra}</{end}></{tag}>"):
         assert html_text.main_text(f'<body><div class="cookie-notice">We use cookies.</div>{page}</body>') == "\n".join(story)
+
+
+@pytest.mark.parametrize("part", [
+    '<h2 class="section-header">What the river did</h2>', '<section class="share-prices"><p>Prices rose for the third week.</p></section>',
+    '<p><a href="/a">The first report</a> and <a href="/b">the second report</a></p>',
+    '<ul><li><a href="/a">A source</a></li><li><a href="/b">Another source</a></li></ul>', '<h3 class="related"><a href="/a">Its</a> <a href="/b">neighbours</a></h3>'])
+def test_article_text_isnt_taken_for_boilerplate(part):
+    story = [f"Paragraph {k} tells at some length what happened next in the town by the river." for k in range(4)]
+    text = html_text.main_text(f"<body><nav><a href='/'>Home</a></nav><article>{''.join(f'<p>{t}</p>' for t in story)}{part}</article></body>")
+    words = " ".join(re.sub("<[^>]*>", " ", part).split())
+    assert " ".join(text.split()) == " ".join([*story, words])
+
+
+@pytest.mark.parametrize("piece", ["a <b ", "<!x ", "<b '", '<b "> \' ', "</script ", "<p <a ", "<script>", "<", "<b>", "<i><b></i>"])
+def test_parsing_malformed_pages_takes_linear_time(piece):
+    began = time.process_time()
+    html_text.main_text(piece * (300_000 // len(piece)))
+    assert time.process_time() - began < 10

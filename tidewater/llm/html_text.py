@@ -29,7 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Where a comment lies or a tag begins.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)|<[!?]", re.S)
+_QUOTE_OR_END = re.compile("[\"'>]")
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
 
 # Elements that have no content and no end tag.
@@ -45,22 +47,37 @@ _OUTSIDE = frozenset(
     "head script style noscript template nav footer aside button select textarea input iframe object svg canvas dialog menu title".split())
 _OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
 # Words in class and id that mark menus, notices, adverts, comments and the like.
-_OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscri\w+|signup|login|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|side-?bar|footer|header|masthead|comments?|disqus|respond|replies|related|recommend\w*|share|sharing|"
-    r"social|widget|toolbar|pagination|pager|skip)(?=$|[\s_-])", re.I)
+_OUTSIDE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscri\w+|signup|login|"
+    r"nav|navbar|navigation|menu|breadcrumbs?|side-?bar|footer|comments?|disqus|respond|replies|related|recommend\w*|share|sharing|"
+    r"social|widget|toolbar|pagination|pager|skip", re.I)
+_HEADER_WORD = re.compile("header|masthead", re.I)
+# Words that say nothing of their own beside them, as in "site-footer" or "share-buttons".
+_NEUTRAL_WORDS = frozenset(
+    "site page main top bottom left right global primary secondary post entry article box list item inner outer wrap wrapper container block "
+    "area bar panel link links button buttons icon icons unit slot side".split())
 # Names of what readers add below an article and of pointers to others, which can be longer than the article itself.
 _BELOW_NAMES = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies|related|recommend\w*)(?=$|[\s_-])", re.I)
 # An open element of the first kind ends where one of the second kind begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _STOPS = frozenset("ul ol dl table body html article section div main".split())
 
 
+#: Elements nested deeper are taken as neighbours, as browsers do.
+_DEEPEST = 512
+
+
 class Node:
-    __slots__ = ("tag", "parent", "parts", "outside", "doubtful", "plain", "named", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "depth", "within", "parts", "outside", "doubtful", "plain", "named", "chars", "tags", "link_chars", "link_tags", "density", "score")
 
     def __init__(self, tag: str, parent: Node | None, outside: bool = False, doubtful: bool = False):
         self.tag, self.parent, self.outside, self.doubtful = tag, parent, outside, doubtful
+        self.depth = parent.depth + 1 if parent else 0
+        # the kinds of article element that it lies in or is
+        self.within: frozenset[str] = parent.within if parent else frozenset()
+        if tag in ("article", "main"):
+            self.within |= {tag}
         self.parts: list[Node | str] = []
 
     def children(self) -> list[Node]:
@@ -73,19 +90,34 @@ class Node:
 Part = Node | str | None
 
 
+def _named_outside(names: str, in_article: bool) -> bool:
+    """Whether one of an element's names as a whole says that it lies outside.  An article's own header holds its headline."""
+    for name in names.split():
+        words = [word for word in re.split("[-_]+", name.lower()) if word]
+        telling = [word for word in words if _OUTSIDE_WORD.fullmatch(word) or not in_article and _HEADER_WORD.fullmatch(word)]
+        if telling and all(word in telling or word in _NEUTRAL_WORDS or word.isdigit() for word in words):
+            return True
+    return False
+
+
 def _is_outside(tag: str, attributes: str, parent: Node) -> tuple[bool, bool]:
     """Whether an element seems to lie outside the article, and whether it could still be a wrapper around it."""
-    # an article's own header holds its headline
-    if tag in _OUTSIDE or tag == "header" and not _within(parent, ("article", "main")):
+    if tag in _OUTSIDE:
         return True, False
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in ("html", "body", "article", "main") or not attributes.strip("/ ") and tag != "header":
         return tag == "form", True
+    in_article = bool(parent.within)
+    if tag == "header" and not in_article:
+        return True, False
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or values.get("aria-hidden") == "true" or values.get("role", "").lower() in _OUTSIDE_ROLES:
+        return True, False
     names = f"{values.get('class', '')} {values.get('id', '')}"
-    if ("hidden" in values or values.get("aria-hidden") == "true" or values.get("role", "").lower() in _OUTSIDE_ROLES
-            or _BELOW_NAMES.search(names)):
+    if tag in _HEADINGS and in_article:
+        return False, True
+    if _BELOW_NAMES.search(names):
         return True, False
-    return tag == "form" or bool(_OUTSIDE_NAMES.search(names)), True
+    return tag == "form" or _named_outside(names, in_article), True
 
 
 def _keep_wrappers(root: Node) -> None:
@@ -113,23 +145,31 @@ def _keep_wrappers(root: Node) -> None:
             todo += [(child, whole, only_named) for child in node.possible_children()]
 
 
-def _within(node: Node | None, tags: tuple[str, ...]) -> bool:
-    while node is not None:
-        if node.tag in tags:
-            return True
-        node = node.parent
-    return False
+def _tag_end(page: str, position: int) -> int:
+    """Where the ``>`` lies that ends a tag; one inside quotes doesn't, unless there is no other."""
+    at = position
+    while match := _QUOTE_OR_END.search(page, at):
+        if match[0] == ">":
+            return match.start()
+        closing = page.find(match[0], match.end())
+        if closing < 0:
+            break
+        at = closing + 1
+    return page.find(">", position)
 
 
 def parse(page: str) -> Node:
     """Tree of a page's elements; ``outside`` marks those that can't hold article text."""
     root = at = Node("html", None)
-    position = 0
-    while match := _TOKEN.search(page, position):
+    position, last_end = 0, page.rfind(">")
+    while (match := _TOKEN.search(page, position)) and (match.start() < last_end or match[0].startswith("<!--")):
         if match.start() > position:
             at.parts.append(html.unescape(page[position:match.start()]))
         position = match.end()
-        tag = (match[2] or "").lower()
+        tag, attributes = (match[2] or "").lower(), ""
+        if not match[0].startswith("<!--"):
+            end = _tag_end(page, position) if tag else page.find(">", position)
+            attributes, position = page[position:end], end + 1
         if not tag or tag == "html":
             continue
         if match[1]:
@@ -146,12 +186,13 @@ def parse(page: str) -> Node:
             at = node.parent if node.tag == "p" else at
         if at.tag in _ENDS and tag in _ENDS[at.tag] or at.tag == "head" and tag == "body":
             at = at.parent
-        node = Node(tag, at, *_is_outside(tag, match[3], at))
+        node = Node(tag, at, *_is_outside(tag, attributes, at))
         at.parts.append(node)
         if tag in _RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, position)
-            position = end.end() if end else len(page)
-        elif tag not in _VOID and not match[3].endswith("/"):
+            closing = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, position)
+            position = page.find(">", closing.end()) + 1 if closing else 0
+            position = position or len(page)
+        elif tag not in _VOID and not attributes.endswith("/") and node.depth < _DEEPEST:
             at = node
     at.parts.append(html.unescape(page[position:]))
     _keep_wrappers(root)
@@ -225,10 +266,14 @@ def _dense_parts(parts: list[Node | str], root: Node, threshold: float) -> list[
 
 
 def _leave_out_link_lists(top: Node, threshold: float) -> None:
-    """Mark blocks inside ``top`` that hold several links and little else."""
-    stack = top.children()
+    """Mark blocks inside ``top`` that hold several links and little else, such as menus.
+
+    Headings, paragraphs and whatever an ``article`` element holds are text for all their links."""
+    stack = [] if "article" in top.within else top.children()
     while stack:
         node = stack.pop()
+        if node.tag in ("p", "article") or node.tag in _HEADINGS:
+            continue
         if node.tag in _BLOCKS and node.density < threshold and node.link_tags > 1 and node.link_chars * 2 > node.chars:
             node.outside = True
         else:
