@@ -118,10 +118,11 @@ def test_exact_groups_even_when_hashes_collide(spark, content_hash):
 def test_copies_are_dropped_by_row_whatever_their_ids(spark, drop):
     river, stone, cloud, lamp = (" ".join(f"{word}{k}" for k in range(40)) for word in ("river", "stone", "cloud", "lamp"))
     rows = [(1, river), (None, river), (None, stone), (2, river), (2, cloud), (3, lamp), (3, lamp), (None, "moss"), (None, "moss")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    # the other columns' names are those that the operators would like to use
+    docs = spark.createDataFrame([(*row, "x", "y") for row in rows], "doc_id long, text string, _row_key string, _LISTED_id string").repartition(3)
     kept = drop(docs)
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, river), (None, stone), (2, cloud), (3, lamp), (None, "moss")], key=str)
-    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == sorted([(1, river), (None, stone), (2, cloud), (3, lamp), (None, "moss")], key=str)
+    assert kept.columns == docs.columns and kept.where("_row_key = 'x' AND _LISTED_id = 'y'").count() == 5
 
 
 def _slow_fingerprint(text):

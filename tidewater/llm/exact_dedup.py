@@ -22,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import ROW_KEY, staged, with_ids, with_row_keys
+from tidewater.llm.shared import join_groups, staged, with_ids, with_row_keys
 
 #: Space and the control characters 9 to 13.
 ASCII_SPACE = " \t\n\x0b\f\r"
@@ -65,10 +65,10 @@ def _decisions(docs: DataFrame, row_key: Column, id_col: str, text_col: str, con
     rows = rows.select("row", "doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)).alias("id"), F.char_length("raw").alias("length"), "raw")
     digests = staged(rows.withColumn("body", _normalised(F.col("raw"))).select(
         "row", "doc_id", "id", "length", content_hash(F.col("body")).alias("hash"), F.sha2("body", 256).alias("text_sha256")), "digests")
-    shared = digests.groupBy("hash").count().where("count > 1").select("hash")
-    single = digests.join(shared, "hash", "left_anti").select(
+    counted = join_groups(digests, staged(digests.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")), "hash-counts"), ["hash"], "copies")
+    single = counted.where("copies = 1").select(
         "row", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
-    members = staged(digests.join(shared, "hash"), "hash-groups")
+    members = staged(counted.where("copies > 1").drop("copies"), "hash-groups")
     texts = with_ids(rows.drop("row"), "id", members.select("id"), keep=True).withColumn("body", _normalised(F.col("raw")))
     groups = (texts.groupBy(content_hash(F.col("body")).alias("hash"), "body")
               .agg(F.count(F.lit(1)).alias("group_size"), F.max("length").alias("longest"), F.max(_rank()).alias("best"))
@@ -76,14 +76,14 @@ def _decisions(docs: DataFrame, row_key: Column, id_col: str, text_col: str, con
                       (F.col("longest").cast("decimal(10,0)") * _ID_SPAN - F.col("best")).cast("long").alias("keep")))
     # rows that agree in text, length and id: the first one stands for them
     firsts = members.groupBy("hash", "text_sha256", F.col("length").alias("longest"), F.col("id").alias("keep")).agg(F.min("row").alias("keep_row"))
-    groups = groups.join(firsts, ["hash", "text_sha256", "longest", "keep"])
-    return single.unionByName(members.join(groups, ["hash", "text_sha256"]).select(
+    groups = staged(groups.join(firsts, ["hash", "text_sha256", "longest", "keep"]), "text-groups")
+    return single.unionByName(join_groups(members, groups, ["hash", "text_sha256"], "group_size").select(
         "row", "doc_id", F.when(F.col("keep") != _NULL_ID, F.col("keep")).alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"))
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another, kept row already has."""
-    rows = with_row_keys(docs)
-    dropped = _decisions(rows, F.col(ROW_KEY), id_col, text_col).where(~F.col("kept")).select("row")
-    return with_ids(rows, ROW_KEY, dropped, keep=False).drop(ROW_KEY)
+    rows, key = with_row_keys(docs)
+    dropped = _decisions(rows, F.col(key), id_col, text_col).where(~F.col("kept")).select("row")
+    return with_ids(rows, key, dropped, keep=False).drop(key)

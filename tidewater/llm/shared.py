@@ -19,13 +19,20 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Column that tells rows apart, whatever their ids.
-ROW_KEY = "_row_key"
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """``df`` with a unique number for each row, written once so that every later read sees the same numbers."""
-    return staged(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+def with_row_keys(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a unique number for each row, and that column's name.
+
+    It is written once, so that every later read sees the same numbers."""
+    key = free_name(df, "_row_key")
+    return staged(df.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
 
 
 #: Ids that a broadcast may hold: about 64 MB in an executor.
@@ -37,10 +44,26 @@ def with_ids(df: DataFrame, id_col: str, ids: DataFrame, keep: bool) -> DataFram
 
     The ids are written and counted first.  A small number is broadcast, so the wide rows of
     ``df`` stay where they are; more are joined by a shuffle."""
-    ids = staged(ids.toDF("_listed_id"), "ids")
+    listed = free_name(df, "_listed_id")
+    ids = staged(ids.toDF(listed), "ids")
     if ids.count() <= _BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return df.join(ids, F.col(id_col).eqNullSafe(F.col("_listed_id")), "left_semi" if keep else "left_anti")
+    return df.join(ids, F.col(id_col).eqNullSafe(F.col(listed)), "left_semi" if keep else "left_anti")
+
+
+#: A group with more than one in so many rows is large; there can't be more such groups than that.
+_LARGE_GROUPS = 1_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Each row with its group's columns; ``groups`` has one row per group and the group's number of rows as ``size``.
+
+    Large groups are broadcast, so their rows stay spread over the tasks that read them.  ``rows`` should be
+    a stored table, because it is read more than once."""
+    large = F.col(size) * _LARGE_GROUPS > rows.count()
+    hot = F.broadcast(groups.where(large))
+    rest = rows.join(F.broadcast(groups.where(large).select(*keys)), keys, "left_anti")
+    return rows.join(hot, keys).unionByName(rest.join(groups.where(~large), keys))
 
 
 def held_out(id_col: str | Column) -> Column:

@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import ROW_KEY, staged, with_ids, with_row_keys
+from tidewater.llm.shared import join_groups, staged, with_ids, with_row_keys
 from tidewater.operators.aliases import component_labels
 
 BITS = 64
@@ -176,17 +176,18 @@ def _grouped(docs: DataFrame, row_key: Column, id_col: str, text_col: str, shing
     """``row, doc_id, fp`` for every row, and as ``first`` the row of its component with the smallest id."""
     marked = staged(fingerprints(docs, row_key, id_col, text_col, shingle_words), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    distinct = staged(marked.groupBy("fp").agg(first), "distinct-fingerprints")
+    distinct = staged(marked.groupBy("fp").agg(first, F.count(F.lit(1)).alias("copies")), "distinct-fingerprints")
     # ids can repeat or be missing, so the links are between the fingerprints themselves
     pairs = near_pairs(distinct.select("fp", F.col("fp").alias("id")), distance)
     linked = component_labels(distinct.select(F.col("fp").alias("name")), pairs).withColumnRenamed("name", "fp")
     firsts = distinct.join(linked, "fp").groupBy("group_name").agg(F.min("first").alias("first"))
-    return marked.join(linked.join(firsts, "group_name").select("fp", "first"), "fp")
+    groups = staged(linked.join(firsts, "group_name").select("fp", "first").join(distinct.select("fp", "copies"), "fp"), "fingerprint-groups")
+    return join_groups(marked, groups, ["fp"], "copies")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one row of each component: the one with the smallest id, of equal ids the first."""
-    rows = with_row_keys(docs)
-    grouped = _grouped(rows, F.col(ROW_KEY), id_col, text_col, shingle_words, distance)
-    return with_ids(rows, ROW_KEY, grouped.where(F.col("row") != F.col("first.row")).select("row"), keep=False).drop(ROW_KEY)
+    rows, key = with_row_keys(docs)
+    grouped = _grouped(rows, F.col(key), id_col, text_col, shingle_words, distance)
+    return with_ids(rows, key, grouped.where(F.col("row") != F.col("first.row")).select("row"), keep=False).drop(key)
