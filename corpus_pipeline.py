@@ -2,6 +2,10 @@
 
 Five stages run in order.  Each one reads what the one before it kept, as Parquet in the
 shared checkpoint folder, so a lost executor never costs more than its own stage.
+
+Stages decide about rows, not ids, so missing and repeated ids are no problem.  A null text counts as empty,
+and one empty text stays.  Other columns, whatever their names, are kept until packing.  Labels other than 0 and 1
+teach nothing; without labels of both kinds nothing counts as toxic.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
