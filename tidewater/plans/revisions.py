@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import month_key
 from tidewater.operators.periods import ENTITY, MONTH, with_keys
-from tidewater.operators.reconcile import feed_frame, reconcile_frames, summarize
+from tidewater.operators.reconcile import reconcile_frames, summarize
 from tidewater.plans.incremental import merge_files, remove_files, update_golden, update_silver
 from tidewater.plans.jobs import environment, feed_lines
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec
