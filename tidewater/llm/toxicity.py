@@ -5,8 +5,8 @@ to a fixed number of buckets.  The machine learns a weight and a short vector fo
 A score adds the weights *and* the products of every two terms' vectors, so a pair such as
 an insult with a mention of a group can count for more than both apart.
 
-Training fits in one process: it takes the labelled rows with the smallest hashes of their ids, up to
-``max_training_rows``, as hashed terms, not texts.  Only terms that training rows use unevenly between
+Training takes the labelled rows with the smallest hashes of their ids, up to ``max_training_rows``, as hashed
+terms, not texts.  Executors search them for telling pairs of terms; the gradient steps run in one process.  Only terms that training rows use unevenly between
 the labels take part, so thousands of ordinary words in a long text don't drown a few telling ones.  A term
 also takes part when its use is uneven only among the rows that hold some other term: alone it says nothing,
 but the pair does.
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 20
@@ -34,6 +34,8 @@ BUCKETS = 1 << 20
 _STEMS = (4, 5)
 #: A pair of terms can't be told from chance when fewer training rows hold it.
 _LEAST_ROWS = 8
+#: Tasks that share the search for telling pairs.
+_PAIR_TASKS = 32
 _WORDS = re.compile(r"[^\W\d_]{2,}").findall
 
 
@@ -74,49 +76,95 @@ def _unevenness(used: list[np.ndarray], totals: list[int], n_log_n: np.ndarray)
     return 2 * (cells - n_log_n[both] - n_log_n[rows - both] - n_log_n[totals[0]] - n_log_n[totals[1]] + n_log_n[rows])
 
 
-def _telling_terms(rows: list[np.ndarray], labels: np.ndarray, most: int) -> np.ndarray:
+@dataclass
+class _LabelledRows:
+    """Training rows by label, their terms numbered from 0.
+
+    For either label, row ``k`` holds ``terms[starts[k]:starts[k + 1]]``, and term ``t`` lies in the rows
+    ``owners[firsts[t]:firsts[t + 1]]``."""
+
+    known: np.ndarray  # whether a term tells something alone
+    sides: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, sides: list[list[np.ndarray]], terms: np.ndarray, alone: np.ndarray) -> _LabelledRows:
+        place = np.full(BUCKETS, -1, dtype=np.int32)
+        place[terms] = np.arange(len(terms))
+        made = []
+        for side in sides:
+            rows = [at[at >= 0] for at in (place[row] for row in side)]
+            flat, sizes = np.concatenate([np.empty(0, np.int64), *rows]), [len(row) for row in rows]
+            owners = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)[np.argsort(flat, kind="stable")]
+            ends = lambda counts: np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+            made.append((flat, ends(sizes), owners, ends(np.bincount(flat, minlength=len(terms)))))
+        return cls(np.isin(terms, alone), made)
+
+    def paired(self, first: int, step: int) -> np.ndarray:
+        """Terms that tell something only together with another one, found from every ``step``-th term on."""
+        count = len(self.known)
+        n_log_n = _n_log_n(sum(len(starts) for _, starts, _, _ in self.sides))
+        found = np.zeros(count, dtype=bool)
+        for term in range(first, count, step):
+            # so high that chance brings about one pair in all
+            least = 2 * np.log(count * (self.known.sum() if self.known[term] else count))
+            held = [owners[firsts[term]:firsts[term + 1]] for _, _, owners, firsts in self.sides]
+            sizes = [len(rows) for rows in held]
+            # no partner can tell more than the labels of these rows themselves
+            if 2 * (n_log_n[sum(sizes)] - n_log_n[sizes[0]] - n_log_n[sizes[1]]) <= least:
+                continue
+            near = [self._beside(side, rows) for side, rows in zip(self.sides, held)]
+            often = np.flatnonzero((near[0] + near[1] >= _LEAST_ROWS) & ~self.known)
+            partners = often[_unevenness([seen[often] for seen in near], sizes, n_log_n) > least]
+            if len(partners):
+                found[partners] = found[term] = True
+        return np.flatnonzero(found)
+
+    def _beside(self, side: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray], rows: np.ndarray) -> np.ndarray:
+        """How many of these rows of one label hold each term."""
+        flat, starts, _, firsts = side
+        count = len(starts) - 1
+        if 2 * len(rows) > count:  # counting the other rows is less work
+            return np.diff(firsts) - self._beside(side, np.setdiff1d(np.arange(count), rows, assume_unique=True))
+        held = [flat[starts[row]:starts[row + 1]] for row in rows]
+        return np.bincount(np.concatenate([np.empty(0, np.int64), *held]), minlength=len(self.known))
+
+
+def _n_log_n(most: int) -> np.ndarray:
+    numbers = np.arange(most + 1)
+    return numbers * np.log(np.maximum(numbers, 1))
+
+
+def _telling_terms(rows: list[np.ndarray], labels: np.ndarray, spark: SparkSession | None) -> np.ndarray:
     """Buckets whose use differs clearly between the labels, in all rows or in those that hold some other term."""
-    numbers = np.arange(len(rows) + 1)
-    n_log_n = numbers * np.log(np.maximum(numbers, 1))
     sides = [[row for row, y in zip(rows, labels) if y == label] for label in (0, 1)]
     used = [np.bincount(np.concatenate([np.empty(0, np.int32), *side]), minlength=BUCKETS) for side in sides]
-    gain = _unevenness(used, [len(side) for side in sides], n_log_n)
-    chosen = np.argsort(-gain, kind="stable")[:most]
-    alone = chosen[gain[chosen] > 12]  # a chance of about 1 in 2,000 each
-    return np.union1d(alone, _paired_terms(sides, used[0] + used[1], alone, n_log_n))
-
-
-def _paired_terms(sides: list[list[np.ndarray]], used: np.ndarray, alone: np.ndarray, n_log_n: np.ndarray) -> np.ndarray:
-    """Buckets that tell something only together with another one."""
-    terms = np.flatnonzero(used >= _LEAST_ROWS)
-    place = np.full(BUCKETS, -1, dtype=np.int32)
-    place[terms] = np.arange(len(terms))
-    sides = [[at[at >= 0] for at in (place[row] for row in side)] for side in sides]
-    holders = []  # for either label, the numbers of the rows that hold each term
-    for side in sides:
-        flat = np.concatenate([np.empty(0, np.int32), *side])
-        owners = np.repeat(np.arange(len(side)), [len(row) for row in side])[np.argsort(flat, kind="stable")]
-        holders.append(np.split(owners, np.cumsum(np.bincount(flat, minlength=len(terms)))[:-1]) if len(terms) else [])
-    known = np.isin(terms, alone)
-    found = np.zeros(len(terms), dtype=bool)
-    for term in range(len(terms)):
-        held = [rows[term] for rows in holders]
-        if not len(held[0]) or not len(held[1]):
-            continue
-        near = [np.bincount(np.concatenate([side[row] for row in rows]), minlength=len(terms)) for side, rows in zip(sides, held)]
-        # so high that chance brings about one pair in all
-        least = 2 * np.log(len(terms) * (known.sum() if known[term] else len(terms)))
-        often = np.flatnonzero((near[0] + near[1] >= _LEAST_ROWS) & ~known)
-        partners = often[_unevenness([seen[often] for seen in near], [len(rows) for rows in held], n_log_n) > least]
-        if len(partners):
-            found[partners] = found[term] = True
-    return terms[found]
-
-
-def fit(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 12, most_terms: int = 8192,
-        rate: float = 0.1, decay: float = 1e-5, seed: int = 7) -> FactorizationMachine:
-    """Train on hashed terms with 0/1 labels by AdaGrad steps on the logistic loss."""
-    terms = _telling_terms(rows, labels, most_terms)
+    gain = _unevenness(used, [len(side) for side in sides], _n_log_n(len(rows)))
+    alone = np.flatnonzero(gain > 12)  # a chance of about 1 in 2,000 each
+    terms = np.flatnonzero(used[0] + used[1] >= _LEAST_ROWS)
+    labelled = _LabelledRows.of(sides, terms, alone)
+    paired = labelled.paired(0, 1) if spark is None else _paired_on_executors(spark, labelled)
+    return np.union1d(alone, terms[paired])
+
+
+def _paired_on_executors(spark: SparkSession, labelled: _LabelledRows) -> np.ndarray:
+    """All of ``labelled.paired``, a share of the terms in each task."""
+    sent = spark.sparkContext.broadcast(labelled)  # bounded by the number of training rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(sent.value.paired(first, _PAIR_TASKS), pa.int64())], ["term"])
+
+    found = spark.range(0, _PAIR_TASKS, 1, _PAIR_TASKS).mapInArrow(run, "term long").collect()
+    return np.array(sorted({row["term"] for row in found}), dtype=np.int64)
+
+
+def fit(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 12,
+        rate: float = 0.1, decay: float = 1e-5, seed: int = 7, spark: SparkSession | None = None) -> FactorizationMachine:
+    """Train on hashed terms with 0/1 labels by AdaGrad steps on the logistic loss.
+
+    With a session, its executors look for the pairs of terms that matter."""
+    terms = _telling_terms(rows, labels, spark)
     random = np.random.default_rng(seed)
     positive = (labels.sum() + 0.5) / (len(labels) + 1)
     model = FactorizationMachine(terms, float(np.log(positive / (1 - positive))), np.zeros(len(terms)),
@@ -154,7 +202,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     answers = np.array([row["label"] for row in rows])
     if len(set(answers.tolist())) < 2:
         return None
-    return fit([np.frombuffer(row["terms"], np.int32) for row in rows], answers)
+    return fit([np.frombuffer(row["terms"], np.int32) for row in rows], answers, spark=docs.sparkSession)
 
 
 def score(docs: DataFrame, model: FactorizationMachine | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,7 +236,7 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine | None, least: float
 
 def _scorer(docs: DataFrame, model: FactorizationMachine) -> Callable[[], Callable[[pa.Array], np.ndarray]]:
     """Sends the model to the executors; what it returns makes each task's scoring function."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # at most ``most_terms`` rows
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # at most one weight and vector for each bucket
 
     def make() -> Callable[[pa.Array], np.ndarray]:
         machine = sent.value
