@@ -276,19 +276,29 @@ def test_secret_candidates_and_forest(spark):
     first = found.where("doc_id = 1").first()
     assert (first["before"], first["mark"], first["after"], len(first["candidate"])) == ("token", ' = "', "follows", 32)
     labelled = found.where("doc_id < 60").withColumn("label", (F.col("doc_id") % 2).cast("int"))
-    assert {row["doc_id"] for row in secrets.judge(found, labelled).where("is_secret").collect()} == set(range(1, 80, 2))
-    assert secrets.judge(found, labelled.limit(0)).where("score is null and is_secret").count() == 80
+    prose = secrets.learn_prose(docs)
+    assert {"then", "token", "order", "shipped"} <= set(prose.words) and len(prose.transitions) == 36 * 36
+    assert {row["doc_id"] for row in secrets.judge(found, labelled, prose).where("is_secret").collect()} == set(range(1, 80, 2))
+    assert secrets.judge(found, labelled.limit(0), prose).where("score is null and is_secret").count() == 80
 
 
 def test_announced_values_of_any_kind_are_candidates(spark):
     # made-up credentials
     texts = {'password = "Tr0ub4dor&3" # old': ["Tr0ub4dor&3"], "pwd: hunter, then": ["hunter"], "DB_PASSWD='a b c'": ["a b c"], '{"api_key": "x!y", "n": 3}': ["x!y"],
-             "at 12:30 a = 5": [], "token=0123456789abcdef0123 and 0123456789abcdef0123": ["0123456789abcdef0123"] * 2}
+             "at 12:30 a = 5": [], "token=0123456789abcdef0123 and 0123456789abcdef0123": ["0123456789abcdef0123"] * 2,
+             'password        = "hunter2"': ["hunter2"], 'db_password_for_the_reporting_replica = "hunter2"': ["hunter2"], "a/b.token := x1; y": ["x1"],
+             "key" * 30_000 + " " * 90_000 + "= v": ["v"], "key " * 50_000: [], 'password = ""': []}
     docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], "doc_id long, text string, source string")
     found = secrets.candidates(docs).orderBy("doc_id", "number").collect()
     assert [[row["candidate"] for row in found if row["doc_id"] == k] for k in range(len(texts))] == list(texts.values())
 
 
+def test_the_word_beside_a_long_run_may_be_far_away(spark):
+    docs = spark.createDataFrame([(1, "commit" + " " * 500 + "0123456789abcdef0123" + " " * 500 + "merged", None)], "doc_id long, text string, source string")
+    row = secrets.candidates(docs).first()
+    assert (row["candidate"], row["before"], row["after"]) == ("0123456789abcdef0123", "commit", "merged")
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <div class="cookie-notice">We use cookies on this site, accept them all now please.</div>
 <nav><ul><li><a href="/">Home</a><li><a href="/x">Other</a></ul></nav>
