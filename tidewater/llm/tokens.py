@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words whose ids stay known, at least; up to twice as many are held.
-_KNOWN_WORDS = 250_000
+_KNOWN_WORDS = 150_000
 
 #: Lower-case Latin letters that Unicode normalisation leaves as they are.
 _PLAIN = "a-z\xdf-\xf6\xf8-\xff"

@@ -156,6 +156,7 @@ def _paired_on_executors(spark: SparkSession, labelled: _LabelledRows) -> np.nda
                 yield pa.RecordBatch.from_arrays([pa.array(sent.value.paired(first, _PAIR_TASKS), pa.int64())], ["term"])
 
     found = spark.range(0, _PAIR_TASKS, 1, _PAIR_TASKS).mapInArrow(run, "term long").collect()
+    sent.destroy()  # frees the workers' copies too
     return np.array(sorted({row["term"] for row in found}), dtype=np.int64)
 
 
