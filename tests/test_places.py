@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import timeseries
 from tidewater.operators.similarity import similar_names
 from tidewater.plans import layers, places, table_jobs
-from tidewater.plans.analytics import complete_daily_series
+from tidewater.plans.analytics import complete_daily_series, stringency_growth_correlation
 from tidewater.presets import WHO_DAILY
 from tidewater.sources.tables import Environment, read_layer, read_versioned
 from tidewater.streaming.rankings import stream_top_changes
@@ -97,6 +97,15 @@ def test_days_between_known_totals_lie_on_a_line(spark):
                    (day(5), 30.0, 5.0, True), (day(6), 24.0, -6.0, True)]
 
 
+def test_constant_series_have_no_correlation(spark):
+    folder = tempfile.mkdtemp(prefix="tw-corr-")
+    rows = [(place, f"2024-0{m}-10", 0, cases, 0, 0, index) for place, series in (("Peru", [(5, 1), (5, 2), (5, 3)]), ("Chile", [(5, 7), (6, 7), (7, 7)]), (
+        "Mali", [(5, 1), (6, 3), (7, 2)])) for m, (index, cases) in enumerate(series, 1)]
+    hist_lines(spark, rows).withColumn("stringency_index", F.col("population").cast("double")).write.parquet(f"{folder}/hist_series.parquet")
+    got = {r["country_norm"]: (r["months"], r["correlation"] and round(r["correlation"], 9)) for r in stringency_growth_correlation(spark, folder).collect()}
+    assert got == {"PERU": (3, None), "CHILE": (3, None), "MALI": (3, 0.5)}
+
+
 def _plain_nowcast(rows, last):
     """Straight from the definition; months are whole numbers."""
     out = {}

@@ -142,9 +142,10 @@ def stringency_growth_correlation(spark: SparkSession, data_dir: str) -> DataFra
         F.avg(F.col("stringency_index").cast("decimal(18,6)")).cast("double").alias("s"), F.sum("new_cases").alias("c"))
     m = months.where(F.col("s").isNotNull() & F.col("c").isNotNull())
     out = m.groupBy("country_norm").agg(
-        F.count(F.lit(1)).alias("months"), F.corr("s", F.col("c").cast("double")).alias("_r"),
+        F.count(F.lit(1)).alias("months"), F.covar_pop("s", F.col("c").cast("double")).alias("_both"),
         F.var_pop("s").alias("_vs"), F.var_pop(F.col("c").cast("double")).alias("_vc"))
-    corr = F.when((F.col("_vs") > 0) & (F.col("_vc") > 0) & ~F.isnan("_r"), F.col("_r"))
+    # F.corr divides by zero for a place whose series is constant
+    corr = F.when((F.col("_vs") > 0) & (F.col("_vc") > 0), F.col("_both") / (F.sqrt("_vs") * F.sqrt("_vc")))
     return out.where(F.col("months") >= 3).select("country_norm", "months", corr.alias("correlation"))
 
 
