@@ -2,10 +2,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from tidewater.operators.periods import to_periods
 from tidewater.plans import layers
 from tidewater.presets import COVID, WHO_DAILY
-from tidewater.sources.tables import Environment, read_layer
+from tidewater.sources.tables import Environment, read_layer, stored_versions
 from tidewater.streaming import jobs as sj
 from tests.fixtures import approx_rows, hist_lines, who_lines
 
@@ -65,6 +67,22 @@ def test_stream_ingest_lands_each_line_once(spark):
     assert read_layer(spark, env, "bronze", WHO_DAILY.bronze_table).count() == 20
 
 
+WAITING = {
+    "who_covid_daily": lambda spark, who, hist, env: sj.stream_ingest(spark, who, WHO_DAILY, env),
+}
+
+
+@pytest.mark.parametrize("table", WAITING)
+def test_small_files_that_wait_are_one_batch(spark, table):
+    root = tempfile.mkdtemp(prefix="tw-stream-")
+    env = Environment(os.path.join(root, "tables"), "waiting")
+    for feed, lines in (("who", who_lines), ("hist", hist_lines)):
+        lines(spark).coalesce(1).crossJoin(spark.range(7)).drop("id").coalesce(1).write.option("maxRecordsPerFile", 1).parquet(os.path.join(root, feed))
+    WAITING[table](spark, os.path.join(root, "who"), os.path.join(root, "hist"), env)
+    versions = {layer: stored_versions(spark, env, layer, table) for layer in ("bronze", "silver", "golden")}
+    assert sum(map(len, versions.values())) == 1
+
+
 def test_late_lines_withdraw_regional_surges(spark):
     root = tempfile.mkdtemp(prefix="tw-stream-")
     src, env = os.path.join(root, "in"), Environment(os.path.join(root, "tables"), "surges")

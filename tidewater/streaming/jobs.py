@@ -11,7 +11,10 @@ the tables it maintains, and has the same effect when a batch is replayed after
 * stateful jobs aggregate in Spark's state store (keyed by place and day or
   month, so state grows with the calendar, never with the line count; no
   watermark, because late lines must still count) and put each batch's
-  changed rows in place of the old ones, rewriting only their months.
+  changed rows in place of the old ones, rewriting only their months.  The state lies on disk, in RocksDB.
+
+Batches are measured in bytes: thousands of small deliveries that wait together are taken in at once, as every
+batch has costs of its own.
 
 ``run`` drives a query with ``availableNow`` (process what has arrived, then
 stop); pass another trigger to keep it running.
@@ -19,6 +22,7 @@ stop); pass another trigger to keep it running.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,20 +36,31 @@ from tidewater.plans.incremental import land_new_files, months_of, take_in
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec, Preset
 from tidewater.sources.tables import Environment, find_version, month_part, publish, read_versioned, stream_progress
 
-LINES_PER_TRIGGER = 16
+#: Size of the waiting files that a batch takes in, unless their number is given.
+BYTES_PER_TRIGGER = 256 << 20
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_starting = threading.Lock()
 
 
-def arrivals(spark: SparkSession, folder: str, spec: FeedSpec, files_per_trigger: int = LINES_PER_TRIGGER) -> DataFrame:
+def arrivals(spark: SparkSession, folder: str, spec: FeedSpec, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of a feed's delivered lines from a landing folder."""
+    limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     return (spark.readStream.schema(spec.lines_schema)
             .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option(*limit)
             .parquet(folder))
 
 
-def run(writer, trigger: dict | None = None):
+def run(spark: SparkSession, writer, trigger: dict | None = None):
     """Start a configured stream writer and wait while it processes input."""
-    q = writer.trigger(**(trigger or {"availableNow": True})).start()
+    with _starting:  # a query keeps the settings that it started with
+        before = spark.conf.get(_STATE_STORE)
+        spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        try:
+            q = writer.trigger(**(trigger or {"availableNow": True})).start()
+        finally:
+            spark.conf.set(_STATE_STORE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -82,7 +97,7 @@ def stream_ingest(spark: SparkSession, folder: str, spec: FeedSpec, env: Environ
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_new_files(spark, batch, spec, env)
 
-    run(arrivals(spark, folder, spec).writeStream
+    run(spark, arrivals(spark, folder, spec).writeStream
         .option("checkpointLocation", stream_progress(spark, env, f"ingest_{spec.name}")).foreachBatch(handle), trigger)
     return env.name("bronze", spec.bronze_table)
 
@@ -94,7 +109,7 @@ def stream_rollup(spark: SparkSession, folder: str, spec: FeedSpec, env: Environ
     """Keep a place-month rollup current; late lines update their month."""
     keyed = with_keys(arrivals(spark, folder, spec), spec, aliases, "month")
     agg = keyed.groupBy(ENTITY, MONTH).agg(*[measure_agg(m) for m in spec.measures])
-    run(agg.writeStream.outputMode("update")
+    run(spark, agg.writeStream.outputMode("update")
         .option("checkpointLocation", stream_progress(spark, env, f"rollup_{spec.name}"))
         .foreachBatch(_merge_batches(env, "silver", table, [ENTITY, MONTH], F.col(MONTH))), trigger)
     return env.name("silver", table)
@@ -118,7 +133,7 @@ def stream_current(spark: SparkSession, folder: str, env: Environment, aliases=C
         return batch.select(ENTITY, "day", *[F.col(f"_b.{c}").alias(c) for c in values],
                             F.col("_b.received_at").alias("received_at"))
 
-    run(agg.writeStream.outputMode("update")
+    run(spark, agg.writeStream.outputMode("update")
         .option("checkpointLocation", stream_progress(spark, env, "current_who_by_day"))
         .foreachBatch(_merge_batches(env, "silver", table, [ENTITY, "day"], month_key("day"), shape)), trigger)
     return env.name("silver", table)
@@ -138,7 +153,7 @@ def stream_quarantine(spark: SparkSession, folder: str, env: Environment, trigge
         for name, rows in (("quarantine", batch.where("reason IS NOT NULL")), ("validated", batch.where("reason IS NULL").drop("reason"))):
             publish(rows, env, "bronze", names[name], F.lit(key), [key])
 
-    run(checked.writeStream.option("checkpointLocation", stream_progress(spark, env, "quarantine_who"))
+    run(spark, checked.writeStream.option("checkpointLocation", stream_progress(spark, env, "quarantine_who"))
         .foreachBatch(handle), trigger)
     return {name: env.name("bronze", table) for name, table in names.items()}
 
@@ -189,7 +204,7 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
                 env, "golden", "who_surges_by_region", part, touched)
         batch.unpersist()
 
-    run(agg.writeStream.outputMode("update")
+    run(spark, agg.writeStream.outputMode("update")
         .option("checkpointLocation", stream_progress(spark, env, "surge_alerts")).foreachBatch(handle), trigger)
     return env.name("golden", "who_surge_alerts")
 
@@ -197,7 +212,7 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
 # --- silver and golden ------------------------------------------------------
 
 def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset: Preset = COVID,
-                  trigger: dict | None = None, files_per_trigger: int = 64) -> dict:
+                  trigger: dict | None = None, files_per_trigger: int | None = None) -> dict:
     """Land both feeds' deliveries as they arrive and keep silver and golden current.
 
     One query reads all feeds, so their batches never write to the same month at once.  An environment that
@@ -213,7 +228,7 @@ def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset:
         take_in(spark, {spec.name: batch.where(F.col(spec.name).isNotNull()).select(f"{spec.name}.*") for spec in preset.feeds}, env, preset)
         batch.unpersist()
 
-    run(feeds.writeStream.option("checkpointLocation", stream_progress(spark, env, "layers")).foreachBatch(handle), trigger)
+    run(spark, feeds.writeStream.option("checkpointLocation", stream_progress(spark, env, "layers")).foreachBatch(handle), trigger)
     return {"silver": env.name("silver", preset.silver_table), "golden": env.name("golden", preset.golden_table)}
 
 

@@ -22,7 +22,6 @@ from tidewater.sources.tables import Environment, publish, stream_progress
 from tidewater.streaming.jobs import arrivals, run
 
 _KEYS = [MONTH, ENTITY, "at"]
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _added_up(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,7 +66,7 @@ class TopPlaces(StatefulProcessor):
 
 
 def stream_top_changes(spark: SparkSession, folder: str, env: Environment, places: int = 10, trigger: dict | None = None,
-                       files_per_trigger: int = 16) -> str:
+                       files_per_trigger: int | None = None) -> str:
     """Log when places enter or leave a month's top ten by new cases; deliveries are read in order of arrival."""
     lines = with_keys(arrivals(spark, folder, WHO_DAILY, files_per_trigger), WHO_DAILY, COVID.aliases)
     lines = lines.where(F.col(ENTITY).isNotNull() & F.col(MONTH).isNotNull() & F.col("New_cases").isNotNull())
@@ -81,10 +80,5 @@ def stream_top_changes(spark: SparkSession, folder: str, env: Environment, place
         key = f"batch-{batch_id}"  # a replayed batch replaces itself
         publish(batch, env, "golden", "top_change_log", F.lit(key), [key])
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        run(changes.writeStream.option("checkpointLocation", stream_progress(spark, env, "top_changes")).foreachBatch(handle), trigger)
-    finally:
-        spark.conf.set(_PROVIDER, before)
+    run(spark, changes.writeStream.option("checkpointLocation", stream_progress(spark, env, "top_changes")).foreachBatch(handle), trigger)
     return env.name("golden", "top_change_log")
