@@ -69,6 +69,7 @@ def test_stream_ingest_lands_each_line_once(spark):
 
 WAITING = {
     "who_covid_daily": lambda spark, who, hist, env: sj.stream_ingest(spark, who, WHO_DAILY, env),
+    "who_daily_validated_stream": lambda spark, who, hist, env: sj.stream_quarantine(spark, who, env),
 }
 
 
