@@ -72,6 +72,7 @@ WAITING = {
     "who_daily_validated_stream": lambda spark, who, hist, env: sj.stream_quarantine(spark, who, env),
     "covid_summary_by_country": lambda spark, who, hist, env: sj.stream_layers(spark, {"who_daily": who, "hist_series": hist}, env),
     "who_current_by_day": lambda spark, who, hist, env: sj.stream_current(spark, who, env),
+    "who_surge_alerts": lambda spark, who, hist, env: sj.stream_surges(spark, who, env),
 }
 
 
