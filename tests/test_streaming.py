@@ -9,6 +9,7 @@ from tidewater.plans import layers
 from tidewater.presets import COVID, WHO_DAILY
 from tidewater.sources.tables import Environment, read_layer, stored_versions
 from tidewater.streaming import jobs as sj
+from tidewater.streaming.rankings import stream_top_changes
 from tests.fixtures import approx_rows, hist_lines, who_lines
 
 
@@ -74,6 +75,7 @@ WAITING = {
     "who_current_by_day": lambda spark, who, hist, env: sj.stream_current(spark, who, env),
     "who_surge_alerts": lambda spark, who, hist, env: sj.stream_surges(spark, who, env),
     "who_monthly_rollup": lambda spark, who, hist, env: sj.stream_rollup(spark, who, WHO_DAILY, env),
+    "top_change_log": lambda spark, who, hist, env: stream_top_changes(spark, who, env),
 }
 
 

@@ -48,11 +48,16 @@ class TopPlaces(StatefulProcessor):
         totals = {place[0]: cases[0] for place, cases in self._totals.iterator()}
         top = set(self._top.get()[0]) if self._top.exists() else set()
         changed = set()
+        rank = lambda place: (-totals[place], place)
         for at in sorted(news):
+            last = max(map(rank, top)) if len(top) == self._places else None
             for place, cases in news[at].items():
                 totals[place] = totals.get(place, 0) + cases
                 changed.add(place)
-            now = set(heapq.nsmallest(self._places, totals, key=lambda place: (-totals[place], place)))
+            now = heapq.nsmallest(self._places, top | news[at].keys(), key=rank)
+            if last and rank(now[-1]) > last:  # corrections took cases away, so any other place may follow
+                now = heapq.nsmallest(self._places, totals, key=rank)
+            now = set(now)
             for change, moved in (("entered", now - top), ("left", top - now)):
                 for place in sorted(moved):
                     yield Row(year_month=key[0], country_norm=place, at=at, change=change, new_cases=totals[place])
