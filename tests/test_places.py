@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import timeseries
+from tidewater.operators import similarity, timeseries
 from tidewater.operators.similarity import similar_names
 from tidewater.plans import layers, places, table_jobs
 from tidewater.plans.analytics import complete_daily_series, stringency_growth_correlation
@@ -42,6 +42,14 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert got == want
 
 
+def test_names_that_share_much_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_BLOCK", 5)
+    names = [f"{a}{b} Province" for a in "abcdef" for b in "uvwxyz"]
+    frames = [spark.createDataFrame([(n,) for n in side], "name string") for side in (names[:20], names[10:])]
+    got = sorted(tuple(r) for r in similar_names(*frames, 0.3).collect())
+    assert got == sorted((a, b, _similarity(a, b)) for a in names[:20] for b in names[10:] if _similarity(a, b) >= 0.3)
+
+
 def test_map_suggestions_rank_all_similar_shapes(spark):
     shapes = [(1, "Congo"), (2, "Congo (Kinshasa)"), (3, "Congos"), (4, "Peru"), (5, None), (6, "congos ")]
     found = places.map_suggestions(spark.createDataFrame([("CONGOX",), ("PERU",), (None,), ("ZZZ",)], "country_norm string"),
