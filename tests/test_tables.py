@@ -6,10 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import quality
 from tidewater.plans import layers
 from tidewater.plans.incremental import land_new_files, upsert_files
 from tidewater.plans.table_jobs import who_current_rows
-from tidewater.presets import WHO_DAILY
+from tidewater.presets import COVID, WHO_DAILY
 from tidewater.sources.tables import Environment, drop_environment, drop_table, find_version, read_layer, read_versioned, replace_table, stored_versions
 from tests.fixtures import GOLDEN, approx_rows, hist_lines, who_lines
 
@@ -150,3 +151,13 @@ def test_drops_last_and_spare_other_environments(spark):
     assert read_layer(spark, b, "silver", "one").count() == 3
     replace_table(spark.range(4), a, "silver", "one")
     assert read_layer(spark, a, "silver", "one").count() == 4
+
+
+def test_conflicting_days_deal_lines_once(spark):
+    line = lambda cases, day="2024-01-05", name="Peru": (day, "PE", name, "AMR", cases, None, None, None)
+    lines = who_lines(spark, [line(1), line(1), line(None), line(1, name="Chile"), line(2, "x")], "a").unionByName(
+        who_lines(spark, [line(1), line(3), line(1, name="Chile")], "b"))
+    found = quality.conflicting_days(lines, WHO_DAILY, COVID.aliases, ["New_cases", "Cumulative_cases", "New_deaths", "Cumulative_deaths"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+    assert [tuple(r)[2:] for r in found.collect()] == [(3, 5, 2)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import month_key, strict_date
@@ -66,15 +66,23 @@ def dedupe(lines: DataFrame) -> DataFrame:
 
 def conflicting_days(lines: DataFrame, spec: FeedSpec, aliases: Mapping[str, str],
                      counts: Sequence[str]) -> DataFrame:
-    """Place-days reported with two or more distinct count tuples."""
+    """Place-days reported with two or more distinct count tuples.
+
+    Lines are dealt once, by place and day; everything else happens within a place-day."""
+    place_day = ["country_norm", "day"]
     keyed = (with_keys(lines, spec, aliases, "day")
              .where(F.col("country_norm").isNotNull() & F.col("day").isNotNull()))
     version = F.struct(*[F.col(c) for c in counts])
-    per_file = keyed.groupBy("country_norm", "day", version.alias("_v"), "source_file").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return (per_file.groupBy("country_norm", "day")
-            .agg(F.count_distinct("_v").alias("versions"), F.sum("_n").alias("lines"),
-                 F.count_distinct("source_file").alias("files"))
+    per_file = (keyed.select(*place_day, version.alias("_v"), "source_file").repartition(*place_day)
+                .groupBy(*place_day, "_v", "source_file").agg(F.count(F.lit(1)).alias("_n")))
+
+    def first(column: str, among: str) -> Column:
+        """1 in one row for each value of a column, else 0."""
+        return (F.row_number().over(Window.partitionBy(*place_day, column).orderBy(among)) == 1).cast("bigint")
+
+    return (per_file.select(*place_day, "_n", first("_v", "source_file").alias("_version"), first("source_file", "_v").alias("_file"))
+            .groupBy(*place_day)
+            .agg(F.sum("_version").alias("versions"), F.sum("_n").alias("lines"), F.sum("_file").alias("files"))
             .where(F.col("versions") >= 2))
 
 
