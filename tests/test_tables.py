@@ -161,3 +161,10 @@ def test_conflicting_days_deal_lines_once(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Expand" not in plan
     assert [tuple(r)[2:] for r in found.collect()] == [(3, 5, 2)]
+
+
+def test_repeats_collapse_after_lines_are_dealt(spark):
+    found = quality.dedupe(who_lines(spark))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert sorted(r["copies"] for r in found.collect()) == [1] * 8 + [2]

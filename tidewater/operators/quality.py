@@ -60,8 +60,11 @@ def repeat_report(feeds: Sequence[tuple[FeedSpec, DataFrame]]) -> DataFrame:
 
 
 def dedupe(lines: DataFrame) -> DataFrame:
-    """One row per distinct line (NULL equal to NULL) with its copy count."""
-    return lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct line (NULL equal to NULL) with its copy count.
+
+    Lines are dealt first: few are copies, so there is little to collapse before the shuffle, and a task that
+    reads many lines would hold nearly all of them."""
+    return lines.repartition(*lines.columns).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def conflicting_days(lines: DataFrame, spec: FeedSpec, aliases: Mapping[str, str],
