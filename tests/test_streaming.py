@@ -74,6 +74,7 @@ WAITING = {
     "covid_summary_by_country": lambda spark, who, hist, env: sj.stream_layers(spark, {"who_daily": who, "hist_series": hist}, env),
     "who_current_by_day": lambda spark, who, hist, env: sj.stream_current(spark, who, env),
     "who_surge_alerts": lambda spark, who, hist, env: sj.stream_surges(spark, who, env),
+    "who_surges_by_region": lambda spark, who, hist, env: sj.stream_surges(spark, who, env),
     "who_monthly_rollup": lambda spark, who, hist, env: sj.stream_rollup(spark, who, WHO_DAILY, env),
     "top_change_log": lambda spark, who, hist, env: stream_top_changes(spark, who, env),
 }
