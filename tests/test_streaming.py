@@ -91,6 +91,18 @@ def test_small_files_that_wait_are_one_batch(spark, table):
     assert sum(map(len, versions.values())) == 1
 
 
+def test_many_folders_are_listed_by_few_tasks(spark):
+    folder, tracker = tempfile.mkdtemp(prefix="tw-stream-"), spark.sparkContext.statusTracker()
+    rows = who_lines(spark).limit(1).crossJoin(spark.range(80).withColumnRenamed("id", "delivery"))
+    rows.coalesce(1).write.partitionBy("delivery").parquet(f"{folder}/in")
+    env, before = Environment(f"{folder}/tables", "listed"), set(tracker.getJobIdsForGroup(None))
+    assert sj.arrivals(spark, f"{folder}/in", WHO_DAILY).isStreaming
+    listed = [tracker.getStageInfo(stage).numTasks for job in set(tracker.getJobIdsForGroup(None)) - before for stage in tracker.getJobInfo(job).stageIds]
+    assert listed and max(listed) <= 4 * spark.sparkContext.defaultParallelism
+    sj.stream_ingest(spark, f"{folder}/in", WHO_DAILY, env)
+    assert read_layer(spark, env, "bronze", WHO_DAILY.bronze_table).count() == 80
+
+
 def test_late_lines_withdraw_regional_surges(spark):
     root = tempfile.mkdtemp(prefix="tw-stream-")
     src, env = os.path.join(root, "in"), Environment(os.path.join(root, "tables"), "surges")

@@ -34,34 +34,32 @@ from tidewater.operators.periods import ENTITY, MONTH, measure_agg, with_keys
 from tidewater.operators.timeseries import trailing_mean
 from tidewater.plans.incremental import land_new_files, months_of, take_in
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec, Preset
+from tidewater.session import listing, settings
 from tidewater.sources.tables import Environment, find_version, month_part, publish, read_versioned, stream_progress
 
 #: Size of the waiting files that a batch takes in, unless their number is given.
-BYTES_PER_TRIGGER = 256 << 20
+BYTES_PER_TRIGGER = 1 << 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 _starting = threading.Lock()
 
 
 def arrivals(spark: SparkSession, folder: str, spec: FeedSpec, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of a feed's delivered lines from a landing folder."""
     limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
-    return (spark.readStream.schema(spec.lines_schema)
-            .option("recursiveFileLookup", "true")
-            .option(*limit)
-            .parquet(folder))
+    with settings(spark, listing(spark)):
+        return (spark.readStream.schema(spec.lines_schema)
+                .option("recursiveFileLookup", "true")
+                .option(*limit)
+                .parquet(folder))
 
 
 def run(spark: SparkSession, writer, trigger: dict | None = None):
     """Start a configured stream writer and wait while it processes input."""
-    with _starting:  # a query keeps the settings that it started with
-        before = spark.conf.get(_STATE_STORE)
-        spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        try:
+    with settings(spark, listing(spark)):  # the source looks for files with the session's settings of that time
+        with _starting, settings(spark, _STATE_STORE):  # the query keeps those that it started with
             q = writer.trigger(**(trigger or {"availableNow": True})).start()
-        finally:
-            spark.conf.set(_STATE_STORE, before)
-    q.awaitTermination()
+        q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q
