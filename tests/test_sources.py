@@ -37,6 +37,18 @@ def test_csv_binds_columns_by_header_name(spark):
     assert df.where(F.col("Country").isNull()).count() == 1
 
 
+def test_many_csv_folders_are_listed_by_few_tasks(spark):
+    folder, tracker = tempfile.mkdtemp(prefix="tidewater-csv-"), spark.sparkContext.statusTracker()
+    for delivery in range(80):
+        os.makedirs(f"{folder}/{delivery}")
+        _write(f"{folder}/{delivery}/a.csv", WHO_DAILY.column_names, WHO_ROWS[:1])
+    before = set(tracker.getJobIdsForGroup(None))
+    lines = read_delivered_csv(spark, folder, WHO_DAILY)
+    stages = [tracker.getStageInfo(stage) for job in set(tracker.getJobIdsForGroup(None)) - before for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
+    assert lines.count() == 80
+
+
 def _feeds_as_csv(folder, who_header=None):
     """One file of each feed, with values that are awkward in CSV."""
     who = [(d, c, name if name is None else name + tail, r, *n)
