@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import weakref
 import zlib
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewater.llm import decontamination, exact_dedup, html_text, language, packing, range_coding, secrets, simhash, toxicity, url_reputation
+from tidewater.llm.shared import free_kept, kept
 from tidewater.llm.tokens import TextEncoder, tokenizer_file
 
 DOCS = "doc_id long, text string, keep_id string, lang string"  # keep_id: an extra column whose name clashes
@@ -357,3 +359,10 @@ def test_parsing_malformed_pages_takes_linear_time(piece):
     began = time.process_time()
     html_text.main_text(piece * (300_000 // len(piece)))
     assert time.process_time() - began < 10
+
+
+def test_workers_free_what_earlier_stages_kept(tokenizer_path):
+    encoder = weakref.ref(kept(tokenizer_path, lambda: TextEncoder(tokenizer_path)))
+    assert kept(tokenizer_path, lambda: None) is encoder()
+    free_kept()
+    assert encoder() is None

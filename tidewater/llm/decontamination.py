@@ -37,6 +37,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.shared import free_kept
+
 HASHES = 32
 _SMALLEST = 8
 #: Items of up to so many shingles are looked up by each of them.
@@ -152,6 +154,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
 def _search(sent: Broadcast[ItemIndex], least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             hits = [(doc_id, *hit) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
                     for hit in sent.value.contained(text.as_py(), least)]
@@ -171,6 +174,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
 
 def _clean(sent: Broadcast[ItemIndex], at: int, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             yield batch.filter(pa.array([not sent.value.contained(text.as_py() or "", least) for text in batch.column(at)], pa.bool_()))
     return run

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,29 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_dir
 
 
+Kept = TypeVar("Kept")
+
+#: What this Python worker keeps for its next tasks.
+_kept: dict[Hashable, object] = {}
+
+
+def kept(key: Hashable, make: Callable[[], Kept]) -> Kept:
+    """What ``make`` returns, made once in each Python worker and kept until other work begins there."""
+    if key not in _kept:
+        free_kept()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def free_kept() -> None:
+    """Free what earlier work left in this Python worker.
+
+    Spark uses workers again, so tables of one stage would take memory from all later ones."""
+    if _kept:
+        _kept.clear()
+        gc.collect()  # they may refer to themselves
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared checkpoint folder and
     read it back: lineage ends there, so a lost executor costs no recomputation

@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import join_groups, staged, with_ids, with_row_keys
+from tidewater.llm.shared import free_kept, join_groups, staged, with_ids, with_row_keys
 from tidewater.operators.aliases import component_labels
 
 BITS = 64
@@ -60,6 +60,7 @@ def fingerprints(docs: DataFrame, row_key: Column, id_col: str = "doc_id", text_
     """``row, doc_id, fp`` (the fingerprint's bits as a signed long) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(

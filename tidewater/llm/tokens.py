@@ -7,10 +7,11 @@ import re
 import string
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 
+from tidewater.llm.shared import kept
+
 #: Words whose ids stay known, at least; up to twice as many are held.
 _KNOWN_WORDS = 150_000
 
@@ -101,7 +102,6 @@ class TextEncoder:
             yield np.frombuffer(b"".join(map(self._known.__getitem__, text.split())) + end, dtype=self.dtype)
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:
-    """The encoder of a file, loaded once in each Python worker."""
-    return TextEncoder(path)
+    """The encoder of a file, loaded once in each Python worker and kept until other work begins there."""
+    return kept(path, lambda: TextEncoder(path))

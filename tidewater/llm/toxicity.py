@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.shared import free_kept
+
 BUCKETS = 1 << 20
 #: Lengths of the word beginnings that count as terms.
 _STEMS = (4, 5)
@@ -192,6 +194,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Learn from the rows of ``docs`` that have a 0/1 label; None if one kind is missing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             terms = [hashed_terms(text.as_py()).tobytes() for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.binary()), batch.column(1)], ["terms", "label"])
@@ -240,6 +243,7 @@ def _scorer(docs: DataFrame, model: FactorizationMachine) -> Callable[[], Callab
     sent = docs.sparkSession.sparkContext.broadcast(model)  # at most one weight and vector for each bucket
 
     def make() -> Callable[[pa.Array], np.ndarray]:
+        free_kept()
         machine = sent.value
         place = {int(bucket): k for k, bucket in enumerate(machine.terms)}
         known: dict[str, tuple[int, ...]] = {}  # words met so far
