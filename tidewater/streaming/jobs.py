@@ -222,9 +222,7 @@ def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset:
         feeds = lines if feeds is None else feeds.unionByName(lines, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         take_in(spark, {spec.name: batch.where(F.col(spec.name).isNotNull()).select(f"{spec.name}.*") for spec in preset.feeds}, env, preset)
-        batch.unpersist()
 
     run(spark, feeds.writeStream.option("checkpointLocation", stream_progress(spark, env, "layers")).foreachBatch(handle), trigger)
     return {"silver": env.name("silver", preset.silver_table), "golden": env.name("golden", preset.golden_table)}
