@@ -11,7 +11,7 @@ from tidewater.plans import layers
 from tidewater.plans.incremental import land_new_files, upsert_files
 from tidewater.plans.table_jobs import who_current_rows
 from tidewater.presets import COVID, WHO_DAILY
-from tidewater.sources.tables import Environment, drop_environment, drop_table, find_version, read_layer, read_versioned, replace_table, stored_versions
+from tidewater.sources.tables import Environment, drop_environment, drop_table, find_version, publish, read_layer, read_versioned, replace_table, stored_versions
 from tests.fixtures import GOLDEN, approx_rows, hist_lines, who_lines
 
 
@@ -168,3 +168,12 @@ def test_repeats_collapse_after_lines_are_dealt(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
     assert sorted(r["copies"] for r in found.collect()) == [1] * 8 + [2]
+
+
+def test_rows_of_one_named_part_are_written_where_they_lie(spark):
+    env = Environment(tempfile.mkdtemp(prefix="tw-tables-"), "named")
+    publish(spark.range(6).repartition(3), env, "bronze", "numbers", "all", ["all"])
+    publish(spark.range(9).repartition(3), env, "bronze", "numbers", "all", ["all"])
+    version = find_version(spark, env, "bronze", "numbers")
+    assert list(version.parts) == ["all"] and version.rows(spark).count() == 9
+    assert len(version.rows(spark).inputFiles()) == 3

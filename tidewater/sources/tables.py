@@ -199,12 +199,12 @@ def month_part(month: Column) -> Column:
 _MOST_LEDGERS = 50
 
 
-def publish(df: DataFrame, env: Environment, layer: str, table: str, part: Column | None = None,
+def publish(df: DataFrame, env: Environment, layer: str, table: str, part: Column | str | None = None,
             replaces: Collection[str] | None = None, files: DataFrame | Callable[[DataFrame], DataFrame] | None = None,
             built_from: Mapping[str, list[str]] | None = None, new_ledger: bool = False) -> str:
     """Write ``df`` and make it part of the table; returns the table's name.
 
-    ``part`` gives each row's part as plain text; without it all rows are one new part.  ``replaces``
+    ``part`` gives each row's part as plain text, or names one for all rows; without it they are one new part.  ``replaces``
     names the parts that ``df`` takes the place of (None: all of them); other parts get its rows added.
     ``files`` lists the delivered files behind ``df``, or makes that list from the rows as written; with a
     list made so, a write without any file changes nothing.  It is added to the ledger or, with ``new_ledger``, replaces it."""
@@ -214,9 +214,9 @@ def publish(df: DataFrame, env: Environment, layer: str, table: str, part: Colum
     name = f"v{int(known[0][1]) + 1 if known else 1:012d}-{time.time_ns()}"
     _made.add(f"{base}/{name}")
     data = f"{base}/{name}/data"
-    if part is None:
+    if part is None or isinstance(part, str):
         df.write.parquet(data)
-        new = {name: [f"{name}/data"]}
+        new = {part or name: [f"{name}/data"]}
     else:
         df.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(data)
         new = {n.split("=", 1)[1]: [f"{name}/data/{n}"] for n in _fs_list(spark, data) if "=" in n}

@@ -149,7 +149,7 @@ def stream_quarantine(spark: SparkSession, folder: str, env: Environment, trigge
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = f"batch-{batch_id}"
         for name, rows in (("quarantine", batch.where("reason IS NOT NULL")), ("validated", batch.where("reason IS NULL").drop("reason"))):
-            publish(rows, env, "bronze", names[name], F.lit(key), [key])
+            publish(rows, env, "bronze", names[name], key, [key])
 
     run(spark, checked.writeStream.option("checkpointLocation", stream_progress(spark, env, "quarantine_who"))
         .foreachBatch(handle), trigger)
