@@ -120,3 +120,34 @@ def test_late_lines_withdraw_regional_surges(spark):
     sj.stream_surges(spark, src, env)
     regions = sj.current_rows(spark, env, "golden", "who_surges_by_region").where("day = '2024-01-05'")
     assert [tuple(r) for r in regions.select("region", "new_cases").collect()] == [(None, 400)]
+
+
+DAILY = {
+    "who_current_by_day": (sj.stream_current, "silver", "New_cases"),
+}
+
+
+@pytest.mark.parametrize("table", DAILY)
+def test_daily_streams_keep_tables_only_and_count_replayed_batches_once(spark, table):
+    job, layer, cases = DAILY[table]
+    root = tempfile.mkdtemp(prefix="tw-stream-")
+    src, env = os.path.join(root, "in"), Environment(os.path.join(root, "tables"), "daily")
+    lines = [(f"2024-01-{day:02d}", "PE", "Peru", "AMR", 10 if day < 31 else 150, None, None, None) for day in range(27, 32)]
+    t0 = dt.datetime(2025, 1, 1)
+    _drop(spark, src, who_lines(spark, lines, received_at=t0), 0)
+    job(spark, src, env)
+    _drop(spark, src, who_lines(spark, [("2024-01-31", "PE", "Peru", "AMR", 200, None, None, None)], received_at=t0 + dt.timedelta(days=1)), 1)
+    job(spark, src, env)
+    want = {"who_current_by_day": 200}.get(table, 350)
+    found = []
+    for replayed in (False, True):
+        if replayed:  # stopped after writing the last batch but before Spark noted it
+            for folder, _, names in os.walk(env.root):
+                if os.path.basename(folder) == "commits":
+                    last = max(int(n) for n in names if n.isdigit())
+                    for name in (str(last), f".{last}.crc"):
+                        os.remove(os.path.join(folder, name))
+            job(spark, src, env)
+        found.append([r[0] for r in sj.current_rows(spark, env, layer, table).where("day = '2024-01-31'").select(cases).collect()])
+    assert found == [[want], [want]]
+    assert not any(os.path.basename(folder) == "state" for folder, _, _ in os.walk(env.root))

@@ -8,9 +8,10 @@ the tables it maintains, and has the same effect when a batch is replayed after
 
 * landing and layer jobs take each batch in as a batch load does, so both kinds of load fill the same tables, and
   files that are there already, or were withdrawn, are passed over;
-* stateful jobs aggregate in Spark's state store (keyed by place and day or
-  month, so state grows with the calendar, never with the line count; no
-  watermark, because late lines must still count) and put each batch's
+* jobs per place and day merge each batch into the stored rows of the months that it touches.  Their tables are
+  all that they keep, and note the last batch added, so a replayed one doesn't count twice;
+* the monthly rollup aggregates in Spark's state store (keyed by place and month, so state grows with the calendar,
+  never with the line count; no watermark, because late lines must still count) and puts each batch's
   changed rows in place of the old ones, rewriting only their months.  The state lies on disk, in RocksDB.
 
 Batches are measured in bytes: thousands of small deliveries that wait together are taken in at once, as every
@@ -23,7 +24,7 @@ stop); pass another trigger to keep it running.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tidewater.operators import quality
 from tidewater.functions.dates import month_key
 from tidewater.operators.periods import ENTITY, MONTH, measure_agg, with_keys
 from tidewater.operators.timeseries import trailing_mean
+from tidewater.operators.upsert import latest_per_key, merge_latest
 from tidewater.plans.incremental import land_new_files, months_of, take_in
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec, Preset
 from tidewater.session import listing, settings
@@ -78,10 +80,9 @@ def merge_changed(env: Environment, layer: str, table: str, changed: DataFrame,
     publish(kept.select(*changed.columns).unionByName(changed), env, layer, table, part, touched)
 
 
-def _merge_batches(env: Environment, layer: str, table: str, keys: Sequence[str], month: Column,
-                   shape: Callable[[DataFrame], DataFrame] | None = None):
+def _merge_batches(env: Environment, layer: str, table: str, keys: Sequence[str], month: Column):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (shape(batch) if shape else batch).persist()
+        rows = batch.persist()
         merge_changed(env, layer, table, rows, keys, month)
         rows.unpersist()
     return handle
@@ -118,22 +119,29 @@ def stream_rollup(spark: SparkSession, folder: str, spec: FeedSpec, env: Environ
 WHO_COUNTS = ["New_cases", "Cumulative_cases", "New_deaths", "Cumulative_deaths"]
 
 
+def _place_days(batch: DataFrame, aliases) -> DataFrame:
+    """Primary-feed lines with a valid place and day."""
+    return with_keys(batch, WHO_DAILY, aliases, "day").where(F.col(ENTITY).isNotNull() & F.col("day").isNotNull())
+
+
 def stream_current(spark: SparkSession, folder: str, env: Environment, aliases=COVID.aliases,
                    table: str = "who_current_by_day", trigger: dict | None = None) -> str:
     """Keep one current primary-feed row per place-day, latest arrival winning."""
-    keyed = (with_keys(arrivals(spark, folder, WHO_DAILY), WHO_DAILY, aliases, "day")
-             .where(F.col(ENTITY).isNotNull() & F.col("day").isNotNull()))
-    values = [*WHO_COUNTS, "source_file"]
-    best = F.max(F.struct("received_at", *values)).alias("_b")
-    agg = keyed.groupBy(ENTITY, "day").agg(best)
+    keys, part = [ENTITY, "day"], month_part(month_key("day"))
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(ENTITY, "day", *[F.col(f"_b.{c}").alias(c) for c in values],
-                            F.col("_b.received_at").alias("received_at"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = latest_per_key(_place_days(batch, aliases).select(*keys, *WHO_COUNTS, "source_file", "received_at"), keys)
+        old = find_version(spark, env, "silver", table)
+        if old is None:
+            publish(rows, env, "silver", table, part)
+            return
+        rows = rows.persist()
+        touched = months_of(rows, part)
+        publish(merge_latest(old.rows(spark, touched), rows, keys), env, "silver", table, part, touched)
+        rows.unpersist()
 
-    run(spark, agg.writeStream.outputMode("update")
-        .option("checkpointLocation", stream_progress(spark, env, "current_who_by_day"))
-        .foreachBatch(_merge_batches(env, "silver", table, [ENTITY, "day"], month_key("day"), shape)), trigger)
+    run(spark, arrivals(spark, folder, WHO_DAILY).writeStream
+        .option("checkpointLocation", stream_progress(spark, env, "latest_who_by_day")).foreachBatch(handle), trigger)
     return env.name("silver", table)
 
 
