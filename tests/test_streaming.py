@@ -124,6 +124,8 @@ def test_late_lines_withdraw_regional_surges(spark):
 
 DAILY = {
     "who_current_by_day": (sj.stream_current, "silver", "New_cases"),
+    "who_surge_alerts": (sj.stream_surges, "golden", "daily_new_cases"),
+    "who_surges_by_region": (sj.stream_surges, "golden", "new_cases"),
 }
 
 

@@ -23,6 +23,7 @@ stop); pass another trigger to keep it running.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections.abc import Sequence
 
@@ -37,7 +38,7 @@ from tidewater.operators.upsert import latest_per_key, merge_latest
 from tidewater.plans.incremental import land_new_files, months_of, take_in
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec, Preset
 from tidewater.session import listing, settings
-from tidewater.sources.tables import Environment, find_version, month_part, publish, read_versioned, stream_progress
+from tidewater.sources.tables import Environment, Version, find_version, month_part, publish, read_versioned, stream_progress
 
 #: Size of the waiting files that a batch takes in, unless their number is given.
 BYTES_PER_TRIGGER = 1 << 30
@@ -176,42 +177,55 @@ def surge_alerts(day_totals: DataFrame, floor: int = 100, factor: float = 3.0, m
             .select(ENTITY, "day", "daily_new_cases", "baseline"))
 
 
+def _add_batch(env: Environment, rows: DataFrame, batch_id: int) -> tuple[Version, set[str]]:
+    """Add a batch's daily cases to the stored ones, once however often it is replayed; returns these and the months touched."""
+    spark, part, place = rows.sparkSession, month_part(month_key("day")), (env, "silver", "who_daily_region_totals")
+    stored, taken = find_version(spark, *place), {"batch": [str(batch_id)]}
+    if stored is None:
+        publish(rows, *place, part, built_from=taken)
+        stored = find_version(spark, *place)
+        return stored, set(stored.parts) - {"empty"}
+    rows = rows.persist()
+    touched = months_of(rows, part)
+    if touched and int(stored.built_from["batch"][0]) < batch_id:
+        both = stored.rows(spark, touched).unionByName(rows).groupBy(ENTITY, "day", "region").agg(F.sum("new_cases").alias("new_cases"))
+        publish(both, *place, part, touched, built_from=taken)
+        stored = find_version(spark, *place)
+    rows.unpersist()
+    return stored, touched
+
+
 def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=COVID.aliases,
                   trigger: dict | None = None) -> str:
-    """Keep daily totals current and recompute the alerts of the places a
+    """Keep daily totals current and recompute the alerts of the months a
     batch touched; late lines can raise or withdraw alerts.
 
     ``who_surges_by_region`` counts them for each reporting region and day; a place that
     reported under several regions counts whole in each."""
-    keyed = (with_keys(arrivals(spark, folder, WHO_DAILY), WHO_DAILY, aliases, "day")
-             .where(F.col(ENTITY).isNotNull() & F.col("day").isNotNull()))
-    agg = keyed.groupBy(ENTITY, "day").agg(F.sum("New_cases").alias("daily_new_cases"), F.collect_set("WHO_region").alias("regions"))
-
     part = month_part(month_key("day"))
 
+    def months_at(months: set[str], days: int) -> set[str]:
+        """Months that lie so many days from the first of some months."""
+        return {(dt.date.fromisoformat(f"{m}-01") + dt.timedelta(days)).isoformat()[:7] for m in months}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty():
-            return
-        merge_changed(env, "silver", "who_daily_totals", batch, [ENTITY, "day"], month_key("day"))
+        lines = _place_days(batch, aliases).select(ENTITY, "day", F.col("WHO_region").alias("region"), "New_cases")
+        stored, touched = _add_batch(env, lines.groupBy(ENTITY, "day", "region").agg(F.sum("New_cases").alias("new_cases")), batch_id)
         # a day's total counts in the baselines of the week after it
-        touched = months_of(batch, part) | months_of(batch, month_part(month_key(F.date_add("day", 7))))
-        before = months_of(spark.createDataFrame([(f"{m}-01",) for m in touched], "first string"), month_key(F.date_add(F.to_date("first"), -1)))
-        stored = find_version(spark, env, "silver", "who_daily_totals")
-        places, inside = batch.select(ENTITY).distinct(), part.isin(sorted(touched))
-        alerts = surge_alerts(stored.rows(spark, touched | before).join(places, ENTITY, "left_semi")).where(inside)
-        current = find_version(spark, env, "golden", "who_surge_alerts")
-        if current is not None:
-            alerts = current.rows(spark, touched).join(places, ENTITY, "left_anti").unionByName(alerts)
-        publish(alerts, env, "golden", "who_surge_alerts", part, touched)
-        alerts = find_version(spark, env, "golden", "who_surge_alerts").rows(spark, touched).select(ENTITY, "day")
-        by_region = stored.rows(spark, touched).join(alerts, [ENTITY, "day"], "left_semi").select("day", "daily_new_cases", F.explode_outer("regions").alias("region"))
-        publish(by_region.groupBy("region", "day").agg(F.count(F.lit(1)).alias("alerting_places"), F.sum("daily_new_cases").alias("new_cases")),
+        touched = (touched | months_at(touched, 31)) & set(stored.parts)
+        if not touched:
+            return
+        totals = stored.rows(spark, touched | months_at(touched, -1)).groupBy(ENTITY, "day").agg(F.sum("new_cases").alias("daily_new_cases"))
+        publish(surge_alerts(totals).where(part.isin(sorted(touched))), env, "golden", "who_surge_alerts", part, touched)
+        alerts = find_version(spark, env, "golden", "who_surge_alerts").rows(spark, touched).select(ENTITY, "day", "daily_new_cases")
+        regions = (stored.rows(spark, touched).select(ENTITY, "day", "region").join(alerts, [ENTITY, "day"])
+                   .groupBy(ENTITY, "day", "daily_new_cases").agg(F.collect_set("region").alias("regions"))
+                   .select("day", "daily_new_cases", F.explode_outer("regions").alias("region")))
+        publish(regions.groupBy("region", "day").agg(F.count(F.lit(1)).alias("alerting_places"), F.sum("daily_new_cases").alias("new_cases")),
                 env, "golden", "who_surges_by_region", part, touched)
-        batch.unpersist()
 
-    run(spark, agg.writeStream.outputMode("update")
-        .option("checkpointLocation", stream_progress(spark, env, "surge_alerts")).foreachBatch(handle), trigger)
+    run(spark, arrivals(spark, folder, WHO_DAILY).writeStream
+        .option("checkpointLocation", stream_progress(spark, env, "surges_by_region_day")).foreachBatch(handle), trigger)
     return env.name("golden", "who_surge_alerts")
 
 
