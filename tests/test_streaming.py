@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -153,3 +154,17 @@ def test_daily_streams_keep_tables_only_and_count_replayed_batches_once(spark, t
         found.append([r[0] for r in sj.current_rows(spark, env, layer, table).where("day = '2024-01-31'").select(cases).collect()])
     assert found == [[want], [want]]
     assert not any(os.path.basename(folder) == "state" for folder, _, _ in os.walk(env.root))
+
+
+def test_layers_take_in_files_with_any_name_and_read_only_their_own_feed(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tw-stream-")
+    env, folders = Environment(os.path.join(root, "tables"), "named"), {"who_daily": f"{root}/who", "hist_series": f"{root}/hist"}
+    _drop(spark, folders["who_daily"], who_lines(spark), 0)
+    _drop(spark, folders["hist_series"], hist_lines(spark), 0)
+    file = next(f for f in os.listdir(f"{root}/who/d000") if f.endswith(".parquet"))
+    shutil.copy(f"{root}/who/d000/{file}", f"{root}/who/a {{b,c}}%20+[1].parquet")
+    seen, take_in = {}, sj.take_in
+    monkeypatch.setattr(sj, "take_in", lambda spark, lines, *rest: (seen.update({f: df.inputFiles() for f, df in lines.items()}), take_in(spark, lines, *rest)))
+    sj.stream_layers(spark, folders, env)
+    assert {feed: len(files) for feed, files in seen.items()} == {"who_daily": 2, "hist_series": 1}
+    assert read_layer(spark, env, "bronze", WHO_DAILY.bronze_table).count() == 2 * who_lines(spark).count()

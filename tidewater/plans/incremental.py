@@ -23,9 +23,9 @@ from tidewater.functions.dates import month_key
 from tidewater.operators.reconcile import merge_partials, partial_rows, summarize
 from tidewater.operators.upsert import merge_latest
 from tidewater.presets import COVID, FeedSpec, Preset
-from tidewater.session import checkpoint_dir
+from tidewater.session import at_once, checkpoint_dir
 from tidewater.sources.feeds import SOURCE_FILE, bronze_frame
-from tidewater.sources.tables import Environment, Version, find_version, follow, month_part, publish, read_layer
+from tidewater.sources.tables import Environment, Version, ensure_layers, find_version, follow, month_part, publish, read_layer
 
 #: Name of the load that a bronze line lies in, from the path of its file.
 _LOAD = r"/(v\d+-\d+)/data/"
@@ -123,9 +123,8 @@ def update_golden(spark: SparkSession, env: Environment, preset: Preset = COVID)
 
 def take_in(spark: SparkSession, lines: dict[str, DataFrame], env: Environment, preset: Preset = COVID) -> None:
     """Land the new files among each feed's lines, then update the months that they touch in silver and golden."""
-    for spec in preset.feeds:
-        if spec.name in lines:
-            land_new_files(spark, lines[spec.name], spec, env)
+    ensure_layers(spark, env)
+    at_once(spark, [lambda spec=spec: land_new_files(spark, lines[spec.name], spec, env) for spec in preset.feeds if spec.name in lines])
     update_silver(spark, env, preset)
     update_golden(spark, env, preset)
 

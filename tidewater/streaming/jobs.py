@@ -24,6 +24,7 @@ stop); pass another trigger to keep it running.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import threading
 from collections.abc import Sequence
 
@@ -57,6 +58,16 @@ def arrivals(spark: SparkSession, folder: str, spec: FeedSpec, files_per_trigger
                 .parquet(folder))
 
 
+def read_files(spark: SparkSession, files: Sequence[str], spec: FeedSpec) -> DataFrame:
+    """A feed's delivered lines from landed files, named by their URIs."""
+    if not files:
+        return spark.createDataFrame([], spec.lines_schema)
+    jvm = spark.sparkContext._jvm
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)).toString() for file in files]
+    with settings(spark, listing(spark)):
+        return spark.read.schema(spec.lines_schema).parquet(*[re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths])
+
+
 def run(spark: SparkSession, writer, trigger: dict | None = None):
     """Start a configured stream writer and wait while it processes input."""
     with settings(spark, listing(spark)):  # the source looks for files with the session's settings of that time
@@ -239,12 +250,13 @@ def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset:
     batch loads have filled can be continued this way."""
     feeds = None
     for spec in preset.feeds:
-        lines = arrivals(spark, folders[spec.name], spec, files_per_trigger)
-        lines = lines.select(F.struct(*lines.columns).alias(spec.name))  # the feeds' column names differ in case only
-        feeds = lines if feeds is None else feeds.unionByName(lines, allowMissingColumns=True)
+        files = arrivals(spark, folders[spec.name], spec, files_per_trigger).select(F.lit(spec.name).alias("feed"), F.col("_metadata.file_path").alias("file"))
+        feeds = files if feeds is None else feeds.unionByName(files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        take_in(spark, {spec.name: batch.where(F.col(spec.name).isNotNull()).select(f"{spec.name}.*") for spec in preset.feeds}, env, preset)
+        # a batch of lines would be read whole for each feed; a list of its files lets each feed read its own
+        files = dict(batch.groupBy("feed").agg(F.collect_set("file")).collect())
+        take_in(spark, {spec.name: read_files(spark, files.get(spec.name, []), spec) for spec in preset.feeds}, env, preset)
 
     run(spark, feeds.writeStream.option("checkpointLocation", stream_progress(spark, env, "layers")).foreachBatch(handle), trigger)
     return {"silver": env.name("silver", preset.silver_table), "golden": env.name("golden", preset.golden_table)}
