@@ -40,6 +40,15 @@ def test_refresh_writes_four_tables_and_reruns_the_same(spark):
     assert bronze.count() == 10
 
 
+def test_months_of_a_small_table_are_written_by_several_tasks(spark):
+    env = Environment(tempfile.mkdtemp(prefix="tw-root-"), "spread")
+    rows = spark.range(40_000).select(F.format_string("2024-%02d", F.col("id") % 12 + 1).alias("month"), F.xxhash64("id").alias("value"))
+    publish(rows, env, "silver", "months", F.col("month"))
+    written = find_version(spark, env, "silver", "months").rows(spark)
+    tasks = written.select(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)).distinct().count()
+    assert tasks > 1 and written.count() == 40_000
+
+
 def test_environments_are_isolated(spark):
     root = tempfile.mkdtemp(prefix="tw-root-")
     a, b = Environment(root, "enva"), Environment(root, "envb")

@@ -16,7 +16,8 @@ def strict_date(c: Column | str) -> Column:
     ``20220115`` gives NULL instead of failing the job.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(col, DAY_FORMAT)
+    # a cast reads well-formed text several times faster than a pattern does
+    return F.when(col.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), col.try_cast("date")).otherwise(F.try_to_date(col, DAY_FORMAT))
 
 
 def month_key(day: Column | str) -> Column:

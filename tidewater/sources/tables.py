@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.session import settings
+
 LAYERS = ("bronze", "silver", "golden")
 LAYER_COMMENTS = {
     "bronze": "Delivered feed lines as received, with load time and source file",
@@ -195,6 +197,9 @@ def month_part(month: Column) -> Column:
     return F.coalesce(month, F.lit("none"))
 
 
+#: Small tables have many parts too: with Spark's usual least size of a task, one task would write them all, one after another.
+_SPREAD = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 #: Ledger folders after which a ledger is written anew as one.
 _MOST_LEDGERS = 50
 
@@ -218,7 +223,8 @@ def publish(df: DataFrame, env: Environment, layer: str, table: str, part: Colum
         df.write.parquet(data)
         new = {part or name: [f"{name}/data"]}
     else:
-        df.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(data)
+        with settings(spark, _SPREAD):
+            df.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(data)
         new = {n.split("=", 1)[1]: [f"{name}/data/{n}"] for n in _fs_list(spark, data) if "=" in n}
     before = find_version(spark, env, layer, table)
     if callable(files):

@@ -133,7 +133,8 @@ WHO_COUNTS = ["New_cases", "Cumulative_cases", "New_deaths", "Cumulative_deaths"
 
 def _place_days(batch: DataFrame, aliases) -> DataFrame:
     """Primary-feed lines with a valid place and day."""
-    return with_keys(batch, WHO_DAILY, aliases, "day").where(F.col(ENTITY).isNotNull() & F.col("day").isNotNull())
+    # only a missing name has no key, and asking for the name doesn't work out the key once more
+    return with_keys(batch.where(F.col(WHO_DAILY.entity).isNotNull()), WHO_DAILY, aliases, "day").where(F.col("day").isNotNull())
 
 
 def stream_current(spark: SparkSession, folder: str, env: Environment, aliases=COVID.aliases,
@@ -220,8 +221,7 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
         return {(dt.date.fromisoformat(f"{m}-01") + dt.timedelta(days)).isoformat()[:7] for m in months}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _place_days(batch, aliases).select(ENTITY, "day", F.col("WHO_region").alias("region"), "New_cases")
-        stored, touched = _add_batch(env, lines.groupBy(ENTITY, "day", "region").agg(F.sum("New_cases").alias("new_cases")), batch_id)
+        stored, touched = _add_batch(env, batch.groupBy(ENTITY, "day", "region").agg(F.sum("New_cases").alias("new_cases")), batch_id)
         # a day's total counts in the baselines of the week after it
         touched = (touched | months_at(touched, 31)) & set(stored.parts)
         if not touched:
@@ -235,7 +235,9 @@ def stream_surges(spark: SparkSession, folder: str, env: Environment, aliases=CO
         publish(regions.groupBy("region", "day").agg(F.count(F.lit(1)).alias("alerting_places"), F.sum("daily_new_cases").alias("new_cases")),
                 env, "golden", "who_surges_by_region", part, touched)
 
-    run(spark, arrivals(spark, folder, WHO_DAILY).writeStream
+    # chosen before the batches are made, which hold whatever columns they are given
+    lines = _place_days(arrivals(spark, folder, WHO_DAILY), aliases).select(ENTITY, "day", F.col("WHO_region").alias("region"), "New_cases")
+    run(spark, lines.writeStream
         .option("checkpointLocation", stream_progress(spark, env, "surges_by_region_day")).foreachBatch(handle), trigger)
     return env.name("golden", "who_surge_alerts")
 
