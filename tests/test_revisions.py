@@ -6,7 +6,7 @@ import tempfile
 from tidewater.operators import entities, timeseries
 from tidewater.plans import layers, revisions
 from tidewater.plans.incremental import land_new_files, landed_files
-from tidewater.presets import WHO_DAILY
+from tidewater.presets import HIST_SERIES, WHO_DAILY
 from tidewater.sources.tables import Environment, find_version
 from tests.fixtures import hist_lines, who_lines
 
@@ -73,6 +73,25 @@ def test_withdrawn_files_leave_all_layers(spark):
     assert layers.read_bronze(spark, env, WHO_DAILY).count() == 1  # a withdrawn file doesn't come back
 
 
+def test_deliveries_to_withdraw_are_looked_up_once(spark):
+    env, looked_up = Environment(tempfile.mkdtemp(prefix="tw-root-"), "lookedup"), spark.sparkContext.accumulator(0)
+    who, hist = _delivery(spark, 2, _line(5, 5)).unionByName(_delivery(spark, 3, _line(2, 7))), hist_lines(spark, source_file="h1")
+    layers.refresh(spark, {"who_daily": who, "hist_series": hist}, env)
+
+    def noted(batches):
+        for batch in batches:
+            looked_up.add(batch.num_rows)
+            yield batch
+
+    # one delivery is named twice, and one never came
+    rows = [("who_daily", "f3.csv"), ("who_daily", "f3.csv"), ("hist_series", "h1"), ("hist_series", "h2"), (None, None)]
+    files = spark.createDataFrame(rows, "feed string, source_file string")
+    revisions.withdraw(spark, files.mapInArrow(noted, files.schema), env)
+    assert looked_up.value == len(rows)
+    assert _rows(layers.read_bronze(spark, env, WHO_DAILY), "_source_file") == [("f2.csv",)]
+    assert layers.read_bronze(spark, env, HIST_SERIES).count() == 0
+
+
 def test_alias_conflicts_need_two_targets(spark):
     day = dt.date(2024, 1, 1)
     entries = [(1, "Perú", "PERU", "curated", day), (2, " peru ", "Peru", "analyst", day), (3, "Chili", "CHILE", "curated", day),

continue_by_streaming: work out the deliveries to withdraw once

Symptom: Withdrawing deliveries from an environment read all lines of both feeds again for each feed.
Evidence: The list of faulty deliveries comes from counting every file's lines. It was a lazy query, and each feed's bronze table ran it anew, both feeds' counts included.
Fix: withdraw() stores the list once and picks each feed's deliveries from the stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2384 -> 2267 s, shuffle 10.20 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.39 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 13470 -> 10361 s, shuffle 67.58 -> 50.43 GB, spill 0.33 -> 0.17 GB, read 35.97 -> 35.95 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1008 -> 1008 MB; with hot keys, at 1 GB of input CPU 2498 -> 2024 s, shuffle 10.37 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 137 -> 103 MB.

@@ -15,6 +15,7 @@ from tidewater.operators.reconcile import reconcile_frames, summarize
 from tidewater.plans.incremental import merge_files, remove_files, update_golden, update_silver
 from tidewater.plans.jobs import environment, feed_lines
 from tidewater.presets import COVID, WHO_DAILY, FeedSpec
+from tidewater.session import stored_once
 from tidewater.sources.feeds import read_lines
 from tidewater.sources.tables import Environment, find_version, follow, month_part, read_layer, read_versioned, replace_table
 
@@ -147,6 +148,7 @@ def withdraw(spark: SparkSession, files: DataFrame, env: Environment) -> DataFra
     Bronze keeps them on its list of files, so later loads leave them out; silver and golden follow in the months
     concerned.  Returns the golden place-months that changed."""
     before = read_layer(spark, env, "golden", COVID.golden_table)
+    files = stored_once(files.select("feed", "source_file"))  # working them out may take all lines, and each feed needs them
     for spec in COVID.feeds:
         remove_files(spark, files.where(F.col("feed") == spec.name), spec, env)
     update_silver(spark, env)
