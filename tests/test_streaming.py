@@ -168,3 +168,16 @@ def test_layers_take_in_files_with_any_name_and_read_only_their_own_feed(spark,
     sj.stream_layers(spark, folders, env)
     assert {feed: len(files) for feed, files in seen.items()} == {"who_daily": 2, "hist_series": 1}
     assert read_layer(spark, env, "bronze", WHO_DAILY.bronze_table).count() == 2 * who_lines(spark).count()
+
+
+def test_layers_list_landed_files_without_reading_their_lines(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tw-stream-")
+    env, folders = Environment(os.path.join(root, "tables"), "listedfiles"), {"who_daily": f"{root}/who", "hist_series": f"{root}/hist"}
+    _drop(spark, folders["who_daily"], who_lines(spark), 0)
+    _drop(spark, folders["who_daily"], who_lines(spark, []), 1)  # a file without lines
+    _drop(spark, folders["hist_series"], hist_lines(spark), 0)
+    queries, run = [], sj.run
+    monkeypatch.setattr(sj, "run", lambda *given: queries.append(run(*given)))
+    sj.stream_layers(spark, folders, env)
+    assert sum(progress["numInputRows"] for progress in queries[0].recentProgress) == 3
+    assert approx_rows(layers.read_bronze(spark, env, WHO_DAILY).drop("_ingested_at").collect()) == approx_rows(who_lines(spark).drop("received_at").collect())

@@ -48,14 +48,20 @@ _STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spar
 _starting = threading.Lock()
 
 
-def arrivals(spark: SparkSession, folder: str, spec: FeedSpec, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of a feed's delivered lines from a landing folder."""
+#: Columns that Spark gives a file as a whole.
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arrivals(spark: SparkSession, folder: str, spec: FeedSpec, files_per_trigger: int | None = None, whole_files: bool = False) -> DataFrame:
+    """A stream of a feed's delivered lines from a landing folder.
+
+    With ``whole_files`` it has one row for each landed file instead, and opens none unless its content is asked for."""
     limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     with settings(spark, listing(spark)):
-        return (spark.readStream.schema(spec.lines_schema)
+        return (spark.readStream.schema(_WHOLE_FILE if whole_files else spec.lines_schema)
                 .option("recursiveFileLookup", "true")
                 .option(*limit)
-                .parquet(folder))
+                .format("binaryFile" if whole_files else "parquet").load(folder))
 
 
 def read_files(spark: SparkSession, files: Sequence[str], spec: FeedSpec) -> DataFrame:
@@ -252,7 +258,8 @@ def stream_layers(spark: SparkSession, folders: dict, env: Environment, preset:
     batch loads have filled can be continued this way."""
     feeds = None
     for spec in preset.feeds:
-        files = arrivals(spark, folders[spec.name], spec, files_per_trigger).select(F.lit(spec.name).alias("feed"), F.col("_metadata.file_path").alias("file"))
+        files = arrivals(spark, folders[spec.name], spec, files_per_trigger, whole_files=True)
+        files = files.select(F.lit(spec.name).alias("feed"), F.col("_metadata.file_path").alias("file"))
         feeds = files if feeds is None else feeds.unionByName(files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
