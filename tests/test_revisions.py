@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 
 from tidewater.operators import entities, timeseries
-from tidewater.plans import layers, revisions
+from tidewater.plans import incremental, layers, revisions
 from tidewater.plans.incremental import land_new_files, landed_files
 from tidewater.presets import HIST_SERIES, WHO_DAILY
 from tidewater.sources.tables import Environment, find_version
@@ -92,6 +92,19 @@ def test_deliveries_to_withdraw_are_looked_up_once(spark):
     assert layers.read_bronze(spark, env, HIST_SERIES).count() == 0
 
 
+def test_lines_are_not_shuffled_to_withdraw_a_few_files(spark, monkeypatch):
+    plans, publish = [], incremental.publish
+    monkeypatch.setattr(incremental, "publish", lambda rows, *to, **how: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or publish(rows, *to, **how))
+    lines = _delivery(spark, 2, _line(5, 5), _line(5, 5)).unionByName(_delivery(spark, 3, _line(2, 7), _line(None, None, None)))
+    for most, shuffled in ((incremental._BROADCAST_FILES, False), (0, True)):
+        monkeypatch.setattr(incremental, "_BROADCAST_FILES", most)
+        env = Environment(tempfile.mkdtemp(prefix="tw-root-"), f"inplace{most}")
+        layers.ingest(lines, WHO_DAILY, env)
+        incremental.remove_files(spark, spark.createDataFrame([("f3.csv",)], "source_file string"), WHO_DAILY, env)
+        assert _rows(layers.read_bronze(spark, env, WHO_DAILY), "New_cases", "_source_file") == [(5, "f2.csv")] * 2
+        assert ("Exchange hashpartitioning" in plans[-1]) == shuffled
+
+
 def test_alias_conflicts_need_two_targets(spark):
     day = dt.date(2024, 1, 1)
     entries = [(1, "Perú", "PERU", "curated", day), (2, " peru ", "Peru", "analyst", day), (3, "Chili", "CHILE", "curated", day),

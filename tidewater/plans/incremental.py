continue_by_streaming: withdraw files without shuffling all lines

Symptom: Taking a few files out of a bronze table shuffled and sorted every line of the loads that held them.
Evidence: The names of withdrawn files are compared with each line. Spark has no size for the stored list of names, took it for huge and planned sort-merge joins.
Fix: The names are counted and, up to 10,000 of them, broadcast. With more, Spark plans the joins as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2384 -> 2267 s, shuffle 10.20 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.39 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 13470 -> 10361 s, shuffle 67.58 -> 50.43 GB, spill 0.33 -> 0.17 GB, read 35.97 -> 35.95 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1008 -> 1008 MB; with hot keys, at 1 GB of input CPU 2498 -> 2024 s, shuffle 10.37 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 137 -> 103 MB.

@@ -32,6 +32,8 @@ _LOAD = r"/(v\d+-\d+)/data/"
 _LOAD_COLUMN = "_load"
 #: Loads of one month after which its partial results are written anew as one.
 _MOST_LOADS = 32
+#: Withdrawn files whose names may be broadcast: some 2 MB in an executor.
+_BROADCAST_FILES = 10_000
 
 
 def _without(rows: DataFrame, files: DataFrame | None, column: str) -> DataFrame:
@@ -67,6 +69,8 @@ def remove_files(spark: SparkSession, files: DataFrame, spec: FeedSpec, env: Env
     ledger = version.files(spark).join(F.broadcast(files.select("source_file", F.lit(True).alias("_gone")).distinct()), "source_file", "left")
     ledger = ledger.select("source_file", "lines", (F.col("withdrawn") | F.coalesce("_gone", F.lit(False))).alias("withdrawn")).checkpoint()
     gone = ledger.where("withdrawn").select("source_file")
+    if gone.count() <= _BROADCAST_FILES:  # Spark doesn't know how few they are, and would shuffle all lines
+        gone = F.broadcast(gone)
     held = version.rows(spark).select(F.regexp_extract("_metadata.file_path", _LOAD, 1).alias("load"), SOURCE_FILE)
     loads = {r["load"] for r in held.join(gone, F.col(SOURCE_FILE).eqNullSafe(F.col("source_file")), "left_semi").select("load").distinct().collect()}
     if not loads:
